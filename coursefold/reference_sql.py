@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each statement reads the stored tables as views named after them and
+returns the same columns as the query of the same name. The test suite runs
+them against the Spark jobs on small tables.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
