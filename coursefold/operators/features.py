@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, IDF, Normalizer, StopWordsRemover, Tokenizer
-from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from coursefold.functions.text import compose_text, is_blank
@@ -34,12 +34,17 @@ def compose_corpus(catalog: DataFrame, keep=("title", "link", "category"),
 
 def tfidf_pipeline(num_features: int = NUM_FEATURES) -> Pipeline:
     """Tokenizer -> stop words -> hashed term counts -> IDF -> unit length."""
-    return Pipeline(stages=[
+    return Pipeline(stages=[*token_stages(num_features).stages,
+                            IDF(inputCol="tf", outputCol="tfidf"),
+                            Normalizer(inputCol="tfidf", outputCol="features", p=2.0)])
+
+
+def token_stages(num_features: int = NUM_FEATURES) -> PipelineModel:
+    """The weight-free stages, usable without fitting: tokens, kept tokens, tf."""
+    return PipelineModel(stages=[
         Tokenizer(inputCol="text", outputCol="tokens"),
         StopWordsRemover(inputCol="tokens", outputCol="kept", caseSensitive=False),
         HashingTF(inputCol="kept", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="tfidf"),
-        Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
     ])
 
 
@@ -48,35 +53,64 @@ def fit_tfidf(corpus: DataFrame, num_features: int = NUM_FEATURES) -> PipelineMo
     return tfidf_pipeline(num_features).fit(corpus)
 
 
-def token_stages(num_features: int = NUM_FEATURES) -> PipelineModel:
-    """The weight-free stages, usable without fitting: tokens, kept tokens, tf."""
-    return PipelineModel(stages=[
-        Tokenizer(inputCol="text", outputCol="tokens"),
-        StopWordsRemover(inputCol="tokens", outputCol="kept", caseSensitive=False),
-        HashingTF(inputCol="kept", outputCol="tf", numFeatures=num_features),
-    ])
+def featurize(corpus: DataFrame, model: PipelineModel | None = None,
+              num_features: int = NUM_FEATURES) -> tuple[DataFrame, PipelineModel]:
+    """Unit TF-IDF vectors of ``corpus`` and the model that made them.
+
+    Without a ``model`` the IDF weights are fitted on this corpus. Term
+    counts are computed once and persisted (memory, spilling to disk), so
+    the IDF fit and the transform share one tokenizing pass.
+    """
+    if model is not None:
+        return model.transform(corpus), model
+    stages = token_stages(num_features)
+    tf = stages.transform(corpus).persist(StorageLevel.MEMORY_AND_DISK)
+    idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf)
+    norm = Normalizer(inputCol="tfidf", outputCol="features", p=2.0)
+    model = PipelineModel(stages=[*stages.stages, idf, norm])
+    return norm.transform(idf.transform(tf)), model
+
+
+# A vector's JSON form is its own storage: {"type":0,"size":n,"indices":[..],"values":[..]}
+# for sparse vectors, {"type":1,"values":[..]} for dense ones.
+_VECTOR_JSON = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
+
+
+def vector_parts(vector_col: str):
+    """``(idx, w)`` arrays of a vector column's stored entries, without densifying.
+
+    Reads the vector's own sparse storage back through Spark's JSON writer,
+    which serializes a vector by its storage type; a dense vector gets
+    indices ``0..n-1``. Explicitly stored zeros are kept.
+    """
+    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _VECTOR_JSON)["v"]
+    values = parsed["values"]
+    idx = F.when(parsed["type"] == 0, parsed["indices"]).otherwise(
+        F.sequence(F.lit(0), F.size(values) - 1))
+    return idx, values
 
 
 def sparse_entries(df: DataFrame, vector_col: str, value_name: str,
                    keep=("_id",)) -> DataFrame:
     """Explode a vector column into ``(keep..., bucket, value)`` rows for non-zero values."""
-    arr = vector_to_array(F.col(vector_col))
-    return (df.select(*keep, F.posexplode(arr).alias("bucket", value_name))
-              .filter(F.col(value_name) != 0.0)
-              .withColumn("bucket", F.col("bucket").cast("int")))
+    idx, values = vector_parts(vector_col)
+    return (df.select(*keep, F.explode(F.arrays_zip(idx.alias("b"), values.alias("v"))).alias("_e"))
+              .filter(F.col("_e.v") != 0.0)
+              .select(*keep, F.col("_e.b").cast("int").alias("bucket"),
+                      F.col("_e.v").alias(value_name)))
 
 
 def nonzero_arrays(df: DataFrame, vector_col: str = "features", keep=("_id",)) -> DataFrame:
     """Compact sparse form of a vector column: parallel arrays ``idx`` and ``w``.
 
-    The 1,024-wide dense array exists only inside one expression per row.
+    Zero vectors keep a row with empty arrays; they can never reach a
+    positive similarity threshold, and filtering them here would make
+    Catalyst evaluate the feature stages a second time inside the pushed-down
+    filter. Explicit zero weights (buckets with IDF 0) add nothing to a dot
+    product.
     """
-    arr = vector_to_array(F.col(vector_col))
-    pairs = F.filter(F.transform(arr, lambda w, i: F.struct(i.alias("i"), w.alias("w"))),
-                     lambda e: e["w"] != 0.0)
-    return (df.select(*keep, pairs.alias("_nz"))
-              .filter(F.size("_nz") > 0)
-              .select(*keep, F.col("_nz.i").alias("idx"), F.col("_nz.w").alias("w")))
+    idx, values = vector_parts(vector_col)
+    return df.select(*keep, idx.alias("idx"), values.alias("w"))
 
 
 def idf_table(spark, model: PipelineModel) -> DataFrame:
@@ -91,6 +125,7 @@ def idf_table(spark, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "bucket int, df bigint, idf double")
 
 
-def item_vectors(corpus: DataFrame, model: PipelineModel, keep=("_id", "category")) -> DataFrame:
-    """Non-zero unit-vector entries per item as ``idx``/``w`` arrays; zero vectors dropped."""
-    return nonzero_arrays(model.transform(corpus), "features", keep)
+def is_zero_vector(vector_col: str = "features"):
+    """True when a vector has no non-zero entry."""
+    _, values = vector_parts(vector_col)
+    return ~F.exists(values, lambda x: x != 0.0)

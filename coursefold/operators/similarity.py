@@ -49,6 +49,8 @@ def _dense(idx_col, w_col, dim: int) -> np.ndarray:
 def _keep_mask(scores: np.ndarray, threshold: float, k: int | None,
                inclusive: bool = False) -> np.ndarray:
     """Entries above the threshold, and among the row's top ``k`` (ties kept)."""
+    if threshold <= 0:
+        raise ValueError("the similarity threshold must be positive")
     mask = scores >= threshold if inclusive else scores > threshold
     if k is not None and scores.shape[1] > k:
         kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]

@@ -9,7 +9,6 @@ neighbour lists, published atomically as the neighbour table.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from coursefold.operators import features as feat
@@ -25,11 +24,8 @@ from coursefold.sources.tables import TableSet, publish_snapshot, read_snapshot
 
 def item_features(catalog: DataFrame, model: PipelineModel | None = None,
                   num_features: int = feat.NUM_FEATURES):
-    """Corpus of ``catalog`` and the fitted (or given) TF-IDF model."""
-    corpus = feat.compose_corpus(catalog)
-    if model is None:
-        model = feat.fit_tfidf(corpus, num_features)
-    return corpus, model
+    """Unit TF-IDF vectors of the catalog's corpus, and the fitted (or given) model."""
+    return feat.featurize(feat.compose_corpus(catalog), model, num_features)
 
 
 def similarity_pairs(catalog: DataFrame, method: str = "exact", k: int | None = None,
@@ -44,18 +40,19 @@ def similarity_pairs(catalog: DataFrame, method: str = "exact", k: int | None =
     hash tables, as an approximate join. ``k`` prunes each item to its top-k
     (ties kept) inside every tile pair, which preserves the exact top-k.
     """
-    corpus, model = item_features(catalog, model)
-    vectors = model.transform(corpus.filter(F.col("category").isNotNull()))
+    if method not in ("exact", "lsh"):
+        raise ValueError(f"unknown method {method!r}")
+    vectors, model = item_features(catalog, model)
+    vectors = vectors.filter(F.col("category").isNotNull())
     keep = ("_id", "category", *carry)
     dim = model.stages[2].getNumFeatures()
     if method == "exact":
         rows = feat.nonzero_arrays(vectors, "features", keep)
         return blocked_pairs(rows, ["category"], threshold, k, tile_size, dim, carry, inclusive)
-    if method != "lsh":
-        raise ValueError(f"unknown method {method!r}")
-    hashed = lsh_bucket_rows(vectors.select(*keep, "features"), lsh_bucket_length, lsh_tables,
-                             lsh_seed, keep=(*keep, "features"))
-    rows = feat.nonzero_arrays(hashed, "features", (*keep, "hash_table", "bucket"))
+    idx, w = feat.vector_parts("features")
+    with_parts = vectors.select(*keep, "features", idx.alias("idx"), w.alias("w"))
+    rows = lsh_bucket_rows(with_parts, lsh_bucket_length, lsh_tables, lsh_seed,
+                           keep=(*keep, "idx", "w"))
     pairs = blocked_pairs(rows, ["category", "hash_table", "bucket"], threshold, k, tile_size,
                           dim, carry, inclusive)
     # a pair found in several tables has the same score in each
@@ -98,25 +95,22 @@ def idf_weights(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tfidf_vectors(spark: SparkSession, tables: str) -> DataFrame:
-    corpus, model = item_features(TableSet(spark, tables).catalog)
-    return feat.sparse_entries(model.transform(corpus), "features", "weight")
+    vectors, _ = item_features(TableSet(spark, tables).catalog)
+    return feat.sparse_entries(vectors, "features", "weight")
 
 
 def empty_vector_items(spark: SparkSession, tables: str) -> DataFrame:
     """Corpus items with a zero vector: only stop words, or only zero-IDF buckets."""
-    corpus, model = item_features(TableSet(spark, tables).catalog)
-    out = model.transform(corpus)
-    zero = ~F.exists(vector_to_array("features"), lambda x: x != 0.0)
-    return out.filter(zero).select(
+    vectors, _ = item_features(TableSet(spark, tables).catalog)
+    return vectors.filter(feat.is_zero_vector("features")).select(
         "_id", "category",
         F.when(F.size("kept") == 0, "no_tokens").otherwise("zero_weight").alias("reason"))
 
 
 def lsh_buckets(spark: SparkSession, tables: str) -> DataFrame:
-    """Bucket of every item vector in each of 3 seeded hash tables (bucket length 1.0)."""
-    corpus, model = item_features(TableSet(spark, tables).catalog)
-    vectors = model.transform(corpus).filter(F.exists(vector_to_array("features"), lambda x: x != 0.0))
-    return lsh_bucket_rows(vectors.select("_id", "features"))
+    """Bucket of every non-zero item vector in each of 3 seeded hash tables (length 1.0)."""
+    vectors, _ = item_features(TableSet(spark, tables).catalog)
+    return lsh_bucket_rows(vectors.filter(~feat.is_zero_vector("features")).select("_id", "features"))
 
 
 def similarity_pairs_exact(spark: SparkSession, tables: str) -> DataFrame:
