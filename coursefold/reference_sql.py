@@ -1,8 +1,335 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
 Each statement reads the stored tables as views named after them and
-returns the same columns as the query of the same name. The test suite runs
-them against the Spark jobs on small tables.
+returns the same columns as the query of the same name; the test suite
+compares both on the small tables. Queries whose meaning depends on Java
+regular expressions, on JSON re-serialization or on the ML feature
+library's hashing have no statement here and are tested by other means.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+# Raw string-to-integer reading of the browse service's page parameters.
+_PARSED_PARAMS = r"""
+  SELECT request_id,
+         TRY_CAST(NULLIF(regexp_extract(page_param, '^\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS p,
+         TRY_CAST(NULLIF(regexp_extract(limit_param, '^\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS s
+  FROM browse_requests
+"""
+
+PARSE_BROWSE_PARAMS_SQL = f"""
+WITH raw AS ({_PARSED_PARAMS}),
+parsed AS (
+  SELECT request_id,
+         CASE WHEN p IS NULL OR p = 0 THEN 1 ELSE p END AS page,
+         CASE WHEN s IS NULL OR s = 0 THEN 20 ELSE s END AS page_size
+  FROM raw)
+SELECT request_id, page, page_size,
+       CAST(CASE WHEN page < 0 OR page_size < 0 THEN 400 ELSE 200 END AS INTEGER) AS status
+FROM parsed
+"""
+
+TITLE_SEARCH_SQL = """
+SELECT _id, title FROM catalog WHERE regexp_matches(title, 'tion', 'i')
+"""
+
+FACET_FILTER_SQL = """
+SELECT _id, category, level, language FROM catalog
+WHERE category = 'General' AND level = 'Unknown' AND language = 'en'
+"""
+
+SOURCE_FILTER_SQL = """
+SELECT _id, source_name FROM catalog WHERE source_name = 'OpenLibrary'
+"""
+
+PAGINATE_SQL = """
+SELECT _id, position FROM (
+  SELECT _id, row_number() OVER (ORDER BY _id) AS position FROM catalog)
+WHERE position BETWEEN 1 AND 20
+"""
+
+DISTINCT_CATEGORIES_SQL = "SELECT DISTINCT category FROM catalog"
+
+DISTINCT_FACETS_SQL = """
+SELECT DISTINCT 'language' AS facet, language AS value FROM catalog
+UNION SELECT DISTINCT 'level', level FROM catalog
+UNION SELECT DISTINCT 'source_name', source_name FROM catalog
+"""
+
+FACET_VALUE_COUNTS_SQL = """
+SELECT 'category' AS facet, category AS value, count(*) AS rows FROM catalog GROUP BY 2
+UNION ALL SELECT 'language', language, count(*) FROM catalog GROUP BY 2
+UNION ALL SELECT 'level', level, count(*) FROM catalog GROUP BY 2
+UNION ALL SELECT 'source_name', source_name, count(*) FROM catalog GROUP BY 2
+"""
+
+DETAIL_VIEW_SQL = """
+SELECT _id, title, description, language, source_name, level, link FROM catalog
+"""
+
+DESCRIPTION_SNIPPET_SQL = """
+SELECT _id, CASE WHEN description IS NOT NULL AND length(description) > 0
+                 THEN substring(description, 1, 100) || '...' ELSE 'No description' END AS snippet
+FROM catalog
+"""
+
+SEARCH_TERM_COUNTS_SQL = """
+SELECT search, count(*) AS requests FROM browse_requests
+WHERE search IS NOT NULL AND search <> '' GROUP BY search
+"""
+
+COURSE_PAGE_OFFSETS_SQL = """
+WITH probe AS (
+  SELECT run_id, page_size,
+         CASE WHEN probe_status = 200 AND json_valid(probe_body)
+              THEN coalesce(TRY_CAST(json_extract(probe_body, '$.paging.total') AS BIGINT), 0)
+         END AS total
+  FROM harvest_runs)
+SELECT run_id, o AS request_offset, page_size
+FROM probe, generate_series(0, total - 1, page_size) AS g(o)
+WHERE total > 0
+"""
+
+SUBJECT_REQUEST_GRID_SQL = """
+SELECT r.run_id, s.slug AS category_slug, o AS offset_val
+FROM harvest_runs r, subjects s,
+     generate_series(0, coalesce(r.subject_max_offset, 1000) - 1, r.page_size) AS g(o)
+WHERE s.enabled
+"""
+
+# One row per stored page of both feeds, repeats of a page_id collapsed.
+_PAGES = """
+  SELECT DISTINCT 'course' AS feed, page_id, run_id, CAST(NULL AS VARCHAR) AS category_slug,
+         request_offset, status, body, fetched_at FROM course_pages
+  UNION ALL
+  SELECT DISTINCT 'subject', page_id, run_id, category_slug, offset_val, status, body, fetched_at
+  FROM subject_pages
+"""
+
+_OUTCOMES = f"""
+  SELECT *,
+         CASE WHEN status IS NULL THEN 'no_response'
+              WHEN status <> 200 THEN 'http_' || status
+              WHEN body IS NULL OR NOT json_valid(body) THEN 'bad_body'
+              WHEN json_type(body) <> 'OBJECT'
+                   OR coalesce(json_type(body, CASE WHEN feed = 'course' THEN '$.elements'
+                                                    ELSE '$.works' END), '') <> 'ARRAY'
+                THEN 'no_items'
+         END AS kind
+  FROM ({_PAGES})
+"""
+
+_KEPT = f"""
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, feed, category_slug, request_offset
+                                 ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM ({_OUTCOMES}) WHERE kind IS NULL)
+  WHERE rn = 1
+"""
+
+DROP_FAILED_PAGES_SQL = f"""
+SELECT page_id, feed, run_id, category_slug, request_offset,
+       CAST(json_array_length(body, CASE WHEN feed = 'course' THEN '$.elements'
+                                         ELSE '$.works' END) AS INTEGER) AS n_items,
+       fetched_at
+FROM ({_KEPT})
+"""
+
+FAILED_PAGE_REPORT_SQL = f"""
+WITH o AS ({_OUTCOMES}),
+ok AS (SELECT run_id, feed, category_slug, request_offset, max(fetched_at) AS last_ok
+       FROM o WHERE kind IS NULL GROUP BY ALL)
+SELECT f.run_id, f.feed, f.kind, count(*) AS pages,
+       count(*) FILTER (WHERE ok.last_ok > f.fetched_at) AS retried_ok
+FROM o f LEFT JOIN ok ON f.run_id = ok.run_id AND f.feed = ok.feed
+     AND f.category_slug IS NOT DISTINCT FROM ok.category_slug
+     AND f.request_offset = ok.request_offset
+WHERE f.kind IS NOT NULL
+GROUP BY ALL
+"""
+
+_REQUESTS = f"""
+  SELECT run_id, 'course' AS feed, CAST(NULL AS VARCHAR) AS category_slug, request_offset
+  FROM ({COURSE_PAGE_OFFSETS_SQL})
+  UNION ALL
+  SELECT run_id, 'subject', category_slug, offset_val FROM ({SUBJECT_REQUEST_GRID_SQL})
+"""
+
+MISSING_PAGE_REQUESTS_SQL = f"""
+WITH o AS ({_OUTCOMES}),
+stats AS (
+  SELECT run_id, feed, category_slug, request_offset, count(*) AS attempts,
+         arg_max(status, (fetched_at, page_id)) AS last_status,
+         bool_or(kind IS NULL) AS has_ok
+  FROM o GROUP BY ALL)
+SELECT q.run_id, q.feed, q.category_slug, q.request_offset,
+       coalesce(s.attempts, 0) AS attempts, s.last_status
+FROM ({_REQUESTS}) q LEFT JOIN stats s
+  ON q.run_id = s.run_id AND q.feed = s.feed
+ AND q.category_slug IS NOT DISTINCT FROM s.category_slug AND q.request_offset = s.request_offset
+WHERE NOT coalesce(s.has_ok, false)
+"""
+
+HARVEST_RUN_SUMMARY_SQL = f"""
+WITH o AS ({_OUTCOMES}),
+feeds AS (SELECT run_id, f AS feed, finished_at IS NOT NULL AS finished
+          FROM harvest_runs, (VALUES ('course'), ('subject')) v(f)),
+req AS (SELECT run_id, feed, count(*) AS requests FROM ({_REQUESTS}) GROUP BY ALL),
+miss AS (SELECT run_id, feed, count(*) AS missing FROM ({MISSING_PAGE_REQUESTS_SQL}) GROUP BY ALL),
+kept AS (SELECT run_id, feed, count(*) AS usable_pages, sum(n_items) AS records
+         FROM ({DROP_FAILED_PAGES_SQL}) GROUP BY ALL),
+failed AS (SELECT run_id, feed, count(*) AS failed_pages FROM o WHERE kind IS NOT NULL GROUP BY ALL)
+SELECT feeds.run_id, feeds.feed, coalesce(requests, 0) AS requests,
+       coalesce(usable_pages, 0) AS usable_pages, coalesce(failed_pages, 0) AS failed_pages,
+       coalesce(missing, 0) AS missing, coalesce(records, 0) AS records, finished
+FROM feeds
+LEFT JOIN req USING (run_id, feed) LEFT JOIN miss USING (run_id, feed)
+LEFT JOIN kept USING (run_id, feed) LEFT JOIN failed USING (run_id, feed)
+"""
+
+EMPTY_FEED_FALLBACK_SQL = f"""
+WITH kept AS (SELECT run_id, feed, sum(n_items) AS records FROM ({DROP_FAILED_PAGES_SQL}) GROUP BY ALL)
+SELECT r.run_id, v.f AS feed, coalesce(k.records, 0) AS records,
+       CASE WHEN v.f = 'course' THEN coalesce(r.probe_status = 200 AND json_valid(r.probe_body)
+            AND coalesce(TRY_CAST(json_extract(r.probe_body, '$.paging.total') AS BIGINT), 0) > 0,
+            false) END AS probe_ok
+FROM harvest_runs r CROSS JOIN (VALUES ('course'), ('subject')) v(f)
+LEFT JOIN kept k ON k.run_id = r.run_id AND k.feed = v.f
+"""
+
+# Items of the kept pages as JSON values with their position.
+_ITEMS = f"""
+  SELECT k.feed, k.page_id, k.run_id, k.category_slug, k.request_offset, k.fetched_at,
+         CAST(i.pos - 1 AS INTEGER) AS pos, i.item
+  FROM ({_KEPT}) k,
+       unnest(CAST(json_extract(k.body, CASE WHEN k.feed = 'course' THEN '$.elements'
+                                              ELSE '$.works' END) AS JSON[]))
+         WITH ORDINALITY AS i(item, pos)
+"""
+
+_COURSE_RECORDS = f"""
+  SELECT it.page_id, it.pos,
+    CASE WHEN json_extract(item, '$.name') IS NULL THEN '' ELSE json_extract_string(item, '$.name') END AS title,
+    CASE WHEN json_extract(item, '$.description') IS NULL THEN ''
+         ELSE json_extract_string(item, '$.description') END AS description,
+    CASE WHEN json_type(item, '$.domainTypes[0].subdomainId') = 'VARCHAR'
+         THEN json_extract_string(item, '$.domainTypes[0].subdomainId') ELSE 'General' END AS category,
+    CASE WHEN json_type(item, '$.primaryLanguages[0]') = 'VARCHAR'
+         THEN json_extract_string(item, '$.primaryLanguages[0]') ELSE 'en' END AS language,
+    'Unknown' AS level, 'Coursera' AS source_name,
+    'https://courses.example.net/learn/' ||
+      CASE WHEN json_type(item, '$.slug') = 'VARCHAR' THEN json_extract_string(item, '$.slug') ELSE '' END
+      AS link,
+    r.started_at AS last_updated
+  FROM ({_ITEMS}) it JOIN harvest_runs r USING (run_id)
+  WHERE it.feed = 'course'
+"""
+
+NORMALIZE_COURSE_ITEMS_SQL = f"SELECT * FROM ({_COURSE_RECORDS})"
+
+CATALOG_DUPLICATE_REPORT_SQL = """
+SELECT source_name, link, count(*) AS copies, count(DISTINCT title) AS distinct_titles,
+       min(last_updated) AS first_seen, max(last_updated) AS last_seen
+FROM catalog WHERE source_name IS NOT NULL AND link IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+CATALOG_DEDUPE_LATEST_SQL = """
+SELECT _id, title, description, category, language, level, source_name, link, last_updated, rate
+FROM (SELECT *, row_number() OVER (PARTITION BY source_name, link
+                                   ORDER BY last_updated DESC NULLS LAST, _id) AS rn
+      FROM catalog WHERE source_name IS NOT NULL AND link IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT _id, title, description, category, language, level, source_name, link, last_updated, rate
+FROM catalog WHERE source_name IS NULL OR link IS NULL
+"""
+
+VALIDATE_CATALOG_SQL = """
+SELECT _id, CASE
+  WHEN NOT coalesce(regexp_full_match(_id, '[0-9a-f]{24}'), false) THEN 'bad_id'
+  WHEN source_name IS NULL OR source_name NOT IN ('Coursera', 'OpenLibrary') THEN 'no_source'
+  WHEN link IS NULL OR link = '' THEN 'no_link'
+  WHEN category IS NULL OR trim(category) = '' THEN 'no_category'
+  WHEN category <> trim(category) THEN 'padded_category'
+  WHEN title IS NULL THEN 'no_title'
+  WHEN language IS NULL THEN 'no_language'
+  WHEN level IS NULL THEN 'no_level'
+END AS reason
+FROM catalog
+"""
+
+CROSS_FEED_CATEGORY_OVERLAP_SQL = """
+WITH k AS (
+  SELECT trim(translate(lower(category), '-_', '  ')) AS category_key, category, source_name
+  FROM catalog WHERE category IS NOT NULL AND source_name IN ('Coursera', 'OpenLibrary'))
+SELECT category_key,
+       count(*) FILTER (WHERE source_name = 'Coursera') AS course_rows,
+       count(*) FILTER (WHERE source_name = 'OpenLibrary') AS book_rows,
+       EXISTS (SELECT 1 FROM k a JOIN k b ON a.category = b.category
+               WHERE a.category_key = k.category_key AND a.source_name = 'Coursera'
+                 AND b.source_name = 'OpenLibrary') AS exact_match
+FROM k GROUP BY category_key
+HAVING course_rows > 0 AND book_rows > 0
+"""
+
+LOOKUP_BY_ID_SQL = """
+WITH req AS (
+  SELECT request_id, course_id, coalesce(regexp_full_match(course_id, '[0-9a-fA-F]{24}'), false) AS ok
+  FROM item_requests WHERE route = 'detail'),
+hit AS (
+  SELECT r.request_id, c._id, c.title, c.link,
+         row_number() OVER (PARTITION BY r.request_id ORDER BY (c._id = r.course_id) DESC, c._id) AS rn
+  FROM req r JOIN catalog c ON lower(c._id) = lower(r.course_id) WHERE r.ok)
+SELECT r.request_id,
+       CAST(CASE WHEN NOT r.ok THEN 400 WHEN h._id IS NULL THEN 404 ELSE 200 END AS INTEGER) AS status,
+       h._id, h.title, h.link
+FROM req r LEFT JOIN (SELECT * FROM hit WHERE rn = 1) h USING (request_id)
+"""
+
+ITEM_REQUEST_COUNTS_SQL = f"""
+WITH d AS (
+  SELECT l._id, 'detail' AS route, i.requested_at
+  FROM ({LOOKUP_BY_ID_SQL}) l JOIN item_requests i USING (request_id) WHERE l.status = 200),
+s AS (
+  SELECT i.course_id AS _id, 'similar' AS route, i.requested_at FROM item_requests i
+  WHERE i.route = 'similar' AND i.course_id IN (SELECT _id FROM catalog))
+SELECT _id, route, count(*) AS requests, min(requested_at) AS first_at, max(requested_at) AS last_at
+FROM (SELECT * FROM d UNION ALL SELECT * FROM s) GROUP BY ALL
+"""
+
+CATEGORY_PAIR_LOAD_SQL = """
+SELECT category, count(*) AS items, count(*) * (count(*) - 1) AS pairs
+FROM catalog
+WHERE category IS NOT NULL
+  AND NOT regexp_full_match(coalesce(concat_ws(' ', title, description), ''),
+                            '[ \\t\\n\\x0B\\f\\r]*')
+GROUP BY category
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "parse_browse_params": PARSE_BROWSE_PARAMS_SQL,
+    "title_search": TITLE_SEARCH_SQL,
+    "facet_filter": FACET_FILTER_SQL,
+    "source_filter": SOURCE_FILTER_SQL,
+    "paginate": PAGINATE_SQL,
+    "distinct_categories": DISTINCT_CATEGORIES_SQL,
+    "distinct_facets": DISTINCT_FACETS_SQL,
+    "facet_value_counts": FACET_VALUE_COUNTS_SQL,
+    "detail_view": DETAIL_VIEW_SQL,
+    "description_snippet": DESCRIPTION_SNIPPET_SQL,
+    "search_term_counts": SEARCH_TERM_COUNTS_SQL,
+    "course_page_offsets": COURSE_PAGE_OFFSETS_SQL,
+    "subject_request_grid": SUBJECT_REQUEST_GRID_SQL,
+    "drop_failed_pages": DROP_FAILED_PAGES_SQL,
+    "failed_page_report": FAILED_PAGE_REPORT_SQL,
+    "missing_page_requests": MISSING_PAGE_REQUESTS_SQL,
+    "harvest_run_summary": HARVEST_RUN_SUMMARY_SQL,
+    "empty_feed_fallback": EMPTY_FEED_FALLBACK_SQL,
+    "normalize_course_items": NORMALIZE_COURSE_ITEMS_SQL,
+    "catalog_duplicate_report": CATALOG_DUPLICATE_REPORT_SQL,
+    "catalog_dedupe_latest": CATALOG_DEDUPE_LATEST_SQL,
+    "validate_catalog": VALIDATE_CATALOG_SQL,
+    "cross_feed_category_overlap": CROSS_FEED_CATEGORY_OVERLAP_SQL,
+    "lookup_by_id": LOOKUP_BY_ID_SQL,
+    "item_request_counts": ITEM_REQUEST_COUNTS_SQL,
+    "category_pair_load": CATEGORY_PAIR_LOAD_SQL,
+}

@@ -1,0 +1,35 @@
+"""Every query with reference SQL returns the same rows as DuckDB over the same tables."""
+
+import duckdb
+import pytest
+
+from coursefold.plans import browse, catalog, harvest, recommend, serve
+from coursefold.reference_sql import ORACLE_SQL
+from coursefold.schemas import TABLE_SCHEMAS
+from tests.compare import diff, duck_rows, spark_rows
+from tests.conftest import tables
+
+JOBS = {}
+for module in (browse, catalog, harvest, recommend, serve):
+    for name in ORACLE_SQL:
+        if hasattr(module, name):
+            JOBS[name] = getattr(module, name)
+
+
+def duck(folder):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLE_SCHEMAS:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_query_matches_reference_sql(spark, name, scale):
+    folder = tables(scale)
+    result = JOBS[name](spark, folder)
+    columns = result.columns
+    expected = duck_rows(duck(folder), ORACLE_SQL[name], columns)
+    got = spark_rows(result, columns)
+    assert got == expected, diff(got, expected)
