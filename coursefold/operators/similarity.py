@@ -117,7 +117,7 @@ def blocked_pairs(vectors: DataFrame, block_cols, threshold: float = DEFAULT_THR
              .withColumn("_tiles", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(tile_size))))
              .withColumn("_tile", F.pmod(F.xxhash64("_id"), F.col("_tiles")))
              .withColumn("_u", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_tiles") - 1)))
-             .select(*block_cols, "_id", "idx", "w", *carry,
+             .select(*block_cols, "_id", "idx", "w", *[c for c in carry if c not in block_cols],
                      F.least("_tile", "_u").alias("_ti"), F.greatest("_tile", "_u").alias("_tj"),
                      F.when(F.col("_tile") == F.col("_u"), 0)
                       .when(F.col("_tile") < F.col("_u"), 1).otherwise(2).alias("_role")))

@@ -134,3 +134,19 @@ def search_term_counts(spark: SparkSession, tables: str) -> DataFrame:
     req = TableSet(spark, tables).browse_requests
     return (req.filter(F.col("search").isNotNull() & (F.col("search") != ""))
                .groupBy("search").agg(F.count(F.lit(1)).alias("requests")))
+
+
+def top_search_terms_approx(spark: SparkSession, tables: str, k: int = 20,
+                            max_tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent search terms, from a frequent-items sketch.
+
+    ``approx_top_k`` keeps at most ``max_tracked`` counters per partition and
+    merges the partial sketches, so memory stays bounded however many
+    distinct terms the log holds; the count error is a small fraction of the
+    number of requests with a term.
+    """
+    req = TableSet(spark, tables).browse_requests
+    terms = req.filter(F.col("search").isNotNull() & (F.col("search") != ""))
+    top = terms.agg(F.expr(f"approx_top_k(search, {int(k)}, {int(max_tracked)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("search"), F.col("t.count").cast("long").alias("est_requests"))

@@ -209,3 +209,78 @@ def category_pair_load(spark: SparkSession, tables: str) -> DataFrame:
         F.col("category").isNotNull())
     return (corpus.groupBy("category").agg(F.count(F.lit(1)).alias("items"))
                   .withColumn("pairs", F.col("items") * (F.col("items") - 1)))
+
+
+# ---------------------------------------------------------------- incremental refresh
+
+RANKED_WITH_CATEGORY = ["_id", "similar_id", "similar_title", "similar_link", "score", "rank",
+                        "category"]
+
+
+def ranked_by_category(catalog: DataFrame, model: PipelineModel, k: int = 5) -> DataFrame:
+    """Ranked neighbour rows plus the item's category (pairs never cross categories)."""
+    pairs = similarity_pairs(catalog, k=k, model=model, carry=("title", "link", "category"))
+    return (rank_neighbours(pairs, k).withColumnRenamed("similar_category", "category")
+            .select(*RANKED_WITH_CATEGORY))
+
+
+def save_weights(model: PipelineModel, location: str) -> None:
+    model.write().overwrite().save(location)
+
+
+def load_weights(location: str) -> PipelineModel:
+    return PipelineModel.load(location)
+
+
+def refresh_neighbours(stored: DataFrame, catalog: DataFrame, new_records: DataFrame,
+                       model: PipelineModel, k: int = 5) -> DataFrame:
+    """Neighbour rows of ``catalog`` + ``new_records`` under frozen weights.
+
+    Pairs never leave a category and the weights do not move, so only the
+    categories holding new records can change: those are recomputed over the
+    combined corpus; every other category keeps its stored rows.
+    """
+    touched = new_records.filter(F.col("category").isNotNull()).select("category").distinct()
+    columns = ["_id", "title", "description", "category", "link"]
+    combined = catalog.select(*columns).unionByName(new_records.select(*columns))
+    fresh = ranked_by_category(combined.join(touched, "category", "left_semi"), model, k)
+    kept = stored.join(touched, "category", "left_anti").select(*RANKED_WITH_CATEGORY)
+    return kept.unionByName(fresh)
+
+
+def refresh_neighbours_frozen_idf(spark: SparkSession, tables: str, run_id: int | None = None,
+                                  k: int = 5, weights_location: str | None = None,
+                                  neighbours_location: str | None = None) -> DataFrame:
+    """Add one run's records to the neighbour table with weights fitted before the run.
+
+    The weights are fitted on catalog rows older than the run, saved and
+    loaded back; the stored table (neighbours of the whole catalog under those
+    weights) is then refreshed for the categories the run touched only, and
+    published atomically.
+    """
+    from coursefold.plans.harvest import _run_filter, harvest_catalog
+    t = TableSet(spark, tables)
+    run = _run_filter(spark, t, run_id)
+    started = t.harvest_runs.filter(F.col("run_id") == run).select("started_at")
+    catalog = t.catalog
+    before = catalog.join(started, F.col("last_updated") < F.col("started_at"), "left_semi")
+    weights_location = weights_location or scratch_location(spark, "tfidf_weights")
+    neighbours_location = neighbours_location or scratch_location(spark, "neighbour_rows")
+    _, fitted = item_features(before)
+    save_weights(fitted, weights_location)
+    model = load_weights(weights_location)
+    if read_snapshot_or_none(spark, neighbours_location) is None:
+        publish_snapshot(ranked_by_category(catalog, model, k), neighbours_location)
+    stored = read_snapshot_or_none(spark, neighbours_location)
+    refreshed = refresh_neighbours(stored, catalog, harvest_catalog(spark, tables, run), model, k)
+    publish_snapshot(refreshed, neighbours_location)
+    return read_snapshot_or_none(spark, neighbours_location).select(
+        "_id", "similar_id", "similar_title", "similar_link", "score", "rank")
+
+
+def read_snapshot_or_none(spark: SparkSession, location: str):
+    from coursefold.sources.tables import current_snapshot, read_table
+    snap = current_snapshot(spark, location)
+    if snap is None:
+        return None
+    return spark.read.parquet(snap)

@@ -103,3 +103,20 @@ def test_positions_match_row_number(spark):
     from pyspark.sql import Window
     want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy("k")))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_top_terms_within_error(spark):
+    from coursefold.plans.browse import search_term_counts, top_search_terms_approx
+    from tests.conftest import tables
+    folder = tables("sf0.01")
+    exact = {r.search: r.requests for r in search_term_counts(spark, folder).collect()}
+    m = sum(exact.values())
+    got = {r.search: r.est_requests for r in top_search_terms_approx(spark, folder).collect()}
+    assert len(got) <= 20
+    twentieth = sorted(exact.values(), reverse=True)[19]
+    for term, est in got.items():
+        assert abs(est - exact[term]) <= 0.001 * m
+        assert exact[term] >= twentieth - 0.002 * m
+    for term, n in exact.items():
+        if n > twentieth + 0.002 * m:
+            assert term in got

@@ -141,3 +141,18 @@ def test_match_percent_rounds_half_up(spark):
     from coursefold.functions.text import score_percent
     df = spark.createDataFrame([(0.625,), (0.423075,)], "s double")
     assert [r[0] for r in df.select(score_percent("s")).collect()] == [63, 42]
+
+
+def test_frozen_refresh_equals_full_recompute(spark):
+    from coursefold.plans.harvest import harvest_catalog
+    folder = tables("sf0.001")
+    got = R.refresh_neighbours_frozen_idf(spark, folder, run_id=1)
+    t = TableSet(spark, folder)
+    started = t.harvest_runs.filter("run_id = 1").select("started_at")
+    before = t.catalog.join(started, F.col("last_updated") < F.col("started_at"), "left_semi")
+    _, model = R.item_features(before)
+    cols = ["_id", "title", "description", "category", "link"]
+    combined = t.catalog.select(*cols).unionByName(harvest_catalog(spark, folder, 1).select(*cols))
+    full = R.ranked_by_category(combined, model).drop("category")
+    norm = lambda df: sorted((r._id, r.similar_id, round(r.score, 9), r.rank) for r in df.collect())
+    assert norm(got) == norm(full) and len(norm(got)) > 0
