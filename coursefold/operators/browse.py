@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from coursefold.functions.text import integer_prefix
-from coursefold.operators.joins import null_safe_join
+from coursefold.operators.joins import join_checked, null_safe_join
 from coursefold.operators.positions import positions_within
+from coursefold.session import cut_lineage
 
 DEFAULT_PAGE = 1
 DEFAULT_PAGE_SIZE = 20
@@ -88,14 +89,32 @@ def _mask(cols) -> Column:
     return out
 
 
-def filter_matches(filters: DataFrame, catalog: DataFrame) -> DataFrame:
+def pattern_hits(patterns: DataFrame, titles: DataFrame, tiles: int) -> DataFrame:
+    """``(f_search, title)`` for every distinct pattern and distinct title it matches.
+
+    A regular expression has no index, so every pattern meets every title
+    once. Titles are hashed into ``tiles`` groups and each pattern is sent to
+    every group: one task tests all patterns against its share of titles,
+    and only the hits leave it.
+    """
+    tiled_titles = titles.withColumn("_tile", F.pmod(F.xxhash64("title"), F.lit(tiles)))
+    tiled_patterns = patterns.withColumn(
+        "_tile", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tiles - 1).cast("long"))))
+    pairs = tiled_patterns.join(tiled_titles, "_tile")
+    return pairs.filter(title_matches("title", "f_search")).select("f_search", "title")
+
+
+def filter_matches(filters: DataFrame, catalog: DataFrame, tiles: int | None = None) -> DataFrame:
     """``(filter columns..., _id)`` for every distinct filter and catalog row it matches.
 
     Facets are equalities, so each catalog row is expanded to the facet
     combinations in use (at most 16) with inactive facets nulled, and joined
     on them; only rows passing all active facets meet a filter. The title
-    pattern is then tested on the joined rows.
+    test is then a lookup in :func:`pattern_hits`, which evaluated each
+    distinct pattern once per distinct title.
     """
+    spark = filters.sparkSession
+    tiles = tiles or int(spark.conf.get("spark.sql.shuffle.partitions"))
     facet_cols = [f"f_{c}" for c in FACETS]
     filters = filters.withColumn("_mask", _mask(facet_cols))
     masks = sorted(r[0] for r in filters.select("_mask").distinct().collect())
@@ -110,8 +129,12 @@ def filter_matches(filters: DataFrame, catalog: DataFrame) -> DataFrame:
                        .select("_id", "title", "_v.*"))
     joined = null_safe_join(filters, expanded, ["_mask", *facet_cols]).select(
         *FILTER_COLS, "_id", "title")
-    hit = F.col("f_search").isNull() | F.coalesce(title_matches("title", "f_search"), F.lit(False))
-    return joined.filter(hit).select(*FILTER_COLS, "_id")
+    patterns = filters.select("f_search").filter(F.col("f_search").isNotNull()).distinct()
+    titles = catalog.select("title").filter(F.col("title").isNotNull()).distinct()
+    hits = pattern_hits(patterns, titles, tiles).withColumn("_hit", F.lit(True))
+    return (join_checked(joined, hits, ["f_search", "title"], "left")
+                  .filter(F.col("f_search").isNull() | F.col("_hit"))
+                  .select(*FILTER_COLS, "_id"))
 
 
 def browse(requests: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -124,7 +147,9 @@ def browse(requests: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFram
     req = classify_requests(requests)
     ok = req.filter(F.col("status") == 200)
     filters = ok.select(*FILTER_COLS).distinct()
-    matches = filter_matches(filters, catalog)
+    # the match list feeds the totals, the bucket sizes and the numbering:
+    # materialize it once in the shared checkpoint folder
+    matches = cut_lineage(filter_matches(filters, catalog))
     totals = matches.groupBy(*FILTER_COLS).agg(F.count(F.lit(1)).alias("total"))
     positioned = positions_within(matches, FILTER_COLS, "_id").withColumn(
         "_block", F.floor((F.col("position") - 1) / PAGE_BLOCK))

@@ -19,3 +19,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner")
     cond = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys]
     out = left.join(renamed, cond, how)
     return out.drop(*[f"__r_{k}" for k in keys])
+
+
+def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner",
+                 max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Join, broadcasting ``right`` only when its measured size allows it.
+
+    ``right`` is materialized once in the shared checkpoint folder and
+    counted; under ``max_broadcast_rows`` it is broadcast, so the (large)
+    left side is probed in place without a shuffle. Above the bound the join
+    is planned as usual and shuffles both sides.
+    """
+    from coursefold.session import cut_lineage
+    right = cut_lineage(right)
+    if right.count() <= max_broadcast_rows:
+        right = F.broadcast(right)
+    return left.join(right, on, how)
