@@ -225,6 +225,99 @@ _COURSE_RECORDS = f"""
 
 NORMALIZE_COURSE_ITEMS_SQL = f"SELECT * FROM ({_COURSE_RECORDS})"
 
+# Display label of a subject slug: '_' to spaces, each space-delimited word capitalized.
+def _label(expr: str) -> str:
+    return (f"array_to_string(list_transform(string_split(replace({expr}, '_', ' '), ' '), "
+            f"lambda w: upper(w[1:1]) || lower(w[2:])), ' ')")
+
+
+SUBJECT_LABELS_SQL = f"SELECT slug, {_label('slug')} AS label, enabled FROM subjects"
+
+_SUBJECT_RECORDS = f"""
+  SELECT it.page_id, it.pos,
+    CASE WHEN json_extract(item, '$.title') IS NULL THEN 'Unknown Title'
+         ELSE json_extract_string(item, '$.title') END AS title,
+    CASE WHEN len(list_filter(TRY_CAST(json_extract(item, '$.subject') AS VARCHAR[]),
+                              lambda x: x IS NOT NULL)) > 0
+         THEN 'Topics: ' || array_to_string(list_filter(TRY_CAST(json_extract(item, '$.subject')
+                              AS VARCHAR[]), lambda x: x IS NOT NULL)[1:5], ', ')
+         ELSE 'No description available' END AS description,
+    {_label('it.category_slug')} AS category,
+    'en' AS language, 'N/A' AS level, 'OpenLibrary' AS source_name,
+    'https://books.example.org' ||
+      CASE WHEN json_type(item, '$.key') = 'VARCHAR' THEN json_extract_string(item, '$.key') ELSE '' END
+      AS link,
+    r.started_at AS last_updated
+  FROM ({_ITEMS}) it JOIN harvest_runs r USING (run_id)
+  WHERE it.feed = 'subject'
+"""
+
+NORMALIZE_SUBJECT_WORKS_SQL = f"SELECT * FROM ({_SUBJECT_RECORDS})"
+
+UNION_FEEDS_SQL = f"""
+SELECT 'course' AS feed, * FROM ({_COURSE_RECORDS})
+UNION ALL
+SELECT 'subject' AS feed, * FROM ({_SUBJECT_RECORDS})
+"""
+
+ITEMS_ON_SEVERAL_PAGES_SQL = f"""
+SELECT run_id, json_extract_string(item, '$.slug') AS slug, count(DISTINCT page_id) AS pages,
+       list_sort(list(DISTINCT request_offset)) AS offsets
+FROM ({_ITEMS})
+WHERE feed = 'course' AND json_type(item, '$.slug') = 'VARCHAR'
+GROUP BY ALL HAVING count(DISTINCT page_id) >= 2
+"""
+
+WORKS_IN_SEVERAL_SUBJECTS_SQL = f"""
+SELECT run_id, json_extract_string(item, '$.key') AS work_key,
+       list_sort(list(DISTINCT category_slug)) AS slugs
+FROM ({_ITEMS})
+WHERE feed = 'subject' AND json_type(item, '$.key') = 'VARCHAR'
+  AND json_extract_string(item, '$.key') <> ''
+GROUP BY ALL HAVING count(DISTINCT category_slug) >= 2
+"""
+
+_PROFILE_FIELDS = {"course": ["name", "slug", "description", "primaryLanguages", "domainTypes"],
+                   "subject": ["title", "key", "subject"]}
+
+PAGE_FIELD_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{feed}' AS feed, '{f}' AS field, count(*) AS items,
+       count(*) FILTER (WHERE json_extract(item, '$.{f}') IS NULL) AS missing,
+       count(*) FILTER (WHERE json_type(item, '$.{f}') = 'NULL') AS null_value,
+       count(*) FILTER (WHERE (json_type(item, '$.{f}') = 'VARCHAR'
+                               AND json_extract_string(item, '$.{f}') = '')
+                           OR (json_type(item, '$.{f}') = 'ARRAY'
+                               AND json_array_length(item, '$.{f}') = 0)) AS empty
+FROM ({_ITEMS}) WHERE feed = '{feed}'"""
+    for feed, fields in _PROFILE_FIELDS.items() for f in fields)
+
+CATALOG_SNAPSHOT_DIFF_SQL = f"""
+WITH run AS (SELECT run_id, started_at FROM harvest_runs ORDER BY run_id DESC LIMIT 1),
+recs AS (
+  SELECT u.*, it.fetched_at FROM (
+    SELECT 'course' AS feed, * FROM ({_COURSE_RECORDS})
+    UNION ALL SELECT 'subject', * FROM ({_SUBJECT_RECORDS})) u
+  JOIN ({_ITEMS}) it ON it.feed = u.feed AND it.page_id = u.page_id AND it.pos = u.pos
+  WHERE it.run_id = (SELECT run_id FROM run)),
+after AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_name, link
+                   ORDER BY fetched_at DESC, pos DESC, page_id DESC) AS rn FROM recs)
+  WHERE rn = 1),
+before AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_name, link
+                   ORDER BY last_updated DESC NULLS LAST, _id) AS rn
+                 FROM catalog WHERE source_name IS NOT NULL AND link IS NOT NULL
+                   AND last_updated < (SELECT started_at FROM run))
+  WHERE rn = 1)
+SELECT coalesce(b.source_name, a.source_name) AS source_name, coalesce(b.link, a.link) AS link,
+       CASE WHEN b.link IS NULL THEN 'new' WHEN a.link IS NULL THEN 'vanished'
+            WHEN b.title IS NOT DISTINCT FROM a.title AND b.description IS NOT DISTINCT FROM a.description
+             AND b.category IS NOT DISTINCT FROM a.category AND b.language IS NOT DISTINCT FROM a.language
+            THEN 'same' ELSE 'changed' END AS change
+FROM before b FULL OUTER JOIN after a ON b.source_name = a.source_name AND b.link = a.link
+"""
+
+
 CATALOG_DUPLICATE_REPORT_SQL = """
 SELECT source_name, link, count(*) AS copies, count(DISTINCT title) AS distinct_titles,
        min(last_updated) AS first_seen, max(last_updated) AS last_seen
@@ -332,4 +425,11 @@ ORACLE_SQL: dict[str, str] = {
     "lookup_by_id": LOOKUP_BY_ID_SQL,
     "item_request_counts": ITEM_REQUEST_COUNTS_SQL,
     "category_pair_load": CATEGORY_PAIR_LOAD_SQL,
+    "subject_labels": SUBJECT_LABELS_SQL,
+    "normalize_subject_works": NORMALIZE_SUBJECT_WORKS_SQL,
+    "union_feeds": UNION_FEEDS_SQL,
+    "items_on_several_pages": ITEMS_ON_SEVERAL_PAGES_SQL,
+    "works_in_several_subjects": WORKS_IN_SEVERAL_SUBJECTS_SQL,
+    "page_field_profile": PAGE_FIELD_PROFILE_SQL,
+    "catalog_snapshot_diff": CATALOG_SNAPSHOT_DIFF_SQL,
 }
