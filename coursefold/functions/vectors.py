@@ -1,0 +1,17 @@
+"""Expressions on similarity scores and distances of unit vectors."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, functions as F
+
+
+def distance_to_score(distance) -> Column:
+    """Cosine similarity of two unit vectors from their Euclidean distance: ``1 - d^2 / 2``."""
+    d = F.col(distance) if isinstance(distance, str) else distance
+    return F.lit(1.0) - F.pow(d, 2) / F.lit(2.0)
+
+
+def score_to_distance(score) -> Column:
+    """Euclidean distance of two unit vectors from their cosine: ``sqrt(2 - 2 s)``."""
+    s = F.col(score) if isinstance(score, str) else score
+    return F.sqrt(F.greatest(F.lit(0.0), F.lit(2.0) - F.lit(2.0) * s))

@@ -282,3 +282,44 @@ def page_field_profile(spark: SparkSession, tables: str) -> DataFrame:
         F.count(F.when(F.col("p.missing"), 1)).alias("missing"),
         F.count(F.when(F.col("p.null_value"), 1)).alias("null_value"),
         F.count(F.when(F.col("p.empty"), 1)).alias("empty"))
+
+
+def harvest_from_feeds(spark: SparkSession, run_id: int, started_at, subjects: DataFrame,
+                       pages_location: str, catalog_location: str, transport=None,
+                       page_size: int = 100, subject_max_offset: int = 1000) -> DataFrame:
+    """Whole harvest of one run against the live feeds.
+
+    Probes the course feed for its total, builds the course offsets and the
+    subject grid, fetches both feeds in parallel tasks and lands the raw
+    pages (appended under ``pages_location``, page ids hashed from the request
+    and fetch time), then normalizes the landed pages of the run and appends
+    the records to the catalog. A failed probe or a dead feed yields no pages
+    for that feed; the other feed still loads. Returns the run's records as
+    read back from the catalog.
+    """
+    from coursefold.operators.requests import course_requests, subject_requests
+    from coursefold.schemas import HARVEST_RUNS
+    from coursefold.sources import feeds
+    transport = transport or feeds.http_transport
+    status, body = feeds.probe_total_body(transport)
+    runs = spark.createDataFrame(
+        [(run_id, started_at, None, page_size, status, body, subject_max_offset)], HARVEST_RUNS)
+    requests = {P.COURSE: course_requests(runs),
+                P.SUBJECT: subject_requests(runs, subjects).withColumnRenamed(
+                    "offset_val", "request_offset")}
+    for feed, per_task in ((P.COURSE, 2), (P.SUBJECT, 5)):
+        n = requests[feed].count()
+        if n == 0:
+            continue
+        fetched = feeds.fetch_pages(requests[feed], feed, max(1, n // per_task), page_size,
+                                    transport=transport)
+        page_id = F.abs(F.xxhash64("feed", "run_id", "category_slug", "request_offset",
+                                   "fetched_at"))
+        append_table(fetched.withColumn("page_id", page_id), pages_location)
+    landed = read_table(spark, pages_location, feeds.PAGE_SCHEMA + ", page_id long")
+    pages = landed.filter(F.col("run_id") == F.lit(run_id))
+    records = harvested_records(pages, runs)
+    append_table(records.withColumn("rate", F.lit(None).cast("double")).select(*CATALOG_COLUMNS),
+                 catalog_location)
+    ids = records.select("_id")
+    return read_table(spark, catalog_location, CATALOG).join(ids, "_id", "left_semi")
