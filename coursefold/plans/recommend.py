@@ -23,9 +23,9 @@ from coursefold.sources.tables import TableSet, publish_snapshot, read_snapshot
 # ---------------------------------------------------------------- DataFrame level
 
 def item_features(catalog: DataFrame, model: PipelineModel | None = None,
-                  num_features: int = feat.NUM_FEATURES):
+                  num_features: int = feat.NUM_FEATURES, keep=("title", "link", "category")):
     """Unit TF-IDF vectors of the catalog's corpus, and the fitted (or given) model."""
-    return feat.featurize(feat.compose_corpus(catalog), model, num_features)
+    return feat.featurize(feat.compose_corpus(catalog, keep=keep), model, num_features)
 
 
 def similarity_pairs(catalog: DataFrame, method: str = "exact", k: int | None = None,
@@ -42,7 +42,8 @@ def similarity_pairs(catalog: DataFrame, method: str = "exact", k: int | None =
     """
     if method not in ("exact", "lsh"):
         raise ValueError(f"unknown method {method!r}")
-    vectors, model = item_features(catalog, model)
+    wanted = tuple(dict.fromkeys(("category", *carry)))
+    vectors, model = item_features(catalog, model, keep=wanted)
     vectors = vectors.filter(F.col("category").isNotNull())
     keep = ("_id", "category", *carry)
     dim = model.stages[2].getNumFeatures()
