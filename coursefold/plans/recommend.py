@@ -280,7 +280,8 @@ def refresh_neighbours_frozen_idf(spark: SparkSession, tables: str, run_id: int
 
 
 def read_snapshot_or_none(spark: SparkSession, location: str):
-    from coursefold.sources.tables import current_snapshot, read_table
+    """The current snapshot of a published table, or None before the first publish."""
+    from coursefold.sources.tables import current_snapshot
     snap = current_snapshot(spark, location)
     if snap is None:
         return None
