@@ -150,3 +150,22 @@ def top_search_terms_approx(spark: SparkSession, tables: str, k: int = 20,
     top = terms.agg(F.expr(f"approx_top_k(search, {int(k)}, {int(max_tracked)})").alias("top"))
     return top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("search"), F.col("t.count").cast("long").alias("est_requests"))
+
+
+def zero_result_searches(spark: SparkSession, tables: str) -> DataFrame:
+    """Search terms whose valid requests all found nothing: gaps in the catalog.
+
+    One row per search term (as sent) with at least one successful request
+    and no match in any of them: requests, and the distinct facet filters
+    it was combined with.
+    """
+    t = TableSet(spark, tables)
+    answers, _ = B.browse(t.browse_requests, t.catalog)
+    req = B.classify_requests(t.browse_requests).select("request_id", "f_search", *[
+        f"f_{c}" for c in B.FACETS])
+    ok = answers.filter(F.col("status") == 200).join(req, "request_id").filter(
+        F.col("f_search").isNotNull())
+    return (ok.groupBy(F.col("f_search").alias("search"))
+              .agg(F.count(F.lit(1)).alias("requests"), F.max("total").alias("_best"),
+                   F.count_distinct(F.struct(*[f"f_{c}" for c in B.FACETS])).alias("filters"))
+              .filter(F.col("_best") == 0).drop("_best"))

@@ -286,3 +286,21 @@ def read_snapshot_or_none(spark: SparkSession, location: str):
     if snap is None:
         return None
     return spark.read.parquet(snap)
+
+
+def neighbour_coverage(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """Per category: items with text, items with at least one neighbour, and their share.
+
+    Shows where the recommender has nothing to offer (small or noisy
+    categories) next to the categories that carry most of its work.
+    """
+    catalog = TableSet(spark, tables).catalog
+    corpus = feat.compose_corpus(catalog, keep=("category",)).filter(F.col("category").isNotNull())
+    items = corpus.groupBy("category").agg(F.count(F.lit(1)).alias("items"))
+    ranked = ranked_by_category(catalog, item_features(catalog)[1], k)
+    covered = ranked.groupBy("category").agg(F.count_distinct("_id").alias("with_neighbours"))
+    return (items.join(covered, "category", "left")
+                 .select("category", "items",
+                         F.coalesce("with_neighbours", F.lit(0)).alias("with_neighbours"),
+                         F.round(F.coalesce("with_neighbours", F.lit(0)) / F.col("items"), 4)
+                          .alias("share")))
