@@ -59,10 +59,25 @@ def _keep_mask(scores: np.ndarray, threshold: float, k: int | None,
 
 
 def _pair_kernel(threshold: float, k: int | None, dim: int, carry: tuple[str, ...],
-                 inclusive: bool):
+                 inclusive: bool, first_shared: tuple[str, str] | None):
     out_cols = ["_id", "similar_id", "score"] + [f"similar_{c}" for c in carry]
 
+    def not_shared_earlier(left, right):
+        # a pair is emitted only by the first hash table in which both items
+        # share a bucket, so no pair leaves two groups
+        codes_col, table_col = first_shared
+        table = int(left[table_col].iloc[0])
+        if table == 0:
+            return None
+        a = np.stack(left[codes_col].to_numpy())[:, :table]
+        b = np.stack(right[codes_col].to_numpy())[:, :table]
+        return ~(a[:, None, :] == b[None, :, :]).any(axis=2)
+
     def emit(left, right, scores, parts):
+        if first_shared is not None:
+            fresh = not_shared_earlier(left, right)
+            if fresh is not None:
+                scores = np.where(fresh, scores, -np.inf)
         mask = _keep_mask(scores, threshold, k, inclusive)
         a, b = np.nonzero(mask)
         if len(a) == 0:
@@ -98,7 +113,8 @@ def _pair_kernel(threshold: float, k: int | None, dim: int, carry: tuple[str, ..
 
 def blocked_pairs(vectors: DataFrame, block_cols, threshold: float = DEFAULT_THRESHOLD,
                   k: int | None = None, tile_size: int = DEFAULT_TILE, dim: int = 1024,
-                  carry=(), inclusive: bool = False) -> DataFrame:
+                  carry=(), inclusive: bool = False,
+                  first_shared: tuple[str, str] | None = None) -> DataFrame:
     """All ordered pairs ``(a, b)``, ``a != b``, of one block whose dot product,
     rounded to 9 decimals, exceeds ``threshold`` (or reaches it, ``inclusive``).
 
@@ -106,6 +122,12 @@ def blocked_pairs(vectors: DataFrame, block_cols, threshold: float = DEFAULT_THR
     (array<double>) of unit vectors, and the ``carry`` columns, which are
     returned for the neighbour ``b`` as ``similar_<name>``. Rows with a null
     block value take no part.
+
+    ``first_shared = (codes, table)`` is for blocks that are hash buckets of
+    several tables: ``codes`` holds each item's bucket in every table and
+    ``table`` is the block's table index; a pair is then emitted only from
+    the first table in which the two items share a bucket, so no pair comes
+    out twice and no deduplication shuffle is needed.
     """
     block_cols = list(block_cols)
     carry = tuple(carry)
@@ -118,26 +140,31 @@ def blocked_pairs(vectors: DataFrame, block_cols, threshold: float = DEFAULT_THR
              .withColumn("_tile", F.pmod(F.xxhash64("_id"), F.col("_tiles")))
              .withColumn("_u", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_tiles") - 1)))
              .select(*block_cols, "_id", "idx", "w", *[c for c in carry if c not in block_cols],
+                     *([first_shared[0]] if first_shared else []),
                      F.least("_tile", "_u").alias("_ti"), F.greatest("_tile", "_u").alias("_tj"),
                      F.when(F.col("_tile") == F.col("_u"), 0)
                       .when(F.col("_tile") < F.col("_u"), 1).otherwise(2).alias("_role")))
     schema = "_id string, similar_id string, score double" + "".join(
         f", similar_{c} string" for c in carry)
     return (tiled.groupBy(*block_cols, "_ti", "_tj")
-                 .applyInPandas(_pair_kernel(threshold, k, dim, carry, inclusive), schema))
+                 .applyInPandas(_pair_kernel(threshold, k, dim, carry, inclusive, first_shared),
+                                schema))
 
 
 def lsh_buckets(vectors: DataFrame, bucket_length: float = 1.0, num_tables: int = 3,
-                seed: int = DEFAULT_LSH_SEED, features: str = "features", keep=("_id",)) -> DataFrame:
+                seed: int = DEFAULT_LSH_SEED, features: str = "features", keep=("_id",),
+                with_codes: bool = False) -> DataFrame:
     """Random-projection hash buckets: one row per item and hash table.
 
     ``bucket = floor(x . r_t / bucket_length)`` for the seeded random unit
-    direction ``r_t`` of table ``t``. Always seeded, so reruns agree.
+    direction ``r_t`` of table ``t``. Always seeded, so reruns agree. With
+    ``with_codes`` each row also carries the item's buckets in all tables.
     """
     model = BucketedRandomProjectionLSH(inputCol=features, outputCol="_hashes",
                                         bucketLength=bucket_length, numHashTables=num_tables,
                                         seed=seed).fit(vectors)
-    return (model.transform(vectors)
-            .select(*keep, F.posexplode("_hashes").alias("hash_table", "_h"))
-            .select(*keep, F.col("hash_table").cast("int").alias("hash_table"),
-                    vector_to_array("_h")[0].cast("long").alias("bucket")))
+    codes = F.transform("_hashes", lambda h: vector_to_array(h)[0].cast("long"))
+    hashed = model.transform(vectors).withColumn("bucket_codes", codes)
+    keep_codes = ("bucket_codes",) if with_codes else ()
+    return (hashed.select(*keep, *keep_codes, F.posexplode("bucket_codes").alias("hash_table", "bucket"))
+                  .withColumn("hash_table", F.col("hash_table").cast("int")))

@@ -53,11 +53,9 @@ def similarity_pairs(catalog: DataFrame, method: str = "exact", k: int | None =
     idx, w = feat.vector_parts("features")
     with_parts = vectors.select(*keep, "features", idx.alias("idx"), w.alias("w"))
     rows = lsh_bucket_rows(with_parts, lsh_bucket_length, lsh_tables, lsh_seed,
-                           keep=(*keep, "idx", "w"))
-    pairs = blocked_pairs(rows, ["category", "hash_table", "bucket"], threshold, k, tile_size,
-                          dim, carry, inclusive)
-    # a pair found in several tables has the same score in each
-    return pairs.dropDuplicates(["_id", "similar_id"])
+                           keep=(*keep, "idx", "w"), with_codes=True)
+    return blocked_pairs(rows, ["category", "hash_table", "bucket"], threshold, k, tile_size,
+                         dim, carry, inclusive, first_shared=("bucket_codes", "hash_table"))
 
 
 def ranked_neighbours(catalog: DataFrame, k: int = 5, method: str = "exact", **kw) -> DataFrame:
