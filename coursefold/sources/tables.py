@@ -6,6 +6,7 @@ drifting file fails loudly instead of silently changing types.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,38 +56,45 @@ def _jvm_fs(spark: SparkSession, location: str):
     return jvm, fs, path
 
 
+POINTER_PREFIX = "_SNAPSHOT_"
+
+
 def publish_snapshot(df: DataFrame, location: str, fmt: str = "parquet") -> str:
     """Replace the table at ``location`` so that readers never see a half-written table.
 
-    Each write lands in a new ``snapshot-<uuid>`` folder; only after it
-    succeeded is the one-line ``_CURRENT`` pointer replaced by a rename, which
-    is atomic on HDFS and local disks. A failed write leaves the previous
-    snapshot current. Returns the new snapshot's path.
+    Each write lands in a new ``snapshot-<uuid>`` folder. Only after it
+    succeeded is a pointer file ``_SNAPSHOT_<time>_<uuid>`` naming it put in
+    place, by renaming a finished temporary file (atomic on HDFS and local
+    disks). Readers follow the newest pointer, so a failed write leaves the
+    previous snapshot current; nothing is ever overwritten or deleted.
+    Returns the new snapshot's path.
     """
     spark = df.sparkSession
-    snap = f"{location.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
+    tag = uuid.uuid4().hex
+    snap = f"{location.rstrip('/')}/snapshot-{tag}"
     df.write.format(fmt).mode("errorifexists").save(snap)
     jvm, fs, base = _jvm_fs(spark, location)
-    tmp = jvm.org.apache.hadoop.fs.Path(base, f"_CURRENT.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(base, f"_tmp_pointer_{tag}")
+    out = fs.create(tmp, False)
     out.write(bytearray(snap.rsplit("/", 1)[1].encode("utf-8")))
     out.close()
-    current = jvm.org.apache.hadoop.fs.Path(base, "_CURRENT")
-    if fs.exists(current):
-        # rename onto an existing file is not portable; delete-then-rename keeps
-        # the window tiny and the old snapshot folder stays readable meanwhile.
-        fs.delete(current, False)
-    if not fs.rename(tmp, current):
+    stamp = f"{time.time_ns() // 1000:020d}"
+    pointer = jvm.org.apache.hadoop.fs.Path(base, f"{POINTER_PREFIX}{stamp}_{tag}")
+    if not fs.rename(tmp, pointer):
         raise IOError(f"could not publish snapshot {snap}")
     return snap
 
 
 def current_snapshot(spark: SparkSession, location: str) -> str | None:
-    """Path of the snapshot that ``_CURRENT`` points to, or None."""
+    """Path of the snapshot named by the newest pointer file, or None."""
     jvm, fs, base = _jvm_fs(spark, location)
-    current = jvm.org.apache.hadoop.fs.Path(base, "_CURRENT")
-    if not fs.exists(current):
+    if not fs.exists(base):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(base)]
+    pointers = sorted(n for n in names if n.startswith(POINTER_PREFIX))
+    if not pointers:
         return None
+    current = jvm.org.apache.hadoop.fs.Path(base, pointers[-1])
     stream = fs.open(current)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     name = reader.readLine()

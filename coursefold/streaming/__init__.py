@@ -2,6 +2,7 @@
 
 Every job reads its tables as file streams with a declared schema, keeps
 its progress in a checkpoint under the shared work folder, and writes each
-micro-batch to a folder named after the batch id with overwrite, so a batch
-replayed after a restart replaces its own output instead of duplicating it.
+micro-batch attempt to its own folder under the batch id; readers keep the
+latest attempt of each batch, so a batch replayed after a restart counts
+once and nothing is ever overwritten.
 """
