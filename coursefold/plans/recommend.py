@@ -224,7 +224,8 @@ def ranked_by_category(catalog: DataFrame, model: PipelineModel, k: int = 5) ->
 
 
 def save_weights(model: PipelineModel, location: str) -> None:
-    model.write().overwrite().save(location)
+    """Save fitted weights to a new location (an existing one is an error, never replaced)."""
+    model.write().save(location)
 
 
 def load_weights(location: str) -> PipelineModel:
