@@ -156,3 +156,21 @@ def test_frozen_refresh_equals_full_recompute(spark):
     full = R.ranked_by_category(combined, model).drop("category")
     norm = lambda df: sorted((r._id, r.similar_id, round(r.score, 9), r.rank) for r in df.collect())
     assert norm(got) == norm(full) and len(norm(got)) > 0
+
+
+def test_odd_tables_match_brute_force(spark):
+    folder = tables("odd")
+    rows = [tuple(r) for r in TableSet(spark, folder).catalog
+            .select("_id", "title", "description", "category").collect()]
+    stop = StopWordsRemover.loadDefaultStopWords("english")
+    vecs, idf, df, cats = ref.vectors(rows, stop)
+    want = ref.pairs(vecs, cats)
+    got = {(r._id, r.similar_id): r.score
+           for r in R.similarity_pairs_exact(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for k, s in want.items():
+        assert got[k] == pytest.approx(s, abs=1e-9)
+    empty = {r._id: r.reason for r in R.empty_vector_items(spark, folder).collect()}
+    assert set(empty) == {k for k, v in vecs.items() if not v}
+    corpus_ids = {r._id for r in R.compose_item_text(spark, folder).collect()}
+    assert corpus_ids == set(cats)
