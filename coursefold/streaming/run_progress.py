@@ -50,10 +50,12 @@ def totals(outcomes: DataFrame) -> DataFrame:
 def start(spark: SparkSession, folder: str, outcomes_location: str, totals_location: str,
           checkpoint: str, max_files_per_trigger: int | None = None):
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(outcomes_of(batch), outcomes_location, batch_id)
-        touched = batch.select("run_id").distinct()
+        # the log is partitioned by run, so recomputing the touched runs
+        # reads only their folders
+        write_batch(outcomes_of(batch), outcomes_location, batch_id, partition_by=("run_id",))
+        touched = [r[0] for r in batch.select("run_id").distinct().collect()]
         log = read_batches(spark, outcomes_location, OUTCOMES).drop("batch_id")
-        write_batch(totals(log.join(touched, "run_id", "left_semi")), totals_location, batch_id)
+        write_batch(totals(log.filter(F.col("run_id").isin(touched))), totals_location, batch_id)
 
     return (page_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
             .writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
