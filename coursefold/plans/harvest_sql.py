@@ -1,79 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected-result SQL (DuckDB dialect) of the harvest queries.
 
-Each statement reads the stored tables as views named after them and
-returns the same columns as the query of the same name; the test suite
-compares both on the small tables. Queries whose meaning depends on Java
-regular expressions, on JSON re-serialization or on the ML feature
-library's hashing have no statement here and are tested by other means.
-"""
-
-# Raw string-to-integer reading of the browse service's page parameters.
-_PARSED_PARAMS = r"""
-  SELECT request_id,
-         TRY_CAST(NULLIF(regexp_extract(page_param, '^\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS p,
-         TRY_CAST(NULLIF(regexp_extract(limit_param, '^\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS s
-  FROM browse_requests
-"""
-
-PARSE_BROWSE_PARAMS_SQL = f"""
-WITH raw AS ({_PARSED_PARAMS}),
-parsed AS (
-  SELECT request_id,
-         CASE WHEN p IS NULL OR p = 0 THEN 1 ELSE p END AS page,
-         CASE WHEN s IS NULL OR s = 0 THEN 20 ELSE s END AS page_size
-  FROM raw)
-SELECT request_id, page, page_size,
-       CAST(CASE WHEN page < 0 OR page_size < 0 THEN 400 ELSE 200 END AS INTEGER) AS status
-FROM parsed
-"""
-
-TITLE_SEARCH_SQL = """
-SELECT _id, title FROM catalog WHERE regexp_matches(title, 'tion', 'i')
-"""
-
-FACET_FILTER_SQL = """
-SELECT _id, category, level, language FROM catalog
-WHERE category = 'General' AND level = 'Unknown' AND language = 'en'
-"""
-
-SOURCE_FILTER_SQL = """
-SELECT _id, source_name FROM catalog WHERE source_name = 'OpenLibrary'
-"""
-
-PAGINATE_SQL = """
-SELECT _id, position FROM (
-  SELECT _id, row_number() OVER (ORDER BY _id) AS position FROM catalog)
-WHERE position BETWEEN 1 AND 20
-"""
-
-DISTINCT_CATEGORIES_SQL = "SELECT DISTINCT category FROM catalog"
-
-DISTINCT_FACETS_SQL = """
-SELECT DISTINCT 'language' AS facet, language AS value FROM catalog
-UNION SELECT DISTINCT 'level', level FROM catalog
-UNION SELECT DISTINCT 'source_name', source_name FROM catalog
-"""
-
-FACET_VALUE_COUNTS_SQL = """
-SELECT 'category' AS facet, category AS value, count(*) AS rows FROM catalog GROUP BY 2
-UNION ALL SELECT 'language', language, count(*) FROM catalog GROUP BY 2
-UNION ALL SELECT 'level', level, count(*) FROM catalog GROUP BY 2
-UNION ALL SELECT 'source_name', source_name, count(*) FROM catalog GROUP BY 2
-"""
-
-DETAIL_VIEW_SQL = """
-SELECT _id, title, description, language, source_name, level, link FROM catalog
-"""
-
-DESCRIPTION_SNIPPET_SQL = """
-SELECT _id, CASE WHEN description IS NOT NULL AND length(description) > 0
-                 THEN substring(description, 1, 100) || '...' ELSE 'No description' END AS snippet
-FROM catalog
-"""
-
-SEARCH_TERM_COUNTS_SQL = """
-SELECT search, count(*) AS requests FROM browse_requests
-WHERE search IS NOT NULL AND search <> '' GROUP BY search
+Each statement reads the stored tables as views named after them and returns
+the same columns as the query of the same name; the tests compare both.
 """
 
 COURSE_PAGE_OFFSETS_SQL = """
@@ -230,7 +158,6 @@ def _label(expr: str) -> str:
     return (f"array_to_string(list_transform(string_split(replace({expr}, '_', ' '), ' '), "
             f"lambda w: upper(w[1:1]) || lower(w[2:])), ' ')")
 
-
 SUBJECT_LABELS_SQL = f"SELECT slug, {_label('slug')} AS label, enabled FROM subjects"
 
 _SUBJECT_RECORDS = f"""
@@ -291,125 +218,7 @@ PAGE_FIELD_PROFILE_SQL = "\nUNION ALL\n".join(
 FROM ({_ITEMS}) WHERE feed = '{feed}'"""
     for feed, fields in _PROFILE_FIELDS.items() for f in fields)
 
-CATALOG_SNAPSHOT_DIFF_SQL = f"""
-WITH run AS (SELECT run_id, started_at FROM harvest_runs ORDER BY run_id DESC LIMIT 1),
-recs AS (
-  SELECT u.*, it.fetched_at FROM (
-    SELECT 'course' AS feed, * FROM ({_COURSE_RECORDS})
-    UNION ALL SELECT 'subject', * FROM ({_SUBJECT_RECORDS})) u
-  JOIN ({_ITEMS}) it ON it.feed = u.feed AND it.page_id = u.page_id AND it.pos = u.pos
-  WHERE it.run_id = (SELECT run_id FROM run)),
-after AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_name, link
-                   ORDER BY fetched_at DESC, pos DESC, page_id DESC) AS rn FROM recs)
-  WHERE rn = 1),
-before AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_name, link
-                   ORDER BY last_updated DESC NULLS LAST, _id) AS rn
-                 FROM catalog WHERE source_name IS NOT NULL AND link IS NOT NULL
-                   AND last_updated < (SELECT started_at FROM run))
-  WHERE rn = 1)
-SELECT coalesce(b.source_name, a.source_name) AS source_name, coalesce(b.link, a.link) AS link,
-       CASE WHEN b.link IS NULL THEN 'new' WHEN a.link IS NULL THEN 'vanished'
-            WHEN b.title IS NOT DISTINCT FROM a.title AND b.description IS NOT DISTINCT FROM a.description
-             AND b.category IS NOT DISTINCT FROM a.category AND b.language IS NOT DISTINCT FROM a.language
-            THEN 'same' ELSE 'changed' END AS change
-FROM before b FULL OUTER JOIN after a ON b.source_name = a.source_name AND b.link = a.link
-"""
-
-
-CATALOG_DUPLICATE_REPORT_SQL = """
-SELECT source_name, link, count(*) AS copies, count(DISTINCT title) AS distinct_titles,
-       min(last_updated) AS first_seen, max(last_updated) AS last_seen
-FROM catalog WHERE source_name IS NOT NULL AND link IS NOT NULL
-GROUP BY ALL HAVING count(*) >= 2
-"""
-
-CATALOG_DEDUPE_LATEST_SQL = """
-SELECT _id, title, description, category, language, level, source_name, link, last_updated, rate
-FROM (SELECT *, row_number() OVER (PARTITION BY source_name, link
-                                   ORDER BY last_updated DESC NULLS LAST, _id) AS rn
-      FROM catalog WHERE source_name IS NOT NULL AND link IS NOT NULL)
-WHERE rn = 1
-UNION ALL
-SELECT _id, title, description, category, language, level, source_name, link, last_updated, rate
-FROM catalog WHERE source_name IS NULL OR link IS NULL
-"""
-
-VALIDATE_CATALOG_SQL = """
-SELECT _id, CASE
-  WHEN NOT coalesce(regexp_full_match(_id, '[0-9a-f]{24}'), false) THEN 'bad_id'
-  WHEN source_name IS NULL OR source_name NOT IN ('Coursera', 'OpenLibrary') THEN 'no_source'
-  WHEN link IS NULL OR link = '' THEN 'no_link'
-  WHEN category IS NULL OR trim(category) = '' THEN 'no_category'
-  WHEN category <> trim(category) THEN 'padded_category'
-  WHEN title IS NULL THEN 'no_title'
-  WHEN language IS NULL THEN 'no_language'
-  WHEN level IS NULL THEN 'no_level'
-END AS reason
-FROM catalog
-"""
-
-CROSS_FEED_CATEGORY_OVERLAP_SQL = """
-WITH k AS (
-  SELECT trim(translate(lower(category), '-_', '  ')) AS category_key, category, source_name
-  FROM catalog WHERE category IS NOT NULL AND source_name IN ('Coursera', 'OpenLibrary'))
-SELECT category_key,
-       count(*) FILTER (WHERE source_name = 'Coursera') AS course_rows,
-       count(*) FILTER (WHERE source_name = 'OpenLibrary') AS book_rows,
-       EXISTS (SELECT 1 FROM k a JOIN k b ON a.category = b.category
-               WHERE a.category_key = k.category_key AND a.source_name = 'Coursera'
-                 AND b.source_name = 'OpenLibrary') AS exact_match
-FROM k GROUP BY category_key
-HAVING course_rows > 0 AND book_rows > 0
-"""
-
-LOOKUP_BY_ID_SQL = """
-WITH req AS (
-  SELECT request_id, course_id, coalesce(regexp_full_match(course_id, '[0-9a-fA-F]{24}'), false) AS ok
-  FROM item_requests WHERE route = 'detail'),
-hit AS (
-  SELECT r.request_id, c._id, c.title, c.link,
-         row_number() OVER (PARTITION BY r.request_id ORDER BY (c._id = r.course_id) DESC, c._id) AS rn
-  FROM req r JOIN catalog c ON lower(c._id) = lower(r.course_id) WHERE r.ok)
-SELECT r.request_id,
-       CAST(CASE WHEN NOT r.ok THEN 400 WHEN h._id IS NULL THEN 404 ELSE 200 END AS INTEGER) AS status,
-       h._id, h.title, h.link
-FROM req r LEFT JOIN (SELECT * FROM hit WHERE rn = 1) h USING (request_id)
-"""
-
-ITEM_REQUEST_COUNTS_SQL = f"""
-WITH d AS (
-  SELECT l._id, 'detail' AS route, i.requested_at
-  FROM ({LOOKUP_BY_ID_SQL}) l JOIN item_requests i USING (request_id) WHERE l.status = 200),
-s AS (
-  SELECT i.course_id AS _id, 'similar' AS route, i.requested_at FROM item_requests i
-  WHERE i.route = 'similar' AND i.course_id IN (SELECT _id FROM catalog))
-SELECT _id, route, count(*) AS requests, min(requested_at) AS first_at, max(requested_at) AS last_at
-FROM (SELECT * FROM d UNION ALL SELECT * FROM s) GROUP BY ALL
-"""
-
-CATEGORY_PAIR_LOAD_SQL = """
-SELECT category, count(*) AS items, count(*) * (count(*) - 1) AS pairs
-FROM catalog
-WHERE category IS NOT NULL
-  AND NOT regexp_full_match(coalesce(concat_ws(' ', title, description), ''),
-                            '[ \\t\\n\\x0B\\f\\r]*')
-GROUP BY category
-"""
-
-ORACLE_SQL: dict[str, str] = {
-    "parse_browse_params": PARSE_BROWSE_PARAMS_SQL,
-    "title_search": TITLE_SEARCH_SQL,
-    "facet_filter": FACET_FILTER_SQL,
-    "source_filter": SOURCE_FILTER_SQL,
-    "paginate": PAGINATE_SQL,
-    "distinct_categories": DISTINCT_CATEGORIES_SQL,
-    "distinct_facets": DISTINCT_FACETS_SQL,
-    "facet_value_counts": FACET_VALUE_COUNTS_SQL,
-    "detail_view": DETAIL_VIEW_SQL,
-    "description_snippet": DESCRIPTION_SNIPPET_SQL,
-    "search_term_counts": SEARCH_TERM_COUNTS_SQL,
+EXPECTED_SQL: dict[str, str] = {
     "course_page_offsets": COURSE_PAGE_OFFSETS_SQL,
     "subject_request_grid": SUBJECT_REQUEST_GRID_SQL,
     "drop_failed_pages": DROP_FAILED_PAGES_SQL,
@@ -418,18 +227,10 @@ ORACLE_SQL: dict[str, str] = {
     "harvest_run_summary": HARVEST_RUN_SUMMARY_SQL,
     "empty_feed_fallback": EMPTY_FEED_FALLBACK_SQL,
     "normalize_course_items": NORMALIZE_COURSE_ITEMS_SQL,
-    "catalog_duplicate_report": CATALOG_DUPLICATE_REPORT_SQL,
-    "catalog_dedupe_latest": CATALOG_DEDUPE_LATEST_SQL,
-    "validate_catalog": VALIDATE_CATALOG_SQL,
-    "cross_feed_category_overlap": CROSS_FEED_CATEGORY_OVERLAP_SQL,
-    "lookup_by_id": LOOKUP_BY_ID_SQL,
-    "item_request_counts": ITEM_REQUEST_COUNTS_SQL,
-    "category_pair_load": CATEGORY_PAIR_LOAD_SQL,
     "subject_labels": SUBJECT_LABELS_SQL,
     "normalize_subject_works": NORMALIZE_SUBJECT_WORKS_SQL,
     "union_feeds": UNION_FEEDS_SQL,
     "items_on_several_pages": ITEMS_ON_SEVERAL_PAGES_SQL,
     "works_in_several_subjects": WORKS_IN_SEVERAL_SUBJECTS_SQL,
     "page_field_profile": PAGE_FIELD_PROFILE_SQL,
-    "catalog_snapshot_diff": CATALOG_SNAPSHOT_DIFF_SQL,
 }

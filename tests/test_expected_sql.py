@@ -1,17 +1,21 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query with expected-result SQL returns the same rows as DuckDB over the same tables."""
 
 import duckdb
 import pytest
 
-from coursefold.plans import browse, catalog, harvest, recommend, serve
-from coursefold.reference_sql import ORACLE_SQL
+from coursefold.plans import (browse, browse_sql, catalog, catalog_sql, harvest, harvest_sql,
+                              recommend, recommend_sql, serve, serve_sql)
 from coursefold.schemas import TABLE_SCHEMAS
 from tests.compare import diff, duck_rows, spark_rows
 from tests.conftest import tables
 
+EXPECTED_SQL = {}
+for sql_module in (browse_sql, catalog_sql, harvest_sql, recommend_sql, serve_sql):
+    EXPECTED_SQL.update(sql_module.EXPECTED_SQL)
+
 JOBS = {}
 for module in (browse, catalog, harvest, recommend, serve):
-    for name in ORACLE_SQL:
+    for name in EXPECTED_SQL:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
 
@@ -25,11 +29,11 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(spark, name, scale):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_query_matches_expected_sql(spark, name, scale):
     folder = tables(scale)
     result = JOBS[name](spark, folder)
     columns = result.columns
-    expected = duck_rows(duck(folder), ORACLE_SQL[name], columns)
+    expected = duck_rows(duck(folder), EXPECTED_SQL[name], columns)
     got = spark_rows(result, columns)
     assert got == expected, diff(got, expected)
