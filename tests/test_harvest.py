@@ -28,6 +28,7 @@ WORKS = [
 
 
 def _frames(spark):
+    # pages made up for the test, including deliberately broken bodies
     course = [
         (1, 1, 0, 200, json.dumps({"elements": COURSE_ITEMS}), None, T0),
         (1, 1, 0, 200, json.dumps({"elements": COURSE_ITEMS}), None, T0),   # stored twice

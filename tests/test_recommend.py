@@ -174,3 +174,19 @@ def test_odd_tables_match_brute_force(spark):
     assert set(empty) == {k for k, v in vecs.items() if not v}
     corpus_ids = {r._id for r in R.compose_item_text(spark, folder).collect()}
     assert corpus_ids == set(cats)
+
+
+def test_lsh_recommendation_recall(spark):
+    folder = tables("sf0.01")
+    exact = {(r._id, r.similar_id): (r.score, r.rank)
+             for r in R.ranked_neighbours(TableSet(spark, folder).catalog).collect()}
+    lsh = {(r._id, r.similar_id): (r.score, r.rank)
+           for r in R.ranked_neighbours(TableSet(spark, folder).catalog, method="lsh").collect()}
+    pairs = {(r._id, r.similar_id): r.score
+             for r in R.similarity_pairs_exact(spark, folder).collect()}
+    assert all(pairs[k] == pytest.approx(v[0], abs=1e-12) for k, v in lsh.items())
+    assert len(set(lsh) & set(exact)) >= 0.9 * len(exact)
+    # a rank can only be better than exact when pairs were missed
+    for k, (s, rank) in lsh.items():
+        if k in exact:
+            assert rank <= exact[k][1]
