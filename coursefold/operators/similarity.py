@@ -168,3 +168,63 @@ def lsh_buckets(vectors: DataFrame, bucket_length: float = 1.0, num_tables: int
     keep_codes = ("bucket_codes",) if with_codes else ()
     return (hashed.select(*keep, *keep_codes, F.posexplode("bucket_codes").alias("hash_table", "bucket"))
                   .withColumn("hash_table", F.col("hash_table").cast("int")))
+
+
+def _forest_kernel(threshold: float, dim: int):
+    """Per tile pair: a star per connected group of items linked by score >= threshold."""
+
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf["_ti"].iloc[0] == pdf["_tj"].iloc[0]:
+            nodes = pdf.sort_values("_id").reset_index(drop=True)
+            m = _dense(nodes["idx"], nodes["w"], dim)
+            adj = np.round(m @ m.T, SCORE_DECIMALS) >= threshold
+        else:
+            left = pdf[pdf["_role"] == 1]
+            right = pdf[pdf["_role"] == 2]
+            nodes = pd.concat([left, right]).sort_values("_id").reset_index(drop=True)
+            side = nodes["_role"].to_numpy()
+            m = _dense(nodes["idx"], nodes["w"], dim)
+            adj = np.round(m @ m.T, SCORE_DECIMALS) >= threshold
+            adj &= side[:, None] != side[None, :]      # only left-right links belong here
+        n = len(nodes)
+        np.fill_diagonal(adj, False)
+        label = np.arange(n)
+        while n:
+            offer = np.where(adj, label[None, :], n).min(axis=1)
+            nxt = np.minimum(label, offer)
+            nxt = nxt[nxt]                              # jump to the label's label
+            if np.array_equal(nxt, label):
+                break
+            label = nxt
+        ids = nodes["_id"].to_numpy()
+        keep = label != np.arange(n)
+        return pd.DataFrame({"_id": ids[keep], "root_id": ids[label[keep]]})
+
+    return kernel
+
+
+def similarity_forest(vectors: DataFrame, block_cols, threshold: float,
+                      tile_size: int = DEFAULT_TILE, dim: int = 1024) -> DataFrame:
+    """Edges ``(_id, root_id)`` whose connected components equal those of all
+    same-block pairs scoring at least ``threshold``.
+
+    Each tile pair keeps only a star per local component (rooted at its
+    smallest id) instead of every edge, so a block of ``n`` near copies gives
+    ``O(n)`` edges per tile pair rather than ``n^2``; the union of spanning
+    forests of edge subsets connects exactly what the subsets connect.
+    """
+    block_cols = list(block_cols)
+    usable = vectors
+    for c in block_cols:
+        usable = usable.filter(F.col(c).isNotNull())
+    sizes = usable.groupBy(*block_cols).agg(F.count(F.lit(1)).alias("_n"))
+    tiled = (usable.join(sizes, block_cols)
+             .withColumn("_tiles", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(tile_size))))
+             .withColumn("_tile", F.pmod(F.xxhash64("_id"), F.col("_tiles")))
+             .withColumn("_u", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_tiles") - 1)))
+             .select(*block_cols, "_id", "idx", "w",
+                     F.least("_tile", "_u").alias("_ti"), F.greatest("_tile", "_u").alias("_tj"),
+                     F.when(F.col("_tile") == F.col("_u"), 0)
+                      .when(F.col("_tile") < F.col("_u"), 1).otherwise(2).alias("_role")))
+    return (tiled.groupBy(*block_cols, "_ti", "_tj")
+                 .applyInPandas(_forest_kernel(threshold, dim), "_id string, root_id string"))

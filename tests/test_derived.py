@@ -140,3 +140,19 @@ def test_catalog_append_adds_every_record(spark):
     after = PH.catalog_append(spark, folder)
     assert after.count() == before + new
     assert after.filter(F.col("rate").isNotNull()).count() == 0
+
+
+def test_forest_with_small_tiles_keeps_components(spark, odd_pairs):
+    from coursefold.operators import features as feat
+    from coursefold.operators.graph import connected_components
+    from coursefold.operators.similarity import similarity_forest
+    folder = tables("odd")
+    vectors, _ = R.item_features(TableSet(spark, folder).catalog, keep=("category",))
+    rows = feat.nonzero_arrays(vectors.filter(F.col("category").isNotNull()), "features",
+                               ("_id", "category"))
+    edges = similarity_forest(rows, ["category"], 0.9, tile_size=9)
+    comps = connected_components(edges, "_id", "root_id").collect()
+    got = {r.node: r.component for r in comps}
+    want = {k: v[0] for k, v in _components([(a, b) for (a, b), s in odd_pairs.items()
+                                             if s >= 0.9]).items()}
+    assert got == want
