@@ -144,9 +144,13 @@ def browse(requests: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFram
     (null totals and ids for 400 and 500). ``page_rows``: request_id, idx,
     _id for the ids of each page (idx is the 0-based order on the page).
     """
-    req = classify_requests(requests)
+    # the classified log feeds the filters, the totals and the answers, and
+    # the distinct filters feed the masks, the facet join and the patterns:
+    # both are materialized once
+    req = cut_lineage(classify_requests(requests).select(
+        "request_id", "status", "page", "page_size", *FILTER_COLS))
     ok = req.filter(F.col("status") == 200)
-    filters = ok.select(*FILTER_COLS).distinct()
+    filters = cut_lineage(ok.select(*FILTER_COLS).distinct())
     # the match list feeds the totals, the bucket sizes and the numbering:
     # materialize it once in the shared checkpoint folder
     matches = cut_lineage(filter_matches(filters, catalog))
