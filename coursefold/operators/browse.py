@@ -155,8 +155,9 @@ def browse(requests: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFram
     # materialize it once in the shared checkpoint folder
     matches = cut_lineage(filter_matches(filters, catalog))
     totals = matches.groupBy(*FILTER_COLS).agg(F.count(F.lit(1)).alias("total"))
-    positioned = positions_within(matches, FILTER_COLS, "_id").withColumn(
-        "_block", F.floor((F.col("position") - 1) / PAGE_BLOCK))
+    sized = null_safe_join(matches, totals, FILTER_COLS)
+    positioned = (positions_within(sized, FILTER_COLS, "_id", size_col="total").drop("total")
+                  .withColumn("_block", F.floor((F.col("position") - 1) / PAGE_BLOCK)))
 
     with_total = null_safe_join(ok.select("request_id", "page", "page_size", *FILTER_COLS),
                                  totals, FILTER_COLS, "left")

@@ -17,16 +17,30 @@ from pyspark.sql import DataFrame, Window, functions as F
 from coursefold.operators.joins import null_safe_join
 
 
+def prefix_length(size_col: str, rows_per_bucket: int = 50_000, alphabet: int = 16,
+                  max_len: int = 4):
+    """Prefix length giving about ``rows_per_bucket`` rows per bucket for keys
+    spread evenly over ``alphabet`` symbols (hex ids): 0 for small groups."""
+    size = F.col(size_col)
+    out = F.lit(max_len)
+    for n in range(max_len - 1, -1, -1):
+        out = F.when(size <= F.lit(rows_per_bucket * alphabet ** n), F.lit(n)).otherwise(out)
+    return out
+
+
 def positions_within(df: DataFrame, group_cols, order_col: str, prefix_len: int = 3,
-                     name: str = "position") -> DataFrame:
+                     name: str = "position", size_col: str | None = None) -> DataFrame:
     """Add ``name``: the 1-based rank of each row inside its group by ``order_col``.
 
     ``order_col`` must be a string column, unique within a group. Strings
-    compare by their UTF-8 bytes, and a fixed-length prefix of them orders
-    the buckets consistently with the full strings.
+    compare by their UTF-8 bytes, and a prefix of them orders the buckets
+    consistently with the full strings. With ``size_col`` (the group's row
+    count on every row) the prefix length follows the group size, so small
+    groups stay one bucket and only large ones are split.
     """
     group_cols = list(group_cols)
-    bucket = F.substring(F.col(order_col), 1, prefix_len)
+    length = prefix_length(size_col) if size_col else F.lit(prefix_len)
+    bucket = F.substring(F.col(order_col), F.lit(1), length)
     tagged = df.withColumn("_bucket", bucket)
     sizes = tagged.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(

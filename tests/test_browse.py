@@ -120,3 +120,21 @@ def test_top_terms_within_error(spark):
     for term, n in exact.items():
         if n > twentieth + 0.002 * m:
             assert term in got
+
+
+def test_positions_with_group_sizes(spark):
+    from pyspark.sql import Window
+    df = spark.range(0, 3000).select(
+        (F.col("id") % 3).alias("g"), F.format_string("%04x", (F.col("id") * 7919) % 65536).alias("k"))
+    sized = df.join(df.groupBy("g").count().withColumnRenamed("count", "n"), "g")
+    from coursefold.operators import positions as P
+    got = P.positions_within(sized, ["g"], "k", size_col="n").drop("n")
+    # force several buckets per group with a tiny bucket target
+    P_len = P.prefix_length
+    try:
+        P.prefix_length = lambda c: P_len(c, rows_per_bucket=40)
+        split = P.positions_within(sized, ["g"], "k", size_col="n").drop("n")
+    finally:
+        P.prefix_length = P_len
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy("k")))
+    assert sorted(got.collect()) == sorted(want.collect()) == sorted(split.collect())
