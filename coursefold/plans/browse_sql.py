@@ -86,3 +86,13 @@ EXPECTED_SQL: dict[str, str] = {
     "description_snippet": DESCRIPTION_SNIPPET_SQL,
     "search_term_counts": SEARCH_TERM_COUNTS_SQL,
 }
+
+CARD_VIEW_SQL = """
+SELECT _id, upper(category) AS category_label, title,
+       CASE WHEN description IS NOT NULL AND length(description) > 0
+            THEN substring(description, 1, 100) || '...' ELSE 'No description' END AS snippet,
+       source_name, language
+FROM catalog
+"""
+
+EXPECTED_SQL["card_view"] = CARD_VIEW_SQL

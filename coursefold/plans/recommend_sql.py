@@ -16,3 +16,21 @@ GROUP BY category
 EXPECTED_SQL: dict[str, str] = {
     "category_pair_load": CATEGORY_PAIR_LOAD_SQL,
 }
+
+# Title and description joined by one space (nulls skipped), lower-cased; blank texts left out.
+_TEXT = """
+  SELECT _id, title, link, category, lower(concat_ws(' ', title, description)) AS text
+  FROM catalog
+  WHERE NOT regexp_full_match(concat_ws(' ', title, description), '[ \\t\\n\\x0B\\f\\r]*')
+"""
+
+COMPOSE_ITEM_TEXT_SQL = f"SELECT * FROM ({_TEXT})"
+
+TOKENIZE_ITEMS_SQL = f"""
+SELECT _id, regexp_split_to_array(regexp_replace(text, '[ \\t\\n\\x0B\\f\\r]+$', ''),
+                                  '[ \\t\\n\\x0B\\f\\r]') AS tokens
+FROM ({_TEXT})
+"""
+
+EXPECTED_SQL["compose_item_text"] = COMPOSE_ITEM_TEXT_SQL
+EXPECTED_SQL["tokenize_items"] = TOKENIZE_ITEMS_SQL
