@@ -34,3 +34,35 @@ FROM ({_TEXT})
 
 EXPECTED_SQL["compose_item_text"] = COMPOSE_ITEM_TEXT_SQL
 EXPECTED_SQL["tokenize_items"] = TOKENIZE_ITEMS_SQL
+
+
+# The ML feature library's default English stop words (181), in its own order.
+_STOP_WORDS = """[
+    'i', 'me', 'my', 'myself', 'we', 'our', 'ours', 'ourselves', 'you', 'your', 'yours',
+    'yourself', 'yourselves', 'he', 'him', 'his', 'himself', 'she', 'her', 'hers', 'herself',
+    'it', 'its', 'itself', 'they', 'them', 'their', 'theirs', 'themselves', 'what', 'which',
+    'who', 'whom', 'this', 'that', 'these', 'those', 'am', 'is', 'are', 'was', 'were', 'be',
+    'been', 'being', 'have', 'has', 'had', 'having', 'do', 'does', 'did', 'doing', 'a', 'an',
+    'the', 'and', 'but', 'if', 'or', 'because', 'as', 'until', 'while', 'of', 'at', 'by', 'for',
+    'with', 'about', 'against', 'between', 'into', 'through', 'during', 'before', 'after',
+    'above', 'below', 'to', 'from', 'up', 'down', 'in', 'out', 'on', 'off', 'over', 'under',
+    'again', 'further', 'then', 'once', 'here', 'there', 'when', 'where', 'why', 'how', 'all',
+    'any', 'both', 'each', 'few', 'more', 'most', 'other', 'some', 'such', 'no', 'nor', 'not',
+    'only', 'own', 'same', 'so', 'than', 'too', 'very', 's', 't', 'can', 'will', 'just', 'don',
+    'should', 'now', 'i''ll', 'you''ll', 'he''ll', 'she''ll', 'we''ll', 'they''ll', 'i''d',
+    'you''d', 'he''d', 'she''d', 'we''d', 'they''d', 'i''m', 'you''re', 'he''s', 'she''s',
+    'it''s', 'we''re', 'they''re', 'i''ve', 'we''ve', 'you''ve', 'they''ve', 'isn''t',
+    'aren''t', 'wasn''t', 'weren''t', 'haven''t', 'hasn''t', 'hadn''t', 'don''t', 'doesn''t',
+    'didn''t', 'won''t', 'wouldn''t', 'shan''t', 'shouldn''t', 'mustn''t', 'can''t',
+    'couldn''t', 'cannot', 'could', 'here''s', 'how''s', 'let''s', 'ought', 'that''s',
+    'there''s', 'what''s', 'when''s', 'where''s', 'who''s', 'why''s', 'would'
+]"""
+
+REMOVE_STOP_WORDS_SQL = f"""
+SELECT _id, list_filter(tokens, lambda t: NOT list_contains({_STOP_WORDS}, lower(t))) AS tokens,
+       CAST(len(list_filter(tokens, lambda t: NOT list_contains({_STOP_WORDS}, lower(t))))
+            AS INTEGER) AS n_tokens
+FROM ({TOKENIZE_ITEMS_SQL})
+"""
+
+EXPECTED_SQL["remove_stop_words"] = REMOVE_STOP_WORDS_SQL
