@@ -34,15 +34,10 @@ def harvested_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
     return records.withColumn("_id", record_id())
 
 
-def latest_run_id(runs: DataFrame) -> DataFrame:
-    """One-row frame with the greatest run_id, for lazy 'latest run' defaults."""
-    return runs.agg(F.max("run_id").alias("run_id"))
-
-
-def _run_filter(spark: SparkSession, t: TableSet, run_id: int | None) -> int:
+def resolve_run_id(spark: SparkSession, t: TableSet, run_id: int | None) -> int:
+    """The given run, or by default the latest one (a single scalar from the runs table)."""
     if run_id is not None:
         return run_id
-    # the default run is a single scalar read from the runs table
     return t.harvest_runs.agg(F.max("run_id")).head()[0]
 
 
@@ -99,7 +94,7 @@ def harvest_catalog(spark: SparkSession, tables: str, run_id: int | None = None)
     a dead feed leaves the other feed's records intact.
     """
     t = TableSet(spark, tables)
-    run = _run_filter(spark, t, run_id)
+    run = resolve_run_id(spark, t, run_id)
     return harvested_records(all_pages(t, run), t.harvest_runs).select("_id", *RECORD_COLUMNS)
 
 

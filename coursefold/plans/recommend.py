@@ -258,9 +258,9 @@ def refresh_neighbours_frozen_idf(spark: SparkSession, tables: str, run_id: int
     weights) is then refreshed for the categories the run touched only, and
     published atomically.
     """
-    from coursefold.plans.harvest import _run_filter, harvest_catalog
+    from coursefold.plans.harvest import resolve_run_id, harvest_catalog
     t = TableSet(spark, tables)
-    run = _run_filter(spark, t, run_id)
+    run = resolve_run_id(spark, t, run_id)
     started = t.harvest_runs.filter(F.col("run_id") == run).select("started_at")
     catalog = t.catalog
     before = catalog.join(started, F.col("last_updated") < F.col("started_at"), "left_semi")
