@@ -66,3 +66,79 @@ FROM ({TOKENIZE_ITEMS_SQL})
 """
 
 EXPECTED_SQL["remove_stop_words"] = REMOVE_STOP_WORDS_SQL
+
+# MurmurHash3 x86-32 of each token's UTF-8 bytes with seed 42, in unsigned 64-bit
+# arithmetic reduced modulo 2^32 after every step; the low 10 bits are the bucket.
+_M32 = 4294967296
+_C1, _C2 = 3432918353, 461845907           # block constants 0xcc9e2d51, 0x1b873593
+_F1, _F2 = 2246822507, 3266489909          # finalizer constants 0x85ebca6b, 0xc2b2ae35
+
+
+def _mul(a: str, c: int) -> str:
+    return f"((({a}) * {c}) % {_M32})"
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"(((({x}) << {r}) | (({x}) >> {32 - r})) % {_M32})"
+
+
+def _mix(k: str) -> str:
+    return _mul(_rotl(_mul(k, _C1), 15), _C2)
+
+
+def _little_endian(hexcol: str, start: str, nbytes: int) -> str:
+    parts = " || ".join(f"substring({hexcol}, {start} + {2 * (nbytes - 1 - j)}, 2)"
+                        for j in range(nbytes))
+    return f"CAST('0x' || {parts} AS UBIGINT)"
+
+
+_FOLD = (f"list_reduce(list_transform(range(0, n // 4), "
+         f"lambda i: {_little_endian('hx', '8 * i + 1', 4)}), "
+         f"lambda h, k: (({_rotl('xor(h, ' + _mix('k') + ')', 13)}) * 5 + 3864292196) % {_M32}, "
+         f"CAST(42 AS UBIGINT))")
+_TAIL = (f"CASE n % 4 WHEN 1 THEN {_little_endian('hx', '8 * (n // 4) + 1', 1)} "
+         f"WHEN 2 THEN {_little_endian('hx', '8 * (n // 4) + 1', 2)} "
+         f"WHEN 3 THEN {_little_endian('hx', '8 * (n // 4) + 1', 3)} END")
+
+_KEPT_TOKENS = f"SELECT _id, unnest(tokens) AS t FROM ({REMOVE_STOP_WORDS_SQL})"
+
+_TOKEN_BUCKETS = f"""
+  WITH d AS (SELECT DISTINCT t FROM ({_KEPT_TOKENS})),
+  s0 AS (SELECT t, hex(encode(t)) AS hx, octet_length(encode(t)) AS n FROM d),
+  s1 AS (SELECT t, n, hx, {_FOLD} AS h FROM s0),
+  s2 AS (SELECT t, n, CASE WHEN n % 4 = 0 THEN h ELSE xor(h, {_mix(_TAIL)}) END AS h FROM s1),
+  s3 AS (SELECT t, xor(h, CAST(n AS UBIGINT)) AS h FROM s2),
+  s4 AS (SELECT t, xor(h, h >> 16) AS h FROM s3),
+  s5 AS (SELECT t, {_mul('h', _F1)} AS h FROM s4),
+  s6 AS (SELECT t, xor(h, h >> 13) AS h FROM s5),
+  s7 AS (SELECT t, {_mul('h', _F2)} AS h FROM s6)
+  SELECT t, CAST(xor(h, h >> 16) % 1024 AS INTEGER) AS bucket FROM s7
+"""
+
+HASHED_TERM_COUNTS_SQL = f"""
+SELECT k._id, b.bucket, CAST(count(*) AS DOUBLE) AS tf
+FROM ({_KEPT_TOKENS}) k JOIN ({_TOKEN_BUCKETS}) b USING (t)
+GROUP BY ALL
+"""
+
+IDF_WEIGHTS_SQL = f"""
+WITH n AS (SELECT count(*) AS n FROM ({_TEXT})),
+df AS (SELECT bucket, count(*) AS df FROM ({HASHED_TERM_COUNTS_SQL}) GROUP BY bucket)
+SELECT CAST(r.range AS INTEGER) AS bucket, coalesce(df.df, 0) AS df,
+       ln((n.n + 1.0) / (coalesce(df.df, 0) + 1.0)) AS idf
+FROM range(0, 1024) r CROSS JOIN n LEFT JOIN df ON df.bucket = r.range
+"""
+
+TFIDF_VECTORS_SQL = f"""
+WITH raw AS (
+  SELECT c._id, c.bucket, c.tf * w.idf AS v
+  FROM ({HASHED_TERM_COUNTS_SQL}) c JOIN ({IDF_WEIGHTS_SQL}) w USING (bucket)),
+norm AS (SELECT _id, sqrt(sum(v * v)) AS norm FROM raw GROUP BY _id)
+SELECT _id, bucket, v * (1.0 / norm) AS weight
+FROM raw JOIN norm USING (_id)
+WHERE norm > 0 AND v <> 0
+"""
+
+EXPECTED_SQL["hashed_term_counts"] = HASHED_TERM_COUNTS_SQL
+EXPECTED_SQL["idf_weights"] = IDF_WEIGHTS_SQL
+EXPECTED_SQL["tfidf_vectors"] = TFIDF_VECTORS_SQL
