@@ -142,3 +142,51 @@ WHERE norm > 0 AND v <> 0
 EXPECTED_SQL["hashed_term_counts"] = HASHED_TERM_COUNTS_SQL
 EXPECTED_SQL["idf_weights"] = IDF_WEIGHTS_SQL
 EXPECTED_SQL["tfidf_vectors"] = TFIDF_VECTORS_SQL
+
+SIMILARITY_PAIRS_EXACT_SQL = f"""
+WITH v AS (
+  SELECT t._id, c.category, t.bucket, t.weight
+  FROM ({TFIDF_VECTORS_SQL}) t JOIN ({_TEXT}) c USING (_id)
+  WHERE c.category IS NOT NULL)
+SELECT a._id, b._id AS similar_id, round(sum(a.weight * b.weight), 9) AS score
+FROM v a JOIN v b ON a.category = b.category AND a.bucket = b.bucket AND a._id <> b._id
+GROUP BY a._id, b._id
+HAVING round(sum(a.weight * b.weight), 9) > 0.395
+"""
+
+RECOMMEND_SIMILAR_SQL = f"""
+SELECT p._id, p.similar_id, c.title AS similar_title, c.link AS similar_link, p.score,
+       CAST(p.rank AS INTEGER) AS rank
+FROM (SELECT *, rank() OVER (PARTITION BY _id ORDER BY score DESC) AS rank
+      FROM ({SIMILARITY_PAIRS_EXACT_SQL})) p
+JOIN catalog c ON c._id = p.similar_id
+WHERE p.rank <= 5
+"""
+
+RECOMMEND_EXACTLY_K_SQL = f"""
+SELECT p._id, p.similar_id, c.title AS similar_title, p.score,
+       CAST(p.position AS INTEGER) AS position
+FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY score DESC, similar_id) AS position
+      FROM ({SIMILARITY_PAIRS_EXACT_SQL})) p
+JOIN catalog c ON c._id = p.similar_id
+WHERE p.position <= 5
+"""
+
+NEIGHBOUR_IN_DEGREE_SQL = f"""
+SELECT r.similar_id AS _id, c.category, count(DISTINCT r._id) AS in_degree
+FROM ({RECOMMEND_SIMILAR_SQL}) r LEFT JOIN catalog c ON c._id = r.similar_id
+GROUP BY ALL
+"""
+
+NEIGHBOUR_MATCH_PERCENT_SQL = f"""
+SELECT _id, CAST(row_number() OVER (PARTITION BY _id ORDER BY score DESC, similar_id) - 1 AS INTEGER)
+         AS pos,
+       similar_title AS title, similar_link AS link, CAST(round(score * 100) AS INTEGER) AS percent
+FROM ({RECOMMEND_SIMILAR_SQL})
+"""
+
+EXPECTED_SQL["similarity_pairs_exact"] = SIMILARITY_PAIRS_EXACT_SQL
+EXPECTED_SQL["recommend_similar"] = RECOMMEND_SIMILAR_SQL
+EXPECTED_SQL["recommend_exactly_k"] = RECOMMEND_EXACTLY_K_SQL
+EXPECTED_SQL["neighbour_in_degree"] = NEIGHBOUR_IN_DEGREE_SQL
+EXPECTED_SQL["neighbour_match_percent"] = NEIGHBOUR_MATCH_PERCENT_SQL
