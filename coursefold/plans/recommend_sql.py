@@ -190,3 +190,22 @@ EXPECTED_SQL["recommend_similar"] = RECOMMEND_SIMILAR_SQL
 EXPECTED_SQL["recommend_exactly_k"] = RECOMMEND_EXACTLY_K_SQL
 EXPECTED_SQL["neighbour_in_degree"] = NEIGHBOUR_IN_DEGREE_SQL
 EXPECTED_SQL["neighbour_match_percent"] = NEIGHBOUR_MATCH_PERCENT_SQL
+
+NEAR_DUPLICATE_PAIRS_SQL = f"""
+SELECT p._id, p.similar_id AS other_id, p.score,
+       coalesce(a.link IS NOT NULL AND a.link = b.link AND a.source_name = b.source_name, false)
+         AS same_link
+FROM ({SIMILARITY_PAIRS_EXACT_SQL}) p
+JOIN catalog a ON a._id = p._id JOIN catalog b ON b._id = p.similar_id
+WHERE p.score >= 0.999999 AND p._id < p.similar_id
+"""
+
+EMPTY_VECTOR_ITEMS_SQL = f"""
+SELECT s._id, c.category,
+       CASE WHEN s.n_tokens = 0 THEN 'no_tokens' ELSE 'zero_weight' END AS reason
+FROM ({REMOVE_STOP_WORDS_SQL}) s JOIN ({_TEXT}) c USING (_id)
+WHERE s._id NOT IN (SELECT _id FROM ({TFIDF_VECTORS_SQL}))
+"""
+
+EXPECTED_SQL["near_duplicate_pairs"] = NEAR_DUPLICATE_PAIRS_SQL
+EXPECTED_SQL["empty_vector_items"] = EMPTY_VECTOR_ITEMS_SQL
