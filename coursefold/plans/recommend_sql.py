@@ -209,3 +209,13 @@ WHERE s._id NOT IN (SELECT _id FROM ({TFIDF_VECTORS_SQL}))
 
 EXPECTED_SQL["near_duplicate_pairs"] = NEAR_DUPLICATE_PAIRS_SQL
 EXPECTED_SQL["empty_vector_items"] = EMPTY_VECTOR_ITEMS_SQL
+
+COLLECT_NEIGHBOUR_LISTS_SQL = f"""
+SELECT _id, list(struct_pack(title := similar_title, link := similar_link, score := score)
+                 ORDER BY score DESC, similar_id) AS similar_courses
+FROM ({RECOMMEND_SIMILAR_SQL})
+GROUP BY _id
+"""
+
+EXPECTED_SQL["collect_neighbour_lists"] = COLLECT_NEIGHBOUR_LISTS_SQL
+EXPECTED_SQL["neighbours_overwrite"] = COLLECT_NEIGHBOUR_LISTS_SQL

@@ -16,12 +16,12 @@ def norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        return norm(value.asDict())
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return tuple(norm(v) for v in value)
     return value
 
 
