@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from coursefold.functions.text import score_percent
 from coursefold.operators import features as feat
 from coursefold.operators.ranking import nest_neighbours, rank_neighbours, top_k_positions
 from coursefold.operators.similarity import (DEFAULT_LSH_SEED, DEFAULT_THRESHOLD, DEFAULT_TILE,
@@ -174,7 +175,7 @@ def neighbour_match_percent(spark: SparkSession, tables: str, k: int = 5) -> Dat
     nested = nest_neighbours(ranked_neighbours(TableSet(spark, tables).catalog, k=k))
     return (nested.select("_id", F.posexplode("similar_courses").alias("pos", "n"))
                   .select("_id", F.col("pos").cast("int"), "n.title", "n.link",
-                          F.round(F.col("n.score") * 100).cast("int").alias("percent")))
+                          score_percent("n.score").alias("percent")))
 
 
 def neighbour_in_degree(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:

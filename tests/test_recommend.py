@@ -190,3 +190,11 @@ def test_lsh_recommendation_recall(spark):
     for k, (s, rank) in lsh.items():
         if k in exact:
             assert rank <= exact[k][1]
+
+
+def test_sql_tokens_equal_ml_tokenizer(spark):
+    from coursefold.functions.text import whitespace_tokens
+    corpus = feat.compose_corpus(TableSet(spark, tables("odd")).catalog)
+    ml = feat.token_stages().transform(corpus).select("_id", "tokens")
+    sql = corpus.select("_id", whitespace_tokens("text").alias("tokens"))
+    assert sorted(map(tuple, ml.collect())) == sorted(map(tuple, sql.collect()))
