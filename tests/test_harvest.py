@@ -98,3 +98,24 @@ def test_ids_stable_and_distinct(spark):
     assert first == again
     assert len(set(first.values())) == len(first)
     assert all(len(v) == 24 and int(v, 16) >= 0 for v in first.values())
+
+
+def test_probe_outcomes_and_request_grid(spark):
+    from coursefold.operators.requests import course_requests, subject_requests
+    from coursefold.schemas import SUBJECTS
+    # probe answers made up for the test: a good one, a failure, an HTML body and a zero total
+    runs = spark.createDataFrame([
+        (1, T0, None, 100, 200, '{"paging":{"total":250}}', None),
+        (2, T0, None, 100, 503, '{"paging":{"total":250}}', 300),
+        (3, T0, T0, 100, 200, "<html>busy</html>", 0),
+        (4, T0, T0, 100, 200, '{"paging":{"total":0}}', None),
+        (5, T0, T0, 100, 200, '{"elements":[]}', None),
+    ], HARVEST_RUNS)
+    offsets = sorted((r.run_id, r.request_offset) for r in course_requests(runs).collect())
+    assert offsets == [(1, 0), (1, 100), (1, 200)]
+    subjects = spark.createDataFrame([("sci-fi", True, T0), ("geology", False, T0)], SUBJECTS)
+    grid = sorted((r.run_id, r.category_slug, r.offset_val)
+                  for r in subject_requests(runs, subjects).collect())
+    assert [g for g in grid if g[0] == 2] == [(2, "sci-fi", 0), (2, "sci-fi", 100), (2, "sci-fi", 200)]
+    assert not [g for g in grid if g[0] == 3]
+    assert len([g for g in grid if g[0] == 1]) == 10 and all(g[1] == "sci-fi" for g in grid)
