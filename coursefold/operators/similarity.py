@@ -19,12 +19,16 @@ surviving pairs are therefore the true ranks.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
+from coursefold.session import ship_package
+
 DEFAULT_THRESHOLD = 0.395   # cosine of Euclidean distance 1.1 between unit vectors
 DEFAULT_TILE = 1024
 SCORE_DECIMALS = 9
@@ -129,6 +133,7 @@ def blocked_pairs(vectors: DataFrame, block_cols, threshold: float = DEFAULT_THR
     the first table in which the two items share a bucket, so no pair comes
     out twice and no deduplication shuffle is needed.
     """
+    ship_package(vectors.sparkSession, sys.modules[__name__])
     block_cols = list(block_cols)
     carry = tuple(carry)
     usable = vectors
@@ -213,6 +218,7 @@ def similarity_forest(vectors: DataFrame, block_cols, threshold: float,
     ``O(n)`` edges per tile pair rather than ``n^2``; the union of spanning
     forests of edge subsets connects exactly what the subsets connect.
     """
+    ship_package(vectors.sparkSession, sys.modules[__name__])
     block_cols = list(block_cols)
     usable = vectors
     for c in block_cols:

@@ -63,3 +63,31 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, module) -> None:
+    """Make a Python package importable in the executors' Python workers.
+
+    The package folder of ``module`` is zipped once per application and
+    added with ``addPyFile``; Spark copies it to every executor. Needed by
+    the operators that run Python per task (the similarity kernel and the
+    feed fetchers), which unpickle functions defined in the package.
+    """
+    import pathlib
+    import zipfile
+
+    root = pathlib.Path(module.__file__).resolve().parent
+    while (root.parent / "__init__.py").exists():
+        root = root.parent
+    key = (spark.sparkContext.applicationId, str(root))
+    if key in _SHIPPED:
+        return
+    archive = pathlib.Path(tempfile.mkdtemp(prefix="pyfiles-")) / f"{root.name}.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(root.rglob("*.py")):
+            zf.write(path, str(path.relative_to(root.parent)))
+    spark.sparkContext.addPyFile(str(archive))
+    _SHIPPED.add(key)

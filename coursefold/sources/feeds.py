@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -21,6 +22,8 @@ import urllib.request
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from coursefold.session import ship_package
+
 COURSE_URL = "https://api.coursera.org/api/courses.v1"
 COURSE_FIELDS = "name,slug,description,primaryLanguages,domainTypes,workload,partnerIds"
 SUBJECT_URL = "https://openlibrary.org/subjects/{slug}.json"
@@ -74,6 +77,7 @@ def fetch_pages(requests: DataFrame, feed: str, partitions: int, page_size: int
     category_slug. The result is the raw page table of the feed; write it
     before parsing, since every action on it would call the service again.
     """
+    ship_package(requests.sparkSession, sys.modules[__name__])
     if "category_slug" not in requests.columns:
         requests = requests.withColumn("category_slug", F.lit(None).cast("string"))
     spread = requests.select("run_id", "category_slug", "request_offset").repartition(partitions)
