@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from coursefold.llm.rows import add_columns
-from coursefold.llm.word_hashes import WordHasher, Words, distinct, windows
+from coursefold.llm.word_hashes import WordHasher, Words, order_of, windows
 from coursefold.llm.word_tokens import WordTokens
 
 #: Lead bytes in UTF-8 of each script's letters.
@@ -111,7 +111,7 @@ def repeated_words(words: Words, size: int = 3) -> np.ndarray:
     runs_of = np.diff(starts)
     owner = np.repeat(np.arange(len(n_words)), runs_of)
     own = runs ^ (owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    order = np.argsort(own)
+    order = order_of(own)
     same = own[order][1:] == own[order][:-1]
     twice = np.zeros(len(own), bool)
     twice[order[1:][same]] = twice[order[:-1][same]] = True

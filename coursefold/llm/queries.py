@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from coursefold.llm import (
-    fertility_rules, language_id, packing, pivot_search, secret_scan, toxicity, word_bpe)
+    fertility_rules, interpolated_lm, language_id, main_text, ngram_join, packing,
+    pivot_search, secret_scan, toxicity, word_bpe)
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -100,3 +101,23 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
                "base_failed", "kept", "chars_per_token", "byte_share", "token_entropy", "script"]
     return fertility_rules.judge_texts(docs, tokenizer_file("piece_bpe_32k.model")).select(
         "doc_id", *columns)
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's class of near copies and its number of links to other documents."""
+    return ngram_join.similar_classes(read(spark, tables, "documents")).select(
+        "doc_id", "class_id", F.col("links").alias("n_links"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read(spark, tables, "pages")).select(
+        "page_id", "url", F.col("main_text").alias("text"),
+        F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document, by a model of those outside fold 2 of 7."""
+    docs = read(spark, tables, "documents").select(
+        "doc_id", "text", F.coalesce(fold_of("doc_id", 7) == 2, F.lit(False)).alias("held_out"))
+    return interpolated_lm.score_documents(docs, "held_out")

@@ -154,3 +154,27 @@ def distinct(values: np.ndarray) -> np.ndarray:
     """The different values in ascending order, by sorting (faster here than ``np.unique``)."""
     values = np.sort(values)
     return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
+def order_of(hashes: np.ndarray) -> np.ndarray:
+    """What ``np.argsort`` gives for well spread 64-bit hashes, several times as fast.
+
+    The place of each hash takes the lowest bits of a copy, which is sorted as
+    numbers. If that should leave any two out of order, they are sorted anew.
+    """
+    bits = np.uint64(max(1, len(hashes)).bit_length())
+    packed = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    order = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    ordered = hashes[order]
+    return order if (ordered[1:] >= ordered[:-1]).all() else np.argsort(hashes, kind="stable")
+
+
+def places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different hashes in ascending order, an example of each, and where each hash stands."""
+    order = order_of(hashes)
+    ordered = hashes[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])[:len(hashes)]
+    at = np.empty(len(hashes), np.int64)
+    at[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], at

@@ -12,7 +12,7 @@ from itertools import chain
 
 import numpy as np
 
-from coursefold.llm.word_hashes import Words, expand
+from coursefold.llm.word_hashes import Words, expand, places
 
 
 class WordTokens:
@@ -32,7 +32,7 @@ class WordTokens:
 
     def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all words on end, and where each text's tokens begin (and the end)."""
-        keys, example, inverse = np.unique(words.hashes[0], return_index=True, return_inverse=True)
+        keys, example, inverse = places(words.hashes[0])
         at = self._find(keys)
         new = np.flatnonzero(at < 0)
         if len(new):
