@@ -1,41 +1,45 @@
-"""Connected components of an undirected edge list, by minimum-label propagation."""
+"""Connected components of an undirected edge list."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from coursefold.session import work_dir
+from coursefold.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` where component is the smallest node id of its component.
 
-    Every round each node takes the smallest label among itself and its
-    neighbours (a ``min`` aggregate, combined map-side, so a huge component
-    is no single hot task). Rounds stop when no label changes. The result is
-    independent of the order in which rows are processed.
+    Edges are rewritten until every node points at the smallest node it can
+    reach. A round links each node's larger neighbours, then its smaller ones,
+    to the smallest of them, which roughly halves the length of any chain, so
+    a chain of a million nodes takes some twenty rounds. Minima are combined
+    map-side and neighbours are found by joins, so a node with very many edges
+    is no single task's work. The rounds end when an edge list comes back
+    unchanged; there is no limit on them.
     """
-    work_dir(edges.sparkSession)
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .filter(F.col("a") != F.col("b")).distinct())
-    both = both.checkpoint(eager=True)
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed(
-        "a", "node")
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = (both.join(labels, both["b"] == labels["node"])
-                  .groupBy(both["a"].alias("node")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offers, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           F.coalesce(F.col("offer") < F.col("label"), F.lit(False))
-                           .alias("_changed")))
-        # each round's labels are written to the shared checkpoint folder: the
-        # plan stays one round deep and a lost executor recomputes one round
-        updated = updated.checkpoint(eager=True)
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
+    links = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).filter(
+        "a <> b").distinct()
+    links, before = cut_lineage(links), None
+    while True:
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before or now[0] == 0:
             break
-    return labels.select(F.col("node"), F.col("label").alias("component"))
+        before = now
+        links = cut_lineage(_link_smaller(_link_larger(links)))
+    roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def _link_larger(links: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the smallest node among it and its neighbours."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    moved = links.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.withColumnRenamed("m", "b")).distinct()
