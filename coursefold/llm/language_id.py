@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from coursefold.llm.rows import add_columns, keep_rows
 
@@ -48,16 +48,18 @@ def learn_dictionaries(docs: DataFrame, key: str = "doc_id", text: str = "text",
     and takes its excerpts from anywhere in the texts. Rows without a language
     or a text teach nothing; without any other rows there is no dictionary.
     """
-    known = docs.filter(F.col(lang).isNotNull() & (F.length(text) > 0))
-    top = (known.groupBy(lang).agg(F.count("*").alias("_n"))
-           .orderBy(F.desc("_n"), lang).limit(LANGUAGES).select(lang))
-    drawn = (known.join(F.broadcast(top), lang).select(
-        F.col(lang).alias("lang"), F.xxhash64(text).alias("draw"),
-        F.expr(f"substr(`{text}`, 1 + cast(pmod(xxhash64(`{text}`, 1), greatest(1, length(`{text}`)"
-               f" - {EXCERPT_CHARS})) as int), {EXCERPT_CHARS})").alias("excerpt")))
-    order = Window.partitionBy("lang").orderBy("draw", "excerpt")
-    rows = (drawn.withColumn("place", F.row_number().over(order))
-            .filter(F.col("place") <= 2 * EXCERPTS).select("lang", "draw", "excerpt").collect())
+    known = docs.filter(F.col(lang).isNotNull() & (F.length(text) > 0)).withColumn(
+        "_draw", F.xxhash64(text))
+    texts = (known.groupBy(lang).agg(F.approx_count_distinct("_draw").alias("_texts"))
+             .orderBy(F.desc("_texts"), lang).limit(LANGUAGES))
+    # hashes spread evenly, so the lowest share of them holds about four times the texts needed
+    share = F.shiftrightunsigned("_draw", 32) / float(1 << 32)
+    start = F.expr(f"1 + cast(pmod(xxhash64(`{text}`, 1), greatest(1, length(`{text}`)"
+                   f" - {EXCERPT_CHARS})) as int)")
+    rows = (known.join(F.broadcast(texts), lang).filter(share * F.col("_texts") < 4 * EXCERPTS)
+            .select(F.col(lang).alias("lang"), share.alias("draw"),
+                    F.substring(text, start, F.lit(EXCERPT_CHARS)).alias("excerpt"))
+            .groupBy("lang", "draw").agg(F.min("excerpt").alias("excerpt")).collect())
     excerpts: dict[str, dict] = {}
     for r in sorted(rows, key=lambda r: (r["lang"], r["draw"])):
         excerpts.setdefault(r["lang"], {})[r["draw"]] = r["excerpt"]

@@ -18,7 +18,7 @@ from coursefold.llm.rows import add_columns, keep_rows, map_rows
 from coursefold.llm.word_hashes import WordHasher, distinct
 
 #: Labelled rows that a model is fitted on, at most.
-TRAINING_ROWS = 16_000
+TRAINING_ROWS = 12_000
 THRESHOLD = 0.3
 _SLOTS = 1 << 20
 #: ASCII bytes other than letters and digits end a word here, so "fool!" is "fool".
