@@ -56,8 +56,11 @@ def score_percent(score) -> Column:
 
 
 def integer_prefix(raw) -> Column:
-    """Read a string like an integer prefix: leading whitespace skipped, an
-    optional sign, then the longest run of ASCII digits. Null when there is
-    no digit or the value does not fit in a long."""
-    digits = F.regexp_extract(_col(raw), r"^\s*([+-]?[0-9]+)", 1)
-    return F.when(digits == "", F.lit(None).cast("long")).otherwise(digits.try_cast("long"))
+    """Read a string like an integer prefix: leading Unicode white space skipped, an
+    optional sign, then the longest run of ASCII digits. Null when there is no
+    digit or the value is too large for a long; one too small for it gives the
+    smallest long, so that it still reads as negative."""
+    digits = F.regexp_extract(_col(raw), r"^[\s\x0b\x85\p{Z}\ufeff]*([+-]?[0-9]+)", 1)
+    least = F.when(digits.startswith("-"), F.lit(-(1 << 63)))
+    return F.when(digits == "", F.lit(None).cast("long")).otherwise(
+        F.coalesce(digits.try_cast("long"), least))

@@ -85,3 +85,23 @@ EXPECTED_SQL: dict[str, str] = {
     "validate_catalog": VALIDATE_CATALOG_SQL,
     "cross_feed_category_overlap": CROSS_FEED_CATEGORY_OVERLAP_SQL,
 }
+
+CATALOG_HISTORY_SQL = """
+WITH appends AS (
+  SELECT * FROM catalog WHERE source_name IS NOT NULL AND link IS NOT NULL AND last_updated IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source_name, link, last_updated ORDER BY _id) = 1),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR title IS DISTINCT FROM lag(title) OVER w
+         OR description IS DISTINCT FROM lag(description) OVER w
+         OR language IS DISTINCT FROM lag(language) OVER w OR level IS DISTINCT FROM lag(level) OVER w AS starts
+  FROM appends WINDOW w AS (PARTITION BY source_name, link ORDER BY last_updated)),
+numbered AS (
+  SELECT *, sum(starts::int) OVER (PARTITION BY source_name, link ORDER BY last_updated)::int AS version
+  FROM marked)
+SELECT source_name, link, version, title, description, language, level, min(last_updated) AS valid_from,
+       lead(min(last_updated)) OVER (PARTITION BY source_name, link ORDER BY version) AS valid_to,
+       count(*) AS appends
+FROM numbered GROUP BY source_name, link, version, title, description, language, level
+"""
+
+EXPECTED_SQL["catalog_history"] = CATALOG_HISTORY_SQL

@@ -304,3 +304,26 @@ def neighbour_coverage(spark: SparkSession, tables: str, k: int = 5) -> DataFram
                          F.coalesce("with_neighbours", F.lit(0)).alias("with_neighbours"),
                          F.round(F.coalesce("with_neighbours", F.lit(0)) / F.col("items"), 4)
                           .alias("share")))
+
+
+def neighbour_diff(spark: SparkSession, tables: str) -> DataFrame:
+    """Items whose published neighbours changed, with how many entered and dropped.
+
+    A neighbour is its title and link; it can stand in a list several times and
+    each time counts. Order and scores don't matter, since every refit moves them.
+    """
+    t = TableSet(spark, tables)
+
+    def listed(snapshot: DataFrame, before: int) -> DataFrame:
+        return (snapshot.select("_id", F.explode("similar_courses").alias("n"))
+                .filter(F.col("n").isNotNull())
+                .select("_id", "n.title", "n.link", F.lit(before).alias("before"),
+                        F.lit(1 - before).alias("after")))
+
+    each = (listed(t.neighbours_previous, 1).unionByName(listed(t.neighbours_current, 0))
+            .groupBy("_id", "title", "link").agg(F.sum("before").alias("b"), F.sum("after").alias("a")))
+    return (each.groupBy("_id").agg(
+        F.sum("b").alias("n_before"), F.sum("a").alias("n_after"),
+        F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))).alias("entered"),
+        F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))).alias("dropped"))
+        .filter("entered + dropped > 0"))

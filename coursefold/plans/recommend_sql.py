@@ -219,3 +219,18 @@ GROUP BY _id
 
 EXPECTED_SQL["collect_neighbour_lists"] = COLLECT_NEIGHBOUR_LISTS_SQL
 EXPECTED_SQL["neighbours_overwrite"] = COLLECT_NEIGHBOUR_LISTS_SQL
+
+NEIGHBOUR_DIFF_SQL = """
+WITH listed AS (
+  SELECT _id, n.title AS title, n.link AS link, 1 AS b, 0 AS a
+  FROM (SELECT _id, unnest(similar_courses) AS n FROM neighbours_previous) WHERE n IS NOT NULL
+  UNION ALL
+  SELECT _id, n.title, n.link, 0, 1
+  FROM (SELECT _id, unnest(similar_courses) AS n FROM neighbours_current) WHERE n IS NOT NULL),
+each AS (SELECT _id, title, link, sum(b) AS b, sum(a) AS a FROM listed GROUP BY ALL)
+SELECT _id, sum(b)::bigint AS n_before, sum(a)::bigint AS n_after,
+       sum(greatest(a - b, 0))::bigint AS entered, sum(greatest(b - a, 0))::bigint AS dropped
+FROM each GROUP BY _id HAVING sum(abs(a - b)) > 0
+"""
+
+EXPECTED_SQL["neighbour_diff"] = NEIGHBOUR_DIFF_SQL

@@ -50,4 +50,6 @@ TABLE_SCHEMAS = {
     "subject_pages": SUBJECT_PAGES,
     "browse_requests": BROWSE_REQUESTS,
     "item_requests": ITEM_REQUESTS,
+    "neighbours_previous": NEIGHBOURS,
+    "neighbours_current": NEIGHBOURS,
 }

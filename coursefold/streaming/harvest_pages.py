@@ -1,12 +1,11 @@
 """Land feed pages as a stream and keep the catalog records of the winning pages.
 
-Pages of both feeds arrive in any order, repeated and late. Each
-micro-batch drops repeated page ids (within a bounded event-time horizon,
-and again when reading), parses the usable pages and appends their
-normalized records, tagged with page and request, to a records log. The
-catalog view resolves the log merge-on-read: for every request only the
-records of its latest usable page count, so a retry that lands after an
-earlier page was appended replaces that page's records.
+Pages of both feeds arrive in any order, repeated and however late. Each
+micro-batch parses its usable pages and appends to a log one row for each
+page, also for one without items, and one for each record. The catalog view
+resolves the log when it is read: for every request only its latest usable
+page counts, so a retry replaces an earlier page's records, even by none, and
+a page that was stored twice counts once.
 """
 
 from __future__ import annotations
@@ -28,22 +27,22 @@ LOG = ("feed string, run_id long, category_slug string, request_offset long, pag
 OUT_COLUMNS = ["_id", "run_id", "page_id", *RECORD_COLUMNS]
 
 
-def page_stream(spark: SparkSession, folder: str, dedupe_horizon: str = "7 days",
+def page_stream(spark: SparkSession, folder: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Both page tables as one stream, repeated page ids dropped within the horizon."""
+    """Both page tables as one stream, repeated pages included."""
     course = stream_table(spark, folder, "course_pages", max_files_per_trigger)
     subject = stream_table(spark, folder, "subject_pages", max_files_per_trigger)
-    return (P.unify_pages(course, subject).withWatermark("fetched_at", dedupe_horizon)
-            .dropDuplicatesWithinWatermark(["feed", "page_id"]))
+    return P.unify_pages(course, subject)
 
 
 def batch_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Records of the usable pages of one micro-batch, with their page and request."""
+    """A row for each usable page of one micro-batch (``pos`` -1), and its records."""
     usable = P.parse_pages(pages).filter("usable").withColumn("n_items", F.size("items"))
     items = P.flatten_items(usable)
-    return normalize_items(items, runs).withColumn("_id", record_id()).select(
-        "feed", "run_id", "category_slug", "request_offset", "page_id", "fetched_at", "pos",
-        "_id", *RECORD_COLUMNS)
+    page = ["feed", "run_id", "category_slug", "request_offset", "page_id", "fetched_at"]
+    records = normalize_items(items, runs).withColumn("_id", record_id()).select(
+        *page, "pos", "_id", *RECORD_COLUMNS)
+    return usable.select(*page, F.lit(-1).alias("pos")).unionByName(records, allowMissingColumns=True)
 
 
 def current_records(log: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def current_records(log: DataFrame) -> DataFrame:
     winner = Window.partitionBy(*P.REQUEST_KEY)
     order = F.struct("fetched_at", "page_id")
     return (rows.withColumn("_win", F.max(order).over(winner))
-                .filter(F.col("_win") == order).select(*OUT_COLUMNS))
+                .filter((F.col("_win") == order) & (F.col("pos") >= 0)).select(*OUT_COLUMNS))
 
 
 def start(spark: SparkSession, folder: str, runs: DataFrame, log_location: str, checkpoint: str,

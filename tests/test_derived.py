@@ -156,3 +156,19 @@ def test_forest_with_small_tiles_keeps_components(spark, odd_pairs):
     want = {k: v[0] for k, v in _components([(a, b) for (a, b), s in odd_pairs.items()
                                              if s >= 0.9]).items()}
     assert got == want
+
+
+def test_long_chains_are_one_component(spark):
+    from coursefold.operators.graph import connected_components
+    order = [(i * 7919) % 1000 for i in range(1000)]
+    links = spark.createDataFrame(list(zip(order, order[1:])) + [(2000, 2001)], "src long, dst long")
+    found = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert found == {i: 0 for i in range(1000)} | {2000: 2000, 2001: 2000}
+
+
+def test_ids_and_numbers_read_strictly(spark):
+    from coursefold.functions.text import integer_prefix
+    from coursefold.operators.lookup import WELL_FORMED_ID
+    rows = spark.createDataFrame([("a" * 24, "\xa03"), ("a" * 24 + "\n", "-99999999999999999999")], "i string, n string")
+    got = rows.select(F.regexp_like("i", F.lit(WELL_FORMED_ID)), integer_prefix("n")).collect()
+    assert [tuple(r) for r in got] == [(True, 3), (False, -(1 << 63))]

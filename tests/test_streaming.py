@@ -74,6 +74,40 @@ def test_harvest_pages_stream_with_repeats(spark):
     assert _record_multiset(got) == _record_multiset(union_feeds(spark, src))
 
 
+def test_old_pages_of_folder_tables_and_an_empty_retry(spark):
+    src = tables("sf0.01")
+    land = tempfile.mkdtemp(prefix="land-")
+    log, ckpt = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="ckpt-")
+    t = TableSet(spark, src)
+    # newest runs first, each table a folder of part files
+    t.course_pages.orderBy(F.desc("run_id")).repartitionByRange(4, F.desc("run_id")).write.parquet(
+        f"{land}/course_pages.parquet")
+    t.subject_pages.orderBy(F.desc("run_id")).repartitionByRange(4, F.desc("run_id")).write.parquet(
+        f"{land}/subject_pages.parquet")
+    run_to_end(harvest_pages.start(spark, land, t.harvest_runs, log, ckpt, max_files_per_trigger=1))
+    from coursefold.streaming.common import read_batches
+
+    def current():
+        return harvest_pages.current_records(read_batches(spark, log, harvest_pages.LOG).drop("batch_id"))
+
+    assert _record_multiset(current()) == _record_multiset(union_feeds(spark, src))
+    page_id = current().filter("source_name = 'Coursera'").first()["page_id"]
+    # made up for the test: the same request answered later by a page without items
+    page = t.course_pages.filter(F.col("page_id") == page_id).limit(1)
+    page.withColumn("page_id", F.lit(-5).cast("long")).withColumn("body", F.lit('{"elements": []}')).withColumn(
+        "fetched_at", F.col("fetched_at") + F.expr("interval 400 days")).write.parquet(f"{land}/course_pages-2.parquet")
+    run_to_end(harvest_pages.start(spark, land, t.harvest_runs, log, ckpt))
+    assert current().filter((F.col("page_id") == page_id) & (F.col("source_name") == "Coursera")).count() == 0
+
+
+def test_finished_hours_are_appended(spark):
+    src, out, ckpt = tables("sf0.001"), tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    every = {tuple(r) for r in browse_counts.stream_browse_request_counts(spark, src, out, ckpt).collect()}
+    finished = {tuple(r) for r in browse_counts.read_finished(spark, out).collect()}
+    newest = max(r[0] for r in every)
+    assert finished and finished < every and newest not in {r[0] for r in finished}
+
+
 def test_run_progress_equals_summary(spark):
     src = tables("odd")
     got = {(r.run_id, r.feed): (r.usable_pages, r.failed_pages, r.records)
