@@ -13,8 +13,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from coursefold.llm.rows import add_columns
-from coursefold.llm.word_hashes import WordHasher, Words, order_of, windows
-from coursefold.llm.word_tokens import WordTokens
+from coursefold.llm.word_bpe import Merges
+from coursefold.llm.word_hashes import WordHasher, Words, expand, order_of, windows
+from coursefold.llm.word_tokens import WordTokens, one_by_one
 
 #: Lead bytes in UTF-8 of each script's letters.
 SCRIPTS = {
@@ -35,6 +36,7 @@ BANDS = {
     "other": (0.25, 12.0, 0.98, 2.0),
 }
 SYMBOLS = b"#*$%&|<>"
+WORD_START = "\u2581"
 FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "chars_per_token double, byte_share double, token_entropy double, script string, "
           "base_failed boolean, kept boolean")
@@ -47,15 +49,42 @@ class Fertility:
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=path)
         size = self.pieces.get_piece_size()
         self.is_byte = np.array([self.pieces.is_byte(i) for i in range(size)])
-        self.known = WordTokens(self._encode)
+        ids = {self.pieces.id_to_piece(i): i for i in range(size) if not (
+            self.pieces.is_byte(i) or self.pieces.is_control(i) or self.pieces.is_unknown(i))}
+        # this kind of vocabulary merges any two pieces that make a third, best score first
+        made = sorted((p for p in ids if len(p) > 1), key=lambda p: -self.pieces.get_score(ids[p]))
+        merges = np.array([(ids[p[:k]], ids[p[k:]], rank, ids[p]) for rank, p in enumerate(made)
+                           for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids])
+        self.merges = Merges(*merges.T)
+        self.letters = np.zeros(0x110000, np.int32)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.letters[ord(piece)] = i
+        self.known = WordTokens(self.encode_words)
         self.hasher = WordHasher()
 
-    def _encode(self, data, starts, ends):
-        view = memoryview(data)
-        made = self.pieces.encode([str(view[a:b], "utf-8") for a, b in
-                                   zip(starts.tolist(), ends.tolist())], num_threads=1)
-        counts = np.fromiter(map(len, made), np.int64, len(made))
-        return np.array([t for one in made for t in one], np.int64), counts
+    def encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        """Tokens of words on end, each with the mark of a word's start, and their numbers."""
+        raw = data[expand(starts, ends - starts)]
+        letters = np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), np.uint32)
+        begins = np.cumsum(ends - starts) - (ends - starts)
+        sizes = 1 + np.add.reduceat((raw & 0xC0 != 0x80).astype(np.int64), begins)
+        first = np.cumsum(sizes) - sizes
+        symbols = np.full(sizes.sum(), self.letters[ord(WORD_START)], np.int64)
+        inner = np.ones(len(symbols), bool)
+        inner[first] = False
+        symbols[inner] = self.letters[letters]
+        strange = np.logical_or.reduceat(symbols == 0, first)
+        tokens, counts = self.merges.merge(symbols[np.repeat(~strange, sizes)], sizes[~strange])
+        # words with letters outside the vocabulary fall back to bytes
+        rest = np.flatnonzero(strange)
+        if not len(rest):
+            return tokens, counts
+        others, numbers = one_by_one(self.pieces.encode)(data, starts[rest], ends[rest])
+        every = np.concatenate([counts, numbers])
+        back = np.argsort(np.concatenate([np.flatnonzero(~strange), rest]))
+        at = np.cumsum(every) - every
+        return np.concatenate([tokens, others])[expand(at[back], every[back])], every[back]
 
     def measure(self, texts: pa.Array) -> dict[str, np.ndarray]:
         words = self.hasher(texts)

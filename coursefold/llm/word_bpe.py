@@ -38,40 +38,15 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(rest)}
 
 
-class WordBpe:
-    """A tokenizer read from its JSON file: lower case, no white space, word-end suffix.
-
-    Encodes like the file's own library, special tokens in a text included.
-    """
+class Merges:
+    """The merges of a vocabulary: pairs of symbols, their ranks and what they become."""
 
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        model, splitter = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]
-        suffix = model["end_of_word_suffix"]
-        if model["type"] != "BPE" or not suffix or splitter["type"] != "Split":
-            raise ValueError(f"{path} does not hold a byte-pair vocabulary with word ends")
-        vocab = model["vocab"]
-        self.pieces = regex.compile(splitter["pattern"]["Regex"])
-        letters = byte_letters()
-        self.inner = np.array([vocab[letters[b]] for b in range(256)])
-        self.last = np.array([vocab[letters[b] + suffix] for b in range(256)])
-        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        left, right = (np.array([vocab[m[k]] for m in merges], np.int64) for k in (0, 1))
+    def __init__(self, left: np.ndarray, right: np.ndarray, ranks: np.ndarray, merged: np.ndarray):
         pairs = left << 20 | right
         order = np.argsort(pairs)
-        self.pairs, self.ranks = np.append(pairs[order], _NONE), np.append(order, 0)
-        self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.strings = np.empty(max([*vocab.values(), *special.values()]) + 1, object)
-        for token, i in (vocab | special).items():
-            self.strings[i] = token.encode()
-        # a lone surrogate, which no text can hold, stands for each special token
-        self.marks = {t: chr(0xDC80 + k) for k, t in enumerate(special)}
-        self.special = {chr(0xDC80 + k).encode("utf-8", "surrogatepass"): i
-                        for k, i in enumerate(special.values())}
-        self.known = WordTokens(self.encode_words)
-        self.hasher = WordHasher()
+        self.pairs, self.ranks = np.append(pairs[order], _NONE), np.append(ranks[order], 0)
+        self.merged = np.zeros(ranks.max() + 1, np.int64)
+        self.merged[ranks] = merged
 
     def _rank(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, width: int):
         """Leaf values: rank and place in one number, so that the least is also leftmost."""
@@ -152,6 +127,40 @@ class WordBpe:
             node = node >> 1
             tree[rows, node] = value
 
+
+class WordBpe:
+    """A tokenizer read from its JSON file: lower case, no white space, word-end suffix.
+
+    Encodes like the file's own library, special tokens in a text included.
+    """
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        model, splitter = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]
+        suffix = model["end_of_word_suffix"]
+        if model["type"] != "BPE" or not suffix or splitter["type"] != "Split":
+            raise ValueError(f"{path} does not hold a byte-pair vocabulary with word ends")
+        vocab = model["vocab"]
+        self.pieces = regex.compile(splitter["pattern"]["Regex"])
+        letters = byte_letters()
+        self.inner = np.array([vocab[letters[b]] for b in range(256)])
+        self.last = np.array([vocab[letters[b] + suffix] for b in range(256)])
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        left, right = (np.array([vocab[m[k]] for m in merges], np.int64) for k in (0, 1))
+        self.merges = Merges(left, right, np.arange(len(merges)),
+                             np.array([vocab[a + b] for a, b in merges], np.int64))
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.strings = np.empty(max([*vocab.values(), *special.values()]) + 1, object)
+        for token, i in (vocab | special).items():
+            self.strings[i] = token.encode()
+        # a lone surrogate, which no text can hold, stands for each special token
+        self.marks = {t: chr(0xDC80 + k) for k, t in enumerate(special)}
+        self.special = {chr(0xDC80 + k).encode("utf-8", "surrogatepass"): i
+                        for k, i in enumerate(special.values())}
+        self.known = WordTokens(self.encode_words)
+        self.hasher = WordHasher()
+
     def encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         """Tokens of words in normal form, runs without white space, on end, and their numbers."""
         sizes = ends - starts
@@ -181,7 +190,7 @@ class WordBpe:
             symbols[begins[i]] = self.special[raw[begins[i]:begins[i] + sizes[i]].tobytes()]
         pieces = np.flatnonzero(begin)
         owner = np.repeat(np.arange(len(sizes)), sizes)[pieces]
-        tokens, counts = self.merge(symbols[kept], np.add.reduceat(kept.astype(np.int64), pieces))
+        tokens, counts = self.merges.merge(symbols[kept], np.add.reduceat(kept.astype(np.int64), pieces))
         return tokens, np.bincount(owner, counts, len(sizes)).astype(np.int64)
 
     def normal_form(self, text: str) -> bytes:

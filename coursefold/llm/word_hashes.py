@@ -124,7 +124,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8), offsets
+    # an array can be a small part of a large buffer
+    data = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return data, offsets - offsets[0]
 
 
 def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
