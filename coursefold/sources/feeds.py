@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 from coursefold.session import ship_package
 
 COURSE_URL = "https://api.coursera.org/api/courses.v1"
-COURSE_FIELDS = "name,slug,description,primaryLanguages,domainTypes,workload,partnerIds"
+COURSE_FIELDS = "name,slug,description,primaryLanguages,domainTypes"
 SUBJECT_URL = "https://openlibrary.org/subjects/{slug}.json"
 DEFAULT_TIMEOUT = 30.0
 
