@@ -27,7 +27,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _OPERATOR = re.compile(r":=|=>|[:=]")
 _NAME_BEFORE = re.compile(r"""([A-Za-z_][\w.-]*)["'\]]?[ \t]*$""", re.ASCII)
-_TERM = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([\w+/.=~@!#$%^&*-]+))[ \t]*""", re.ASCII)
+_TERM = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([\w+/.~@!#$%^&*-]+=*))[ \t]*""", re.ASCII)
 #: How much parts of a name say that its value is secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0,
              "token": 0.9, "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "auth": 0.7,
@@ -52,50 +52,72 @@ def literal_score(value: str) -> float:
     return mixed * min(1.0, bits / 3.0)
 
 
-def assigned_literals(text: str) -> list[tuple[str, list[tuple[int, int]]]]:
-    """Every assignment's name with the places of all literals that make up its value."""
-    known: dict[str, list[tuple[int, int]]] = {}
-    found = []
+def assigned_literals(text: str) -> dict[tuple[int, int], float]:
+    """Places of the literals that sensitive names are given, with the highest ``name_score``.
+
+    A value refers to the earlier values that it is built from instead of
+    repeating them, so time and memory grow with the length of the text.
+    """
+    known: dict[str, int] = {}
+    values: list[list[tuple[int, int] | int]] = []
+    scores: list[float] = []
     for operator in _OPERATOR.finditer(text):
         # a name is short; what stands before it doesn't matter
         name = _NAME_BEFORE.search(text, max(0, operator.start() - 100), operator.start())
         if not name:
             continue
-        places, at = [], operator.end()
+        terms, at = [], operator.end()
         while term := _TERM.match(text, at):
             group = term.lastindex
             word = term[group]
             if group == 3 and word in known:
-                places += known[word]
+                terms.append(known[word])
             elif word:
-                places.append(term.span(group))
+                terms.append(term.span(group))
             at = term.end()
             if text[at:at + 1] == "+":
                 at += 1
             elif text[at - 1:at] != "+" or group == 3:
                 break
-        if places:
-            known[name[1]] = places
-            found.append((name[1], places))
+        if terms:
+            known[name[1]] = len(values)
+            values.append(terms)
+            scores.append(name_score(name[1]))
+    found: dict[tuple[int, int], float] = {}
+    seen: set[int] = set()
+    for i in sorted(filter(scores.__getitem__, range(len(values))), key=lambda i: -scores[i]):
+        queue = [i]
+        while queue:
+            j = queue.pop()
+            if j in seen:
+                continue
+            seen.add(j)
+            for term in values[j]:
+                if isinstance(term, int):
+                    queue.append(term)
+                else:
+                    found.setdefault(term, scores[i])
     return found
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
-    """``(start, end, kind)`` in code points, in order; the end is exclusive."""
+    """``(start, end, kind)`` in code points, in order; the end is exclusive.
+
+    A literal that lies within another span is not repeated.
+    """
     spans = [(*m.span(), "hex") for m in _HEX.finditer(text)]
     if "AKIA" in text:
         spans += [(*m.span(), "access") for m in _ACCESS.finditer(text)]
     if "=" in text or ":" in text:
         spans += [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
-        covered = set(spans)
-        for name, places in assigned_literals(text):
-            sensitive = name_score(name)
-            for a, b in places if sensitive else ():
-                if sensitive * literal_score(text[a:b]) >= LEAST_SCORE and not any(
-                        s <= a and b <= e for s, e, _ in covered):
-                    covered.add((a, b, "literal"))
-        spans = list(covered)
-    return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
+        spans += [(a, b, "literal") for (a, b), sensitive in assigned_literals(text).items()
+                  if sensitive * literal_score(text[a:b]) >= LEAST_SCORE]
+    kept, covered = [], 0
+    for start, end, kind in sorted(spans, key=lambda s: (s[0], -s[1], KINDS.index(s[2]))):
+        if kind != "literal" or end > covered:
+            kept.append((start, end, kind))
+        covered = max(covered, end)
+    return sorted(kept, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
 def scan_texts(docs: DataFrame, text: str = "text") -> DataFrame:
