@@ -50,3 +50,30 @@ def positions_within(df: DataFrame, group_cols, order_col: str, prefix_len: int
     joined = null_safe_join(tagged, offsets.drop("_n"), [*group_cols, "_bucket"])
     return (joined.withColumn(name, F.col("_offset") + F.row_number().over(inner))
                   .drop("_bucket", "_offset"))
+
+
+def seek_position(df: DataFrame, order_col: str, skip: int, rows: int = 50_000,
+                  step: int = 3) -> tuple[str, int]:
+    """A value near row ``skip`` of the sorted table, and how many rows come before it.
+
+    Counts rows by a prefix of the string ``order_col``, picks the prefix
+    that holds the wanted row, and goes on with longer ones until at most
+    ``rows`` rows share it. Only counts are shuffled, so a page deep in a
+    large table needs no sort of the table. Past the end, the last prefix is
+    given. ``order_col`` holds no nulls.
+    """
+    start, before = "", 0
+    while True:
+        length = len(start) + step
+        ends = (df.filter(F.col(order_col).startswith(start))
+                .groupBy(F.substring(order_col, 1, length).alias("prefix"))
+                .agg(F.count(F.lit(1)).alias("n"))
+                # one row for each prefix, so this window is small
+                .withColumn("end", F.sum("n").over(Window.orderBy("prefix")) + F.lit(before)))
+        found = (ends.orderBy(F.col("end") <= skip, F.when(F.col("end") > skip, F.col("end")),
+                              F.desc("end")).first())
+        if found is None:
+            return start, before
+        start, before = found["prefix"], found["end"] - found["n"]
+        if found["n"] <= rows or len(start) < length:
+            return start, before

@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from coursefold.functions.text import description_snippet as snippet_expr
 from coursefold.operators import browse as B
-from coursefold.operators.positions import positions_within
+from coursefold.operators.positions import seek_position
 from coursefold.schemas import CATALOG_COLUMNS
 from coursefold.sources.tables import TableSet
 
-# Above this many rows to skip, a page is cut from distributed positions
-# instead of a per-partition top-(skip + n) buffer.
-TAKE_ORDERED_LIMIT = 100_000
-
 
 def parse_browse_params(spark: SparkSession, tables: str) -> DataFrame:
     return B.parse_params(TableSet(spark, tables).browse_requests).select(
@@ -87,13 +83,11 @@ def paginate(spark: SparkSession, tables: str, page: int = 1, page_size: int = 2
         raise ValueError("page and page_size must be at least 1")
     catalog = TableSet(spark, tables).catalog.select("_id")
     skip = (page - 1) * page_size
-    if skip + page_size <= TAKE_ORDERED_LIMIT:
-        top = catalog.orderBy("_id").offset(skip).limit(page_size)
-        return top.select("_id", (F.row_number().over(Window.orderBy("_id")) + F.lit(skip))
-                          .cast("long").alias("position"))
-    ranked = positions_within(catalog.withColumn("_all", F.lit(0)), ["_all"], "_id")
-    return ranked.filter(F.col("position").between(skip + 1, skip + page_size)).select(
-        "_id", F.col("position").cast("long"))
+    start, before = seek_position(catalog, "_id", skip)
+    rows = (catalog.filter(F.col("_id") >= F.lit(start)).orderBy("_id")
+            .offset(skip - before).limit(page_size))
+    return rows.select("_id", (F.row_number().over(Window.orderBy("_id")) + F.lit(skip))
+                       .cast("long").alias("position"))
 
 
 def distinct_categories(spark: SparkSession, tables: str) -> DataFrame:

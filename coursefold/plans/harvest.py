@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from coursefold.operators import pages as P
 from coursefold.operators.joins import null_safe_join
-from coursefold.operators.records import normalize_items, record_id
+from coursefold.operators.records import COURSE_BASE, WORK_BASE, normalize_items, record_id
 from coursefold.operators.requests import course_requests, subject_requests
 from coursefold.schemas import CATALOG, CATALOG_COLUMNS, RECORD_COLUMNS
+from coursefold.sources.feeds import COURSE_LINKS, WORK_LINKS
 from coursefold.sources.tables import TableSet, append_table, read_table
-from coursefold.session import scratch_location
+from coursefold.session import cut_lineage, scratch_location
 
 
 # ---------------------------------------------------------------- DataFrame level
@@ -27,13 +28,26 @@ def all_pages(t: TableSet, run_id: int | None = None) -> DataFrame:
     return pages
 
 
-def harvested_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
+def harvested_records(pages: DataFrame, runs: DataFrame, course_base: str = COURSE_BASE,
+                      work_base: str = WORK_BASE) -> DataFrame:
     """Unified records with ids, page keys and feed for the usable pages in ``pages``."""
     items = P.flatten_items(P.kept_pages(pages))
-    records = normalize_items(items, runs)
+    records = normalize_items(items, runs, course_base, work_base)
     return records.withColumn("_id", record_id())
 
 
+def append_records(records: DataFrame, catalog_location: str) -> DataFrame:
+    """Append harvested records to the catalog, without a duplicate check, and return them.
+
+    The records are computed once, for the write and the caller. A failed
+    write raises.
+    """
+    records = cut_lineage(records.select("_id", *RECORD_COLUMNS))
+    append_table(records.withColumn("rate", F.lit(None).cast("double")).select(*CATALOG_COLUMNS),
+                 catalog_location)
+    return records
+
+
 def resolve_run_id(spark: SparkSession, t: TableSet, run_id: int | None) -> int:
     """The given run, or by default the latest one (a single scalar from the runs table)."""
     if run_id is not None:
@@ -87,15 +101,29 @@ def assign_catalog_ids(spark: SparkSession, tables: str) -> DataFrame:
     return harvested_records(all_pages(t), t.harvest_runs).select("feed", "page_id", "pos", "_id")
 
 
-def harvest_catalog(spark: SparkSession, tables: str, run_id: int | None = None) -> DataFrame:
+def run_records(t: TableSet, run_id: int, course_base: str = COURSE_BASE,
+                work_base: str = WORK_BASE) -> DataFrame:
     """Records one run contributes to the catalog: both feeds, ids attached.
 
     Failed, unparseable and empty pages yield nothing and never stop the job;
     a dead feed leaves the other feed's records intact.
     """
+    return harvested_records(all_pages(t, run_id), t.harvest_runs, course_base, work_base).select(
+        "_id", *RECORD_COLUMNS)
+
+
+def harvest_catalog(spark: SparkSession, tables: str, run_id: int | None = None,
+                    catalog_location: str | None = None, course_base: str = COURSE_BASE,
+                    work_base: str = WORK_BASE) -> DataFrame:
+    """Append one run's records to the catalog at ``catalog_location`` and return them.
+
+    Without a location they go to a new table in the work folder, so the
+    stored catalog stays as it is. Links start with the two bases.
+    """
     t = TableSet(spark, tables)
     run = resolve_run_id(spark, t, run_id)
-    return harvested_records(all_pages(t, run), t.harvest_runs).select("_id", *RECORD_COLUMNS)
+    return append_records(run_records(t, run, course_base, work_base),
+                          catalog_location or scratch_location(spark, "harvest"))
 
 
 def catalog_append(spark: SparkSession, tables: str, run_id: int | None = None,
@@ -109,8 +137,7 @@ def catalog_append(spark: SparkSession, tables: str, run_id: int | None = None,
     if catalog_location is None:
         catalog_location = scratch_location(spark, "catalog")
         append_table(t.catalog, catalog_location)
-    records = harvest_catalog(spark, tables, run_id).withColumn("rate", F.lit(None).cast("double"))
-    append_table(records.select(*CATALOG_COLUMNS), catalog_location)
+    harvest_catalog(spark, tables, run_id, catalog_location)
     return read_table(spark, catalog_location, CATALOG)
 
 
@@ -281,7 +308,8 @@ def page_field_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def harvest_from_feeds(spark: SparkSession, run_id: int, started_at, subjects: DataFrame,
                        pages_location: str, catalog_location: str, transport=None,
-                       page_size: int = 100, subject_max_offset: int = 1000) -> DataFrame:
+                       page_size: int = 100, subject_max_offset: int = 1000,
+                       course_base: str = COURSE_LINKS, work_base: str = WORK_LINKS) -> DataFrame:
     """Whole harvest of one run against the live feeds.
 
     Probes the course feed for its total, builds the course offsets and the
@@ -289,8 +317,8 @@ def harvest_from_feeds(spark: SparkSession, run_id: int, started_at, subjects: D
     pages (appended under ``pages_location``, page ids hashed from the request
     and fetch time), then normalizes the landed pages of the run and appends
     the records to the catalog. A failed probe or a dead feed yields no pages
-    for that feed; the other feed still loads. Returns the run's records as
-    read back from the catalog.
+    for that feed; the other feed still loads. Links lead to the public pages
+    of both feeds unless other bases are given. Returns the run's records.
     """
     from coursefold.operators.requests import course_requests, subject_requests
     from coursefold.schemas import HARVEST_RUNS
@@ -313,8 +341,4 @@ def harvest_from_feeds(spark: SparkSession, run_id: int, started_at, subjects: D
         append_table(fetched.withColumn("page_id", page_id), pages_location)
     landed = read_table(spark, pages_location, feeds.PAGE_SCHEMA + ", page_id long")
     pages = landed.filter(F.col("run_id") == F.lit(run_id))
-    records = harvested_records(pages, runs)
-    append_table(records.withColumn("rate", F.lit(None).cast("double")).select(*CATALOG_COLUMNS),
-                 catalog_location)
-    ids = records.select("_id")
-    return read_table(spark, catalog_location, CATALOG).join(ids, "_id", "left_semi")
+    return append_records(harvested_records(pages, runs, course_base, work_base), catalog_location)

@@ -259,7 +259,7 @@ def refresh_neighbours_frozen_idf(spark: SparkSession, tables: str, run_id: int
     weights) is then refreshed for the categories the run touched only, and
     published atomically.
     """
-    from coursefold.plans.harvest import resolve_run_id, harvest_catalog
+    from coursefold.plans.harvest import resolve_run_id, run_records
     t = TableSet(spark, tables)
     run = resolve_run_id(spark, t, run_id)
     started = t.harvest_runs.filter(F.col("run_id") == run).select("started_at")
@@ -273,7 +273,7 @@ def refresh_neighbours_frozen_idf(spark: SparkSession, tables: str, run_id: int
     if read_snapshot_or_none(spark, neighbours_location) is None:
         publish_snapshot(ranked_by_category(catalog, model, k), neighbours_location)
     stored = read_snapshot_or_none(spark, neighbours_location)
-    refreshed = refresh_neighbours(stored, catalog, harvest_catalog(spark, tables, run), model, k)
+    refreshed = refresh_neighbours(stored, catalog, run_records(t, run), model, k)
     publish_snapshot(refreshed, neighbours_location)
     return read_snapshot_or_none(spark, neighbours_location).select(
         "_id", "similar_id", "similar_title", "similar_link", "score", "rank")

@@ -27,6 +27,9 @@ from coursefold.session import ship_package
 COURSE_URL = "https://api.coursera.org/api/courses.v1"
 COURSE_FIELDS = "name,slug,description,primaryLanguages,domainTypes"
 SUBJECT_URL = "https://openlibrary.org/subjects/{slug}.json"
+#: What the public pages of courses and works start with; a slug or key follows.
+COURSE_LINKS = "https://www.coursera.org/learn/"
+WORK_LINKS = "https://openlibrary.org"
 DEFAULT_TIMEOUT = 30.0
 
 PAGE_SCHEMA = ("run_id long, feed string, category_slug string, request_offset long, "

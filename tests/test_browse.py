@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from coursefold.operators import browse as B
-from coursefold.operators.positions import positions_within
+from coursefold.operators.positions import positions_within, seek_position
 from coursefold.schemas import BROWSE_REQUESTS, CATALOG
 
 T0 = dt.datetime(2025, 1, 1)
@@ -138,3 +138,16 @@ def test_positions_with_group_sizes(spark):
         P.prefix_length = P_len
     want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy("k")))
     assert sorted(got.collect()) == sorted(want.collect()) == sorted(split.collect())
+
+
+def test_pages_of_ids_with_a_common_start(spark):
+    # made up for the test: ids that share their first characters, as ids made in one load do
+    ids = sorted(f"65f0c0de{i * 7919 % 2000:016x}" for i in range(2000)) + ["7"]
+    df = spark.createDataFrame([(i,) for i in ids], "_id string")
+    for skip in (0, 1, 777, 1999, 2000):
+        start, before = seek_position(df, "_id", skip, rows=20)
+        assert sum(i < start for i in ids) == before <= skip
+        assert sum(i.startswith(start) for i in ids) <= 20 and skip < before + 20
+    assert seek_position(df.limit(0), "_id", 5) == ("", 0)
+    start, before = seek_position(df, "_id", 5000)
+    assert sum(i < start for i in ids) == before

@@ -142,6 +142,15 @@ def test_catalog_append_adds_every_record(spark):
     assert after.filter(F.col("rate").isNotNull()).count() == 0
 
 
+def test_harvest_writes_the_catalog_it_is_given(spark, tmp_path):
+    folder, catalog = tables("sf0.001"), str(tmp_path / "catalog")
+    rows = [PH.harvest_catalog(spark, folder, 1, catalog, course_base="c:", work_base="w:").count()
+            for _ in range(2)]
+    stored = spark.read.parquet(catalog)
+    assert stored.count() == sum(rows) and rows[0] == stored.select("_id").distinct().count() > 0
+    assert stored.filter(~F.col("link").rlike("^(c|w):")).count() == 0
+
+
 def test_forest_with_small_tiles_keeps_components(spark, odd_pairs):
     from coursefold.operators import features as feat
     from coursefold.operators.graph import connected_components
