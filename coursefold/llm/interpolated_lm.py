@@ -29,8 +29,6 @@ from coursefold.session import cut_lineage, ship_package
 BLOCK_BYTES = 8 << 20
 #: Different words and pairs in a slice of the hash range, about.
 SLICE_KEYS = 400_000
-#: Blocks whose training documents the mixture weights are learned from, at most.
-WEIGHT_BLOCKS = 8
 _END = np.uint64(0x5851F42D4C957F2D)
 _START = np.uint64(0x14057B7EF767814F)
 
@@ -229,7 +227,7 @@ def _without_own(block: _Block, counts):
 
 
 def gather_weights(joined: DataFrame, total: int, words: int) -> np.ndarray:
-    """Learn the mixture weights from the training documents of the given blocks."""
+    """Learn the mixture weights from the training documents of all blocks."""
     def make(batches):
         hasher = WordHasher(fold=True)
         for batch in batches:
@@ -277,8 +275,7 @@ def score_documents(docs: DataFrame, held_out: str, key: str = "doc_id",
     total, words = total or 0, words or 0
     gathered = answers.groupBy("block").agg(F.collect_list(F.struct("slice", "answers")).alias("answers"))
     joined = blocks.join(gathered, "block")
-    some = [r["block"] for r in blocks.select("block").orderBy("block").limit(WEIGHT_BLOCKS).collect()]
-    weights = gather_weights(joined.filter(F.col("block").isin(some)).drop("keys"), total, words)
+    weights = gather_weights(joined.drop("keys"), total, words)
     model = Mixture(weights, total, words)
 
     def make(batches):
