@@ -24,7 +24,7 @@ _MARKUP = re.compile(
     r"\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?][^>]*(?:>|$)|</?[a-zA-Z][^<>]*>", re.DOTALL | re.IGNORECASE)
-_HINTS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))",
+_HINTS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))",
                     re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -44,12 +44,33 @@ BOILERPLATE_WORDS = set(
     "pager pagination popup promo promotion recommended related reply respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe subscription toolbar topbar widget".split())
 CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
+#: Words for parts of a layout: "share-buttons" is named for boilerplate, "share-prices" may be a topic.
+LAYOUT_WORDS = set(
+    "area articles bar block body bottom box button buttons container form group header icons inner "
+    "item items left link links list outer panel posts right section text title top wrap wrapper".split())
+#: A name of boilerplate has such a word and no others than these.
+PLAIN_WORDS = BOILERPLATE_WORDS | CONTENT_WORDS | LAYOUT_WORDS
+#: A name that begins so tells what a page has, not what the element is.
+STATE_WORDS = {"has", "no", "with", "without"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 #: Costs in log odds, and the price of different labels for neighbours.
 BOILERPLATE_COST, CONTENT_COST, FORM_COST, HINT_COST = -9.0, 5.0, -3.0, 2.5
+#: What a name of boilerplate takes off, and one that only holds such a word. Long text
+#: among content makes up for it, and so does an article inside.
+NAMED_COST, MENTION_COST = 4.0, 2.5
 NEXT_BLOCK, SAME_PARENT = 0.5, 1.0
 
 
+@dataclass(frozen=True)
+class Place:
+    """What the elements around a text say about it."""
+
+    cost: float = 0.0
+    doubt: float = 0.0    # taken off for names of boilerplate
+    lost: bool = False    # boilerplate for good
+
+
 @dataclass
 class Block:
     """Text of one paragraph, heading, list item or the like."""
@@ -63,8 +84,8 @@ class Block:
 def read_blocks(page: str) -> list[Block]:
     """The page's text blocks in order; comments, scripts, styles and controls are left out."""
     blocks: list[Block] = []
-    # open elements: name, number, cost of its place, whether boilerplate for good
-    stack = [("", 0, 0.0, False)]
+    # open elements: name, number, place
+    stack = [("", 0, Place())]
     number, links, at, current = 0, 0, 0, None
     for m in _MARKUP.finditer(page):
         if m.start() > at:
@@ -91,7 +112,7 @@ def read_blocks(page: str) -> list[Block]:
         if stack[-1][0] == "p" or stack[-1][0] in CLOSED_BY.get(name, ()):
             stack.pop()
         number += 1
-        stack.append((name, number, *place_cost(name, m[4], stack[-1][2], stack[-1][3])))
+        stack.append((name, number, place_of(name, m[4], stack[-1][2])))
     if at < len(page):
         _add_text(blocks, current, stack[-1], page[at:], links)
     return blocks
@@ -101,31 +122,62 @@ def _add_text(blocks, current, element, text, links):
     if current is None:
         if text.isspace():
             return None
-        current = Block(element[1], element[2])
+        current = Block(element[1], element[2].cost - element[2].doubt)
         blocks.append(current)
     current.parts.append(text)
     current.link_chars += links and len(text)
     return current
 
 
-def place_cost(name: str, attributes: str, cost: float, lost: bool) -> tuple[float, bool]:
-    """What an element adds to its parent's cost; inside boilerplate nothing is content again."""
-    if lost:
-        return cost, True
+def read_names(attributes: str) -> tuple[set[str], set[str], bool, bool]:
+    """What class, id and role say.
+
+    Returns all their words, which of the three name boilerplate, whether a
+    name only mentions it, and whether another one names content.
+    """
     words: set[str] = set()
-    if attributes and name not in ("html", "body"):
-        for found in _HINTS.findall(attributes):
-            words.update(w.lower() for w in _WORD.findall("".join(found)))
-    if name in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS and not (
-            name in CONTENT_TAGS and not words & {"comment", "comments", "ad", "related"}):
-        return BOILERPLATE_COST, True
+    naming: set[str] = set()
+    mentioned = content = False
+    for kind, *values in _HINTS.findall(attributes):
+        for name in "".join(values).split():
+            parts = [w.lower() for w in _WORD.findall(name)]
+            if not parts or parts[0] in STATE_WORDS:
+                continue
+            words.update(parts)
+            if BOILERPLATE_WORDS.isdisjoint(parts):
+                content = content or not CONTENT_WORDS.isdisjoint(parts)
+            elif PLAIN_WORDS.issuperset(parts):
+                naming.add(kind.lower())
+            else:
+                mentioned = True
+    return words, naming, mentioned, content
+
+
+def place_of(name: str, attributes: str, parent: Place) -> Place:
+    """An element's place; inside a tag for boilerplate nothing is content again."""
+    if parent.lost:
+        return parent
+    if name in BOILERPLATE_TAGS:
+        return Place(BOILERPLATE_COST, 0.0, True)
+    words, naming, mentioned, content = set(), set(), False, False
+    # the id of a heading is made of its text
+    if attributes and name not in ("html", "body") and name not in HEADINGS:
+        words, naming, mentioned, content = read_names(attributes)
+    cost, doubt = parent.cost, parent.doubt
+    if name in CONTENT_TAGS and not words & {"comment", "comments", "ad", "related"}:
+        return Place(CONTENT_COST, doubt)
+    if naming and not content:
+        # the id of a section is often made of its heading, so what is around it still counts
+        return Place(cost if name == "section" and naming == {"id"} else 0.0, NAMED_COST)
+    if naming or mentioned:
+        doubt = max(doubt, MENTION_COST)
     if name in CONTENT_TAGS:
-        return CONTENT_COST, False
-    if name == "form":
-        return cost + FORM_COST, False
-    if words & CONTENT_WORDS:
+        cost = CONTENT_COST
+    elif name == "form":
+        cost += FORM_COST
+    elif content:
         cost = max(cost, HINT_COST)
-    return cost, False
+    return Place(cost, doubt)
 
 
 def block_cost(block: Block, text: str) -> float:
