@@ -32,24 +32,46 @@ _TERM = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([\w+/.~@!#$%^&*-]+=*))[
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0,
              "token": 0.9, "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "auth": 0.7,
              "private": 0.6, "signing": 0.6, "access": 0.5, "key": 0.6}
+#: Secrets that people make up, so their values may be plain words, and endings
+#: of names that only tell something about a secret.
+MADE_UP = {"password", "passwd", "pwd", "passphrase", "secret"}
+ABOUT = set("description error field file help hint id label message name path placeholder policy "
+            "prompt rules text title type uri url".split())
 LEAST_SCORE = 0.5
 
 
 def name_score(name: str) -> float:
-    """0 to 1: how sensitive the parts of a name are, together."""
+    """0 to 1: how sensitive the parts of a name are, together; 2 if it holds a made-up secret."""
     parts = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+    if not MADE_UP.isdisjoint(parts) and parts[-1] not in ABOUT:
+        return 2.0
     parts += [a + b for a, b in zip(parts, parts[1:])]
     return min(1.0, sum(SENSITIVE.get(p, 0.0) for p in parts))
 
 
+def variety(value: str) -> float:
+    """0 to 1: how many different characters a literal has; 0 if it is short."""
+    if len(value) < 8:
+        return 0.0
+    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
+    return min(1.0, bits / 3.0)
+
+
 def literal_score(value: str) -> float:
     """0 to 1: how much a literal looks made by chance rather than written by hand."""
-    if len(value) < 8 or " " in value:
+    if " " in value:
         return 0.0
-    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     kinds = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     mixed = 1.0 if re.search("[0-9]", value) and kinds > 1 else 0.4
-    return mixed * min(1.0, bits / 3.0)
+    return mixed * variety(value)
+
+
+def is_secret(text: str, start: int, end: int, sensitive: float) -> bool:
+    """Whether a literal under a name of the given score is one; in quotes, plain words can be."""
+    value = text[start:end]
+    if sensitive > 1 and text[start - 1] in "\"'":
+        return variety(value) >= LEAST_SCORE
+    return min(1.0, sensitive) * literal_score(value) >= LEAST_SCORE
 
 
 def assigned_literals(text: str) -> dict[tuple[int, int], float]:
@@ -111,7 +133,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     if "=" in text or ":" in text:
         spans += [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
         spans += [(a, b, "literal") for (a, b), sensitive in assigned_literals(text).items()
-                  if sensitive * literal_score(text[a:b]) >= LEAST_SCORE]
+                  if is_secret(text, a, b, sensitive)]
     kept, covered = [], 0
     for start, end, kind in sorted(spans, key=lambda s: (s[0], -s[1], KINDS.index(s[2]))):
         if kind != "literal" or end > covered:
