@@ -20,8 +20,6 @@ UNKNOWN = "und"
 #: Bounds of the sample that the dictionaries are made of: excerpts for each
 #: language, and characters in an excerpt.
 EXCERPTS, EXCERPT_CHARS = 200, 600
-#: Languages, the most frequent ones, that get a dictionary.
-LANGUAGES = 200
 #: Texts are compressed in blocks, so that a long one can't become its own dictionary.
 BLOCK_BYTES = 1024
 #: Bytes saved by the best dictionary, per unit of log odds over the others.
@@ -50,8 +48,7 @@ def learn_dictionaries(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     known = docs.filter(F.col(lang).isNotNull() & (F.length(text) > 0)).withColumn(
         "_draw", F.xxhash64(text))
-    texts = (known.groupBy(lang).agg(F.approx_count_distinct("_draw").alias("_texts"))
-             .orderBy(F.desc("_texts"), lang).limit(LANGUAGES))
+    texts = known.groupBy(lang).agg(F.approx_count_distinct("_draw").alias("_texts"))
     # hashes spread evenly, so the lowest share of them holds about four times the texts needed
     share = F.shiftrightunsigned("_draw", 32) / float(1 << 32)
     start = F.expr(f"1 + cast(pmod(xxhash64(`{text}`, 1), greatest(1, length(`{text}`)"
