@@ -30,13 +30,16 @@ def parts(batch: pa.RecordBatch, text: str, limit: int = PART_BYTES) -> Iterator
 
 
 def map_rows(docs: DataFrame, text: str, make: Callable[[pa.RecordBatch], pa.RecordBatch],
-             schema: StructType | str) -> DataFrame:
-    """Replace the rows by those that ``make`` builds from each run of rows."""
+             schema: StructType | str, limit: int = PART_BYTES) -> DataFrame:
+    """Replace the rows by those that ``make`` builds from each run of rows.
+
+    A run holds about ``limit`` bytes of text, and one row at least.
+    """
     ship_package(docs.sparkSession, coursefold)
 
     def run(batches):
         for batch in batches:
-            for part in parts(batch, text):
+            for part in parts(batch, text, limit):
                 yield make(part)
 
     return docs.mapInArrow(run, schema)
