@@ -1,10 +1,11 @@
-"""Exact search for the vectors of highest inner product, with pivots to skip most of them.
+"""Exact search for the vectors of highest inner product, with pivots to skip candidates.
 
 Every vector keeps its distances to the same pivots. By the triangle
 inequality the largest difference between a query's and a candidate's
 distances bounds how near they can be, and so how high they can score.
-Candidates are scored in order of that bound until no other can enter the
-best ``k``. Spark compares the queries with all vectors block by block.
+Vectors lie in blocks by their nearest pivot. A query is first compared with its
+own block; the ``k``-th score found there goes along to the other blocks, where
+candidates are scored in order of their bound until no other can reach it.
 """
 
 from __future__ import annotations
@@ -13,29 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-import coursefold
-from coursefold.session import cut_lineage, ship_package
+from coursefold.llm.vector_blocks import as_lists, in_blocks, matrix, meet, pack, scaled, unpack, usable
+from coursefold.session import cut_lineage
 
 PIVOTS = 32
-#: Vectors in a block of candidates and of queries, about.
-CANDIDATE_BLOCK, QUERY_BLOCK = 8192, 1024
-_PACKED = "ids binary, vectors binary, distances binary, width int"
-
-
-def usable(vector: str) -> Column:
-    """Whether a vector is there and all its components are finite."""
-    finite = F.forall(vector, lambda x: F.coalesce(
-        ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), F.lit(False)))
-    return F.coalesce(F.col(vector).isNotNull() & finite, F.lit(False))
-
-
-def scaled(vectors: pa.Array, width: int, scale: float) -> np.ndarray:
-    """``floor(scale * component)`` as a matrix; vectors shorter than ``width`` end in zeros."""
-    sizes = np.diff(vectors.offsets.to_numpy())
-    out = np.zeros((len(vectors), width))
-    out[np.arange(width) < sizes[:, None]] = np.floor(
-        scale * vectors.flatten().to_numpy(zero_copy_only=False).astype(float))
-    return out
+#: Queries that share an order of candidates, and candidates scored at a time.
+QUERIES_TOGETHER, CANDIDATES_TOGETHER = 64, 512
 
 
 def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -43,30 +27,45 @@ def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def best_matches(ids, vectors, to_pivots, query_id, query, query_to_pivots, k: int):
-    """``(ids, scores)`` of the ``k`` best candidates, ties to smaller ids."""
-    gap = np.abs(to_pivots - query_to_pivots[:, None]).max(0)
-    most = ((vectors ** 2).sum(1) + query @ query - gap ** 2) / 2
-    most += 1e-6 * (1 + np.abs(most))  # for rounding in the distances
-    most[ids == query_id] = -np.inf
-    found_ids, found = np.empty(0, np.int64), np.empty(0, np.int64)
-    step = 8 * k
-    left = np.arange(len(ids))
-    while len(left):
-        if len(left) > step:
-            part = np.argpartition(-most[left], step)
-            now, left = left[part[:step]], left[part[step:]]
-        else:
-            now, left = left, left[:0]
-        now = now[most[now] > -np.inf]
-        found_ids = np.concatenate([found_ids, ids[now]])
-        found = np.concatenate([found, np.rint(vectors[now] @ query).astype(np.int64)])
-        order = np.lexsort((found_ids, -found))[:k]
-        found_ids, found = found_ids[order], found[order]
-        if len(found) == k:
-            left = left[most[left] >= found[-1]]
-        step *= 4
-    return found_ids, found
+def highest_scores(squares, to_pivots, query_squares, query_to_pivots) -> np.ndarray:
+    """The highest inner product that each query can have with each candidate."""
+    gap = np.zeros((len(query_squares), len(squares)), np.float32)
+    for own, others in zip(query_to_pivots.T.astype(np.float32), to_pivots.T.astype(np.float32)):
+        np.maximum(gap, np.abs(own[:, None] - others), out=gap)
+    both = query_squares[:, None] + squares
+    return (both * 1.00001 - gap.astype(float) ** 2) / 2 + 1e-3  # a little more, for rounding
+
+
+def best_matches(v, ids, rows, to_pivots, queries, query_rows, query_to_pivots, floor, k: int):
+    """``(query, candidate, score)`` as places: the ``k`` best of each query that reach its ``floor``.
+
+    Ties go to smaller ids. A row is no candidate for itself.
+    """
+    squares, out = (v ** 2).sum(1), [np.empty((3, 0))]
+    for at in range(0, len(queries), QUERIES_TOGETHER):
+        q, least = queries[at:at + QUERIES_TOGETHER], floor[at:at + QUERIES_TOGETHER].copy()
+        own = query_rows[at:at + QUERIES_TOGETHER]
+        most = highest_scores(squares, to_pivots, (q ** 2).sum(1), query_to_pivots[at:at + QUERIES_TOGETHER])
+        order = np.argsort(-(most - np.maximum(least, -1e300)[:, None]).max(0))
+        found = []
+        for i in range(0, len(order), CANDIDATES_TOGETHER):
+            now = order[i:i + CANDIDATES_TOGETHER]
+            if (most[:, order[i:]].max(1) < least).all():
+                break
+            scores = q @ v[now].T
+            scores[own[:, None] == rows[now]] = -np.inf
+            if len(now) >= k:
+                least = np.maximum(least, np.partition(scores, -k, 1)[:, -k])
+            a, b = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+            found.append(np.stack([a, now[b], scores[a, b]]))
+        if found:
+            a, b, s = np.concatenate(found, 1)
+            order = np.lexsort((ids[b.astype(int)], -s, a))
+            a, b, s = a[order], b[order], s[order]
+            keep = np.arange(len(a)) - np.searchsorted(a, a) < k
+            out.append(np.stack([a + at, b, s])[:, keep])
+    a, b, s = np.concatenate(out, 1)
+    return a.astype(int), b.astype(int), s.astype(np.int64)
 
 
 def search(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id",
@@ -76,56 +75,50 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id
     Returns ``query_id, rank`` (from 1), ``vec_id, score``, where the score is
     the inner product of ``floor(scale * component)``. Vectors that are null or
     hold a null or non-finite component take no part, nor do those without an
-    id; of rows with one id the least vector counts. A short vector is filled
+    id. Rows that share an id are rows of their own. A short vector is filled
     up with zeros. Other columns are ignored.
     """
-    ship_package(vectors.sparkSession, coursefold)
-    rows = cut_lineage(vectors.filter(usable(vector) & F.col(key).isNotNull())
-                       .select(F.col(key).cast("long").alias("id"), F.col(vector).alias("v"),
-                               F.coalesce(is_query, F.lit(False)).alias("asks"))
-                       .groupBy("id").agg(F.min("v").alias("v"), F.max("asks").alias("asks")))
-    total, asking, width = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.size("v"))).first()
-    width = width or 0
-    drawn = rows.orderBy(F.xxhash64("id")).limit(PIVOTS).select("v").toArrow()["v"]
-    pivots = scaled(drawn.combine_chunks(), width, scale) if total else np.zeros((0, width))
-
-    def pack(table: pa.Table) -> pa.Table:
-        v = scaled(table["v"].combine_chunks(), width, scale)
-        block = table["block"][0].as_py()
-        return pa.table({"block": pa.array([block], pa.int64()),
-                         "ids": [table["id"].to_numpy().tobytes()], "vectors": [v.tobytes()],
-                         "distances": [np.ascontiguousarray(distances(v, pivots).T).tobytes()],
-                         "width": pa.array([width], pa.int32())})
-
-    def blocks(part: DataFrame, count: int, size: int) -> tuple[DataFrame, int]:
-        n = -(-count // size) or 1
-        return (part.withColumn("block", F.pmod(F.xxhash64("id", F.lit(7)), F.lit(n)))
-                .groupBy("block").applyInArrow(pack, f"block long, {_PACKED}")), n
-
-    every, _ = blocks(rows, total, CANDIDATE_BLOCK)
-    asked, n = blocks(rows.filter("asks"), asking, QUERY_BLOCK)
-    names = ("ids", "vectors", "distances")
-    # each block of vectors meets each block of queries once
-    pairs = (every.drop("width").withColumnRenamed("block", "_own")
-             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
-             .join(asked.select("block", *(F.col(c).alias(f"q_{c}") for c in names)), "block")
-             .drop("block", "_own"))
-
-    def compare(batches):
+    rows = cut_lineage(vectors.filter(usable(vector) & F.col(key).isNotNull()).select(
+        F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("id"),
+        F.col(vector).alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")))
+    width = rows.agg(F.max(F.size("v"))).first()[0] or 0
+    drawn = rows.orderBy(F.xxhash64("row")).limit(PIVOTS).select("v").toArrow()["v"]
+    pivots = scaled(drawn.combine_chunks(), width, scale)
+    placed, count = in_blocks(rows, lambda v: distances(v, pivots).argmin(1), width, scale)
+
+    def measure(table: pa.Table) -> pa.Table:
+        return table.append_column("to", as_lists(distances(matrix(table["v"], width), pivots)))
+
+    blocks = cut_lineage(pack(placed.withColumn("home", F.col("block")), "block", measure))
+    schema = "query long, row long, id long, score long"
+
+    def matches(table: pa.Table, asked: pa.Table, floor: np.ndarray) -> pa.RecordBatch:
+        """The best matches in a block of vectors for a table of queries."""
+        ids, own = table["id"].to_numpy(), table["row"].to_numpy()
+        q, asking = matrix(asked["v"], width), asked["row"].to_numpy()
+        a, b, scores = best_matches(matrix(table["v"], width), ids, own, matrix(table["to"], len(pivots)),
+                                    q, asking, distances(q, pivots), floor, k)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (asking[a], own[b], ids[b], scores)], ["query", "row", "id", "score"])
+
+    def at_home(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                ids, asks = (np.frombuffer(row[c], np.int64) for c in ("ids", "q_ids"))
-                v, q = (np.frombuffer(row[c]).reshape(len(i), width)
-                        for c, i in (("vectors", ids), ("q_vectors", asks)))
-                to, q_to = (np.frombuffer(row[c]).reshape(len(pivots), len(i))
-                            for c, i in (("distances", ids), ("q_distances", asks)))
-                for i, query in enumerate(asks.tolist()):
-                    found, scores = best_matches(ids, v, to, query, q[i], q_to[:, i], k)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), query)), pa.array(found), pa.array(scores)],
-                        ["query_id", "vec_id", "score"])
-
-    found = pairs.mapInArrow(compare, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+            for rows in batch.column("rows"):
+                table = unpack(rows.as_buffer())
+                asked = table.filter(table["asks"])
+                yield matches(table, asked, np.full(len(asked), -np.inf))
+
+    def elsewhere(table: pa.Table, asked: pa.Table):
+        asked = asked.filter(pa.array(asked["home"].to_numpy() != table["home"][0].as_py()))
+        yield matches(table, asked, asked["floor"].to_numpy())
+
+    near = cut_lineage(blocks.mapInArrow(at_home, schema))
+    floors = near.groupBy(F.col("query").alias("row")).agg(
+        F.when(F.count("*") >= k, F.min("score")).cast("double").alias("floor"))
+    queries = (placed.filter("asks").select("row", "v", F.col("block").alias("home"))
+               .join(floors, "row", "left").fillna(float("-inf"), "floor"))
+    found = near.unionByName(meet(blocks, count, queries, elsewhere, schema))
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "id", "row")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+            .join(rows.select(F.col("row").alias("query"), F.col("id").alias("query_id")), "query")
+            .select("query_id", "rank", F.col("id").alias("vec_id"), "score"))

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from coursefold.llm import (
-    fertility_rules, interpolated_lm, language_id, main_text, ngram_join, packing,
-    pivot_search, secret_scan, toxicity, word_bpe)
+    chat_format, collocations, fertility_rules, hard_negatives, interpolated_lm, language_id,
+    main_text, ngram_join, packing, pivot_search, secret_scan, toxicity, word_bpe)
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -121,3 +121,26 @@ def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     docs = read(spark, tables, "documents").select(
         "doc_id", "text", F.coalesce(fold_of("doc_id", 7) == 2, F.lit(False)).alias("held_out"))
     return interpolated_lm.score_documents(docs, "held_out")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """What each formatted conversation gives when it is read back, as counts and digests."""
+    made = chat_format.format_conversations(turns).withColumn(
+        "turns", chat_format.read_turns(F.col("formatted"))).withColumn(
+        "trained", chat_format.trained_text(F.col("formatted"), F.col("loss")))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(
+        t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return made.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+        F.char_length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def document_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The most cohesive phrases of each language of the documents."""
+    return collocations.mine(read(spark, tables, "documents"))
+
+
+def embedding_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth embedding, for each of its five best positives."""
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
