@@ -226,12 +226,12 @@ def _without_own(block: _Block, counts):
     return out
 
 
-def gather_weights(joined: DataFrame, total: int, words: int) -> np.ndarray:
-    """Learn the mixture weights from the training documents of all blocks."""
+def gather_weights(joined: DataFrame, total: int, words: int) -> DataFrame:
+    """One row ``weights``, learned from the training documents of all blocks; none without any."""
     def make(batches):
         hasher = WordHasher(fold=True)
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in batch.drop_columns(["keys"]).to_pylist():
                 block, counts = _counts(row, hasher)
                 pair, context, word = (c[np.repeat(~block.held_out, np.diff(block.first))]
                                        for c in _without_own(block, counts))
@@ -243,16 +243,17 @@ def gather_weights(joined: DataFrame, total: int, words: int) -> np.ndarray:
                 cells, n = np.unique((kind << 20) | (grid[:, 0] << 10) | grid[:, 1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
-    table = joined.mapInArrow(make, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    if not table.num_rows:
-        return learn_weights([])
-    cell, n = table["cell"].to_numpy(), table["n"].to_numpy().astype(float)
-    order = np.argsort(cell)
-    cell, n = cell[order], n[order]
-    grid = np.stack([(cell >> 10) & 1023, cell & 1023], 1)
-    p = np.where(grid > 0, 2.0 ** ((grid - 512) / 12), 0)
-    even = np.full((len(p), 1), 1 / (words + 1))
-    return learn_weights([cell >> 20, np.concatenate([p, even], 1), n])
+    def learn(table: pa.Table) -> pa.Table:
+        cell, n = table["cell"].to_numpy(), table["n"].to_numpy().astype(float)
+        order = np.argsort(cell)
+        cell, n = cell[order], n[order]
+        grid = np.stack([(cell >> 10) & 1023, cell & 1023], 1)
+        p = np.where(grid > 0, 2.0 ** ((grid - 512) / 12), 0)
+        even = np.full((len(p), 1), 1 / (words + 1))
+        return pa.table({"weights": [learn_weights([cell >> 20, np.concatenate([p, even], 1), n]).tobytes()]})
+
+    return (joined.mapInArrow(make, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+            .groupBy().applyInArrow(learn, "weights binary"))
 
 
 def score_documents(docs: DataFrame, held_out: str, key: str = "doc_id",
@@ -275,14 +276,17 @@ def score_documents(docs: DataFrame, held_out: str, key: str = "doc_id",
     total, words = total or 0, words or 0
     gathered = answers.groupBy("block").agg(F.collect_list(F.struct("slice", "answers")).alias("answers"))
     joined = blocks.join(gathered, "block")
-    weights = gather_weights(joined.drop("keys"), total, words)
-    model = Mixture(weights, total, words)
+    # one plan learns the weights and applies them, so the blocks are shuffled once for both
+    weighted = joined.join(F.broadcast(gather_weights(joined, total, words)), how="left")
 
     def make(batches):
         hasher = WordHasher(fold=True)
         for batch in batches:
             for i, row in enumerate(batch.drop_columns(["keys"]).to_pylist()):
                 block, counts = _counts(row, hasher)
+                learned = row["weights"]
+                model = Mixture(learn_weights([]) if learned is None else np.frombuffer(learned).reshape(CLASSES, 3),
+                                total, words)
                 first = block.first[:-1]
                 word = counts[2]
                 base = np.log10((word + 1) / (total + words + 1))
@@ -295,5 +299,5 @@ def score_documents(docs: DataFrame, held_out: str, key: str = "doc_id",
                     [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return joined.mapInArrow(make, f"`{key}` {kind}, held_out boolean, n_tokens long, n_known long, "
+    return weighted.mapInArrow(make, f"`{key}` {kind}, held_out boolean, n_tokens long, n_known long, "
                                    "train_tokens long, base_score double, score double")
