@@ -245,7 +245,11 @@ def mine(docs: DataFrame, least: int = 30, first: int = 2000, text: str = "text"
              .groupBy("words", "a", "l", "r", "score", "lang")
              .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "word"))),
                                            lambda x: x["word"]), " ").alias("phrase")))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    # a language's phrases are many, so shares of them are ranked first
+    share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
+    named = named.withColumn("rank", F.row_number().over(share)).filter(F.col("rank") <= first)
+    order = Window.partitionBy("lang").orderBy(*order)
     totals = words.filter(F.col("word").isNull()).select("lang", "n")
     return (named.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= first)
             .join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
