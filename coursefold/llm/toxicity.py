@@ -8,6 +8,7 @@ single weights can express.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,7 +83,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> Factor
                     text, slots, "label int, slots binary").toArrow()
     y = rows["label"].to_numpy().astype(float)
     terms = [np.frombuffer(x, np.uint32) for x in rows["slots"].to_pylist()]
-    order = sorted(range(len(y)), key=lambda i: (y[i], len(terms[i]), terms[i].tobytes()))
+    order = sorted(range(len(y)), key=lambda i: (y[i], len(terms[i]), hashlib.blake2b(terms[i]).digest()))
     return train(y[order], [terms[i] for i in order])
 
 
@@ -95,10 +96,10 @@ def train(y: np.ndarray, terms: list[np.ndarray], size: int = 8, rounds: int = 2
                                  float(np.log(prior / (1 - prior))), np.zeros(1), np.zeros((1, size)))
     if not 0 < ones < n:
         return empty
-    text = np.repeat(np.arange(n), [len(t) for t in terms])
-    slot = np.concatenate(terms).astype(np.int64)
-    with_1 = np.bincount(slot, y[text], _SLOTS)
-    every = np.bincount(slot, minlength=_SLOTS).astype(float)
+    with_1, every = np.zeros(_SLOTS), np.zeros(_SLOTS)
+    for label, own in zip(y, terms):  # a text has each of its terms once
+        every[own] += 1
+        with_1[own] += label
     # a term's value is the log odds that it adds, shrunk for rare terms; it is
     # used if they are at least 1 and far from what chance gives
     chance = every * prior
@@ -108,12 +109,12 @@ def train(y: np.ndarray, terms: list[np.ndarray], size: int = 8, rounds: int = 2
     place = np.zeros(_SLOTS, np.int32)
     place[used] = np.arange(1, len(used) + 1)
     value = np.concatenate([[0.0], np.minimum(added[used], 4) / 4])
-    rows = place[slot]
-    text, rows = text[rows > 0], rows[rows > 0]
+    kept = [r[r > 0] for r in (place[own] for own in terms)]
+    rows = np.concatenate(kept)
+    cuts = np.append(0, np.cumsum([len(r) for r in kept]))
     rng = np.random.default_rng(seed)
     params = [np.array([empty.bias]), np.zeros(len(value)), rng.normal(0, 0.01, (len(value), size))]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    cuts = np.searchsorted(text, np.arange(n + 1))
     step = 0
     for _ in range(rounds):
         shuffled = rng.permutation(n)
