@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         if now == before or now[0] == 0:
             break
         before = now
-        links = cut_lineage(_link_smaller(_link_larger(links)))
+        links = _link_smaller(_link_larger(links))
     roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
@@ -34,12 +34,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 def _link_larger(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node among it and its neighbours."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    least = cut_lineage(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
+    return cut_lineage(links.select(F.col("b").alias("a"), F.col("a").alias("b")).filter("b > a").join(least, "a")
+                       .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _link_smaller(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    least = cut_lineage(links.groupBy("a").agg(F.min("b").alias("m")))
     moved = links.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.unionByName(least.withColumnRenamed("m", "b")).distinct()
+    return cut_lineage(moved.unionByName(least.withColumnRenamed("m", "b")).distinct())
