@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+from itertools import chain
+
 from pyspark.sql import Column, functions as F
 
 # The six characters the tokenizer splits on: space, tab, line feed,
@@ -58,9 +61,30 @@ def score_percent(score) -> Column:
 def integer_prefix(raw) -> Column:
     """Read a string like an integer prefix: leading Unicode white space skipped, an
     optional sign, then the longest run of ASCII digits. Null when there is no
-    digit or the value is too large for a long; one too small for it gives the
-    smallest long, so that it still reads as negative."""
+    digit; a value too large or too small for a long gives the nearest long."""
     digits = F.regexp_extract(_col(raw), r"^[\s\x0b\x85\p{Z}\ufeff]*([+-]?[0-9]+)", 1)
-    least = F.when(digits.startswith("-"), F.lit(-(1 << 63)))
-    return F.when(digits == "", F.lit(None).cast("long")).otherwise(
-        F.coalesce(digits.try_cast("long"), least))
+    nearest = F.when(digits.startswith("-"), F.lit(-(1 << 63))).otherwise(F.lit((1 << 63) - 1))
+    return F.when(digits != "", F.coalesce(digits.try_cast("long"), nearest))
+
+
+@lru_cache
+def _case_pairs() -> tuple[str, str]:
+    """Every character that upper- and then lower-casing by single characters changes, and its result."""
+    def one(changed: str, char: str) -> str:
+        return changed if len(changed) == 1 else char
+
+    before, after = [], []
+    for char in map(chr, chain(range(0xD800), range(0xE000, 0x110000))):
+        # a character whose capitals are several letters can still have one title-case letter
+        upper = one(char.upper(), one(char.title(), char))
+        lower = upper.lower()[0]
+        if lower != char:
+            before.append(char)
+            after.append(lower)
+    return "".join(before), "".join(after)
+
+
+def fold_case(text) -> Column:
+    """Text in which characters that differ in case alone are equal, as a pattern search that
+    ignores case takes them: one character stays one, so sigma has one form and sharp s stays."""
+    return F.translate(_col(text), *_case_pairs())

@@ -52,6 +52,38 @@ def page_envelope(spark: SparkSession, tables: str) -> DataFrame:
                            F.col("total").alias("total_courses")))
 
 
+def browse_call(spark: SparkSession, tables: str, search: str | None = "tion", category: str | None = None,
+                level: str | None = None, language: str | None = "en", source_name: str | None = None,
+                page: int | str | None = 1, limit: int | str | None = 20) -> DataFrame:
+    """One browse call: one row with a page of matching records, in id order, and the totals.
+
+    Filters are ANDed; null, '' or 'All' turns one off. ``page`` and ``limit`` may be text and are
+    read as in the request log. A negative one or an invalid pattern is a ``ValueError``.
+    """
+    request = spark.range(1).select(*(F.lit(None if v is None else str(v)).cast("string").alias(c) for c, v in (
+        ("page_param", page), ("limit_param", limit), ("search", search), ("category", category),
+        ("level", level), ("language", language), ("source_name", source_name))))
+    call = B.classify_requests(request).first()
+    if call["reason"]:
+        raise ValueError(f"the call can't be answered: {call['reason']}")
+    page, limit = call["page"], call["page_size"]
+    matches = TableSet(spark, tables).catalog
+    for facet in B.FACETS:
+        if call[f"f_{facet}"] is not None:
+            matches = matches.filter(F.col(facet) == F.lit(call[f"f_{facet}"]))
+    if call["f_search"] is not None:
+        matches = matches.filter(B.title_matches("title", F.lit(call["f_search"])))
+    total, skip = matches.count(), (page - 1) * limit
+    rows = matches.limit(0)
+    if skip < total:
+        start, before = seek_position(matches, "_id", skip)
+        rows = (matches.filter(F.col("_id") >= F.lit(start)).orderBy("_id")
+                .offset(skip - before).limit(min(limit, total - skip)))
+    return rows.agg(F.sort_array(F.collect_list(F.struct(*CATALOG_COLUMNS))).alias("courses")).select(
+        "courses", F.lit(page).cast("long").alias("current_page"),
+        F.lit(-(-total // limit)).cast("long").alias("total_pages"), F.lit(total).cast("long").alias("total_courses"))
+
+
 def title_search(spark: SparkSession, tables: str, search: str = "tion") -> DataFrame:
     """Catalog rows whose title matches ``search`` (Java regex, case-insensitive)."""
     catalog = TableSet(spark, tables).catalog

@@ -231,7 +231,11 @@ def harvest_run_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def empty_feed_fallback(spark: SparkSession, tables: str) -> DataFrame:
-    """Per run and feed: records yielded, and whether the course probe was usable."""
+    """Per run and feed: records yielded, and whether the course probe was usable.
+
+    Without a usable probe no course page was asked for, so pages that a first
+    attempt left behind count as no records.
+    """
     t = TableSet(spark, tables)
     runs = t.harvest_runs
     records = (P.kept_pages(all_pages(t)).groupBy("run_id", "feed")
@@ -242,7 +246,9 @@ def empty_feed_fallback(spark: SparkSession, tables: str) -> DataFrame:
     base = _feeds_per_run(runs).join(
         runs.select("run_id", F.coalesce(probe_ok, F.lit(False)).alias("_probe_ok")), "run_id")
     return (base.join(records, ["run_id", "feed"], "left")
-                .select("run_id", "feed", F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+                .select("run_id", "feed",
+                        F.when((F.col("feed") == P.COURSE) & ~F.col("_probe_ok"), 0)
+                         .otherwise(F.coalesce("records", F.lit(0))).cast("long").alias("records"),
                         F.when(F.col("feed") == P.COURSE, F.col("_probe_ok")).alias("probe_ok")))
 
 

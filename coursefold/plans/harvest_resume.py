@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from coursefold.operators import pages as P
 from coursefold.operators.records import normalize_items, record_id
 from coursefold.schemas import CATALOG, CATALOG_COLUMNS
+from coursefold.session import scratch_location
 from coursefold.sources.tables import TableSet, append_table, read_table
 
 COMMIT_LOG = "run_id long, feed string, page_id long, committed_at timestamp"
@@ -77,3 +78,18 @@ def resume_harvest(spark: SparkSession, tables: str, run_id: int, catalog_locati
     return read_table(spark, catalog_location, CATALOG).join(run_ids, "_id", "left_semi").select(
         "_id", "title", "description", "category", "language", "level", "source_name", "link",
         "last_updated")
+
+
+def harvest_restart_after_stop(spark: SparkSession, tables: str, run_id: int | None = None,
+                               catalog_location: str | None = None, log_location: str | None = None,
+                               status_location: str | None = None) -> DataFrame:
+    """Resume a run, by default the last that never finished, from what its commit log holds.
+
+    Without locations the three tables start empty in the work folder, so all pages are pending.
+    """
+    if run_id is None:
+        last = F.struct(F.col("finished_at").isNull(), "started_at", "run_id")
+        run_id = TableSet(spark, tables).harvest_runs.agg(F.max(last)).first()[0]["run_id"]
+    return resume_harvest(spark, tables, run_id, catalog_location or scratch_location(spark, "catalog"),
+                          log_location or scratch_location(spark, "commit_log"),
+                          status_location or scratch_location(spark, "run_status"))

@@ -115,11 +115,13 @@ LEFT JOIN kept USING (run_id, feed) LEFT JOIN failed USING (run_id, feed)
 
 EMPTY_FEED_FALLBACK_SQL = f"""
 WITH kept AS (SELECT run_id, feed, sum(n_items) AS records FROM ({DROP_FAILED_PAGES_SQL}) GROUP BY ALL)
-SELECT r.run_id, v.f AS feed, coalesce(k.records, 0) AS records,
-       CASE WHEN v.f = 'course' THEN coalesce(r.probe_status = 200 AND json_valid(r.probe_body)
-            AND coalesce(TRY_CAST(json_extract(r.probe_body, '$.paging.total') AS BIGINT), 0) > 0,
-            false) END AS probe_ok
-FROM harvest_runs r CROSS JOIN (VALUES ('course'), ('subject')) v(f)
+, probes AS (SELECT run_id, coalesce(probe_status = 200 AND json_valid(probe_body)
+    AND coalesce(TRY_CAST(json_extract(probe_body, '$.paging.total') AS BIGINT), 0) > 0, false) AS ok
+  FROM harvest_runs)
+SELECT r.run_id, v.f AS feed,
+       CASE WHEN v.f = 'course' AND NOT r.ok THEN 0 ELSE coalesce(k.records, 0) END AS records,
+       CASE WHEN v.f = 'course' THEN r.ok END AS probe_ok
+FROM probes r CROSS JOIN (VALUES ('course'), ('subject')) v(f)
 LEFT JOIN kept k ON k.run_id = r.run_id AND k.feed = v.f
 """
 

@@ -17,7 +17,7 @@ from coursefold.operators.ranking import nest_neighbours, rank_neighbours, top_k
 from coursefold.operators.similarity import (DEFAULT_LSH_SEED, DEFAULT_THRESHOLD, DEFAULT_TILE,
                                              blocked_pairs, lsh_buckets as lsh_bucket_rows)
 from coursefold.schemas import NEIGHBOURS
-from coursefold.session import scratch_location
+from coursefold.session import cut_lineage, scratch_location
 from coursefold.sources.tables import TableSet, publish_snapshot, read_snapshot
 
 
@@ -327,3 +327,26 @@ def neighbour_diff(spark: SparkSession, tables: str) -> DataFrame:
         F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))).alias("entered"),
         F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))).alias("dropped"))
         .filter("entered + dropped > 0"))
+
+
+def suggest_course_categories(spark: SparkSession, tables: str) -> DataFrame:
+    """A category for every course without one: that whose courses are most like it on average.
+
+    Every category has a profile, the mean vector of its courses. A course is compared with the
+    profiles that share a bucket with it; they are few, whatever the number of courses.
+    """
+    from coursefold.operators.catalog import latest_per_record
+    courses = latest_per_record(TableSet(spark, tables).catalog).filter("source_name = 'Coursera'").withColumn(
+        "category", F.lower(F.trim("category")))
+    vectors, _ = item_features(courses, keep=("category",))
+    entries = cut_lineage(feat.sparse_entries(vectors, "features", "w", keep=("_id", "category")))
+    unplaced = F.coalesce(F.col("category").isin("", "general"), F.lit(True))
+    totals = entries.filter(~unplaced).groupBy("category", "bucket").agg(F.sum("w").alias("total"))
+    lengths = totals.groupBy("category").agg(F.sqrt(F.sum(F.col("total") * F.col("total"))).alias("length"))
+    profiles = totals.join(lengths, "category").select(
+        F.col("category").alias("suggested"), "bucket", (F.col("total") / F.col("length")).alias("share"))
+    scores = (entries.filter(unplaced).select("_id", "bucket", "w").join(profiles, "bucket")
+              .groupBy("_id", "suggested").agg(F.round(F.sum(F.col("w") * F.col("share")), 9).alias("score"))
+              .filter("score > 0"))
+    best = scores.groupBy("_id").agg(F.min(F.struct(-F.col("score"), "suggested", "score")).alias("best"))
+    return courses.filter(unplaced).select("_id").join(best, "_id", "left").select("_id", "best.suggested", "best.score")

@@ -37,6 +37,8 @@ BROWSE_REQUESTS = _struct(("request_id", L), ("requested_at", TS), ("search", S)
 
 ITEM_REQUESTS = _struct(("request_id", L), ("requested_at", TS), ("route", S), ("course_id", S))
 
+TYPED_SEARCHES = _struct(("search_id", L), ("typed_at", TS), ("term", S))
+
 NEIGHBOUR = T.StructType([T.StructField("title", S), T.StructField("link", S),
                           T.StructField("score", D)])
 NEIGHBOURS = T.StructType([T.StructField("_id", S),
@@ -50,6 +52,10 @@ TABLE_SCHEMAS = {
     "subject_pages": SUBJECT_PAGES,
     "browse_requests": BROWSE_REQUESTS,
     "item_requests": ITEM_REQUESTS,
+    "archive_runs": HARVEST_RUNS,
+    "archive_course_pages": COURSE_PAGES,
+    "archive_subject_pages": SUBJECT_PAGES,
+    "typed_searches": TYPED_SEARCHES,
     "neighbours_previous": NEIGHBOURS,
     "neighbours_current": NEIGHBOURS,
 }

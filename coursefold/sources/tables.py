@@ -59,30 +59,42 @@ def _jvm_fs(spark: SparkSession, location: str):
 POINTER_PREFIX = "_SNAPSHOT_"
 
 
-def publish_snapshot(df: DataFrame, location: str, fmt: str = "parquet") -> str:
+def publish_snapshot(df: DataFrame, location: str, fmt: str = "parquet", **options) -> str:
     """Replace the table at ``location`` so that readers never see a half-written table.
 
-    Each write lands in a new ``snapshot-<uuid>`` folder. Only after it
-    succeeded is a pointer file ``_SNAPSHOT_<time>_<uuid>`` naming it put in
-    place, by renaming a finished temporary file (atomic on HDFS and local
-    disks). Readers follow the newest pointer, so a failed write leaves the
-    previous snapshot current; nothing is ever overwritten or deleted.
-    Returns the new snapshot's path.
+    Each write lands in a new ``snapshot-<uuid>`` folder, which
+    :func:`make_current` then puts in place, so a failed write leaves the
+    previous snapshot current. Returns the new snapshot's path.
     """
-    spark = df.sparkSession
+    snap = new_snapshot(location)
+    df.write.format(fmt).options(**options).mode("errorifexists").save(snap)
+    make_current(df.sparkSession, snap)
+    return snap
+
+
+def new_snapshot(location: str) -> str:
+    """A fresh folder below ``location`` for one table, or for several that change together."""
+    return f"{location.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
+
+
+def make_current(spark: SparkSession, snapshot: str) -> None:
+    """Let readers of the snapshot's location follow to it from now on.
+
+    A pointer file ``_SNAPSHOT_<time>_<uuid>`` naming the snapshot is put in
+    place by renaming a finished temporary file (atomic on HDFS and local
+    disks). Readers follow the newest pointer; nothing is overwritten or deleted.
+    """
+    location, name = snapshot.rsplit("/", 1)
     tag = uuid.uuid4().hex
-    snap = f"{location.rstrip('/')}/snapshot-{tag}"
-    df.write.format(fmt).mode("errorifexists").save(snap)
     jvm, fs, base = _jvm_fs(spark, location)
     tmp = jvm.org.apache.hadoop.fs.Path(base, f"_tmp_pointer_{tag}")
     out = fs.create(tmp, False)
-    out.write(bytearray(snap.rsplit("/", 1)[1].encode("utf-8")))
+    out.write(bytearray(name.encode("utf-8")))
     out.close()
     stamp = f"{time.time_ns() // 1000:020d}"
     pointer = jvm.org.apache.hadoop.fs.Path(base, f"{POINTER_PREFIX}{stamp}_{tag}")
     if not fs.rename(tmp, pointer):
-        raise IOError(f"could not publish snapshot {snap}")
-    return snap
+        raise IOError(f"could not publish snapshot {snapshot}")
 
 
 def current_snapshot(spark: SparkSession, location: str) -> str | None:

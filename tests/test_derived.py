@@ -178,6 +178,8 @@ def test_long_chains_are_one_component(spark):
 def test_ids_and_numbers_read_strictly(spark):
     from coursefold.functions.text import integer_prefix
     from coursefold.operators.lookup import WELL_FORMED_ID
-    rows = spark.createDataFrame([("a" * 24, "\xa03"), ("a" * 24 + "\n", "-99999999999999999999")], "i string, n string")
+    rows = spark.createDataFrame([("a" * 24, "\xa03"), ("a" * 24 + "\n", "-99999999999999999999"),
+                                  ("", "99999999999999999999"), ("", None), ("", "x")], "i string, n string")
     got = rows.select(F.regexp_like("i", F.lit(WELL_FORMED_ID)), integer_prefix("n")).collect()
-    assert [tuple(r) for r in got] == [(True, 3), (False, -(1 << 63))]
+    assert [tuple(r) for r in got] == [
+        (True, 3), (False, -(1 << 63)), (False, (1 << 63) - 1), (False, None), (False, None)]
