@@ -8,17 +8,16 @@ catalog, and requests then pick their page from the shared match list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from coursefold.functions.text import integer_prefix
 from coursefold.operators.joins import join_checked, null_safe_join
-from coursefold.operators.positions import positions_within
 from coursefold.session import cut_lineage
 
 DEFAULT_PAGE = 1
 DEFAULT_PAGE_SIZE = 20
 FACETS = ["category", "level", "language", "source_name"]
-PAGE_BLOCK = 100          # positions per block of the page range join
+RANGE_ROWS = 2048         # catalog rows in an id range, and positions in a block of pages
 
 
 def _col(c) -> Column:
@@ -104,37 +103,83 @@ def pattern_hits(patterns: DataFrame, titles: DataFrame, tiles: int) -> DataFram
     return pairs.filter(title_matches("title", "f_search")).select("f_search", "title")
 
 
-def filter_matches(filters: DataFrame, catalog: DataFrame, tiles: int | None = None) -> DataFrame:
-    """``(filter columns..., _id)`` for every distinct filter and catalog row it matches.
+def by_facets_in_use(rows: DataFrame, masks: list[int]) -> DataFrame:
+    """Each row once for every combination of facets that some filter uses (at most 16).
 
-    Facets are equalities, so each catalog row is expanded to the facet
-    combinations in use (at most 16) with inactive facets nulled, and joined
-    on them; only rows passing all active facets meet a filter. The title
-    test is then a lookup in :func:`pattern_hits`, which evaluated each
-    distinct pattern once per distinct title.
+    Facets outside the combination are null, so one equality on all of them finds the filter.
     """
-    spark = filters.sparkSession
-    tiles = tiles or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    facet_cols = [f"f_{c}" for c in FACETS]
-    filters = filters.withColumn("_mask", _mask(facet_cols))
-    masks = sorted(r[0] for r in filters.select("_mask").distinct().collect())
-    variants = F.array(*[
-        F.struct(F.lit(m).alias("_mask"),
-                 *[F.when(F.lit(bool(m & (1 << i))), F.col(c)).alias(f"f_{c}")
-                   for i, c in enumerate(FACETS)])
-        for m in masks]) if masks else F.array().cast(
-            "array<struct<_mask:int,f_category:string,f_level:string,f_language:string,"
-            "f_source_name:string>>")
-    expanded = (catalog.select("_id", "title", *FACETS, F.explode(variants).alias("_v"))
-                       .select("_id", "title", "_v.*"))
-    joined = null_safe_join(filters, expanded, ["_mask", *facet_cols]).select(
-        *FILTER_COLS, "_id", "title")
-    patterns = filters.select("f_search").filter(F.col("f_search").isNotNull()).distinct()
-    titles = catalog.select("title").filter(F.col("title").isNotNull()).distinct()
-    hits = pattern_hits(patterns, titles, tiles).withColumn("_hit", F.lit(True))
-    return (join_checked(joined, hits, ["f_search", "title"], "left")
-                  .filter(F.col("f_search").isNull() | F.col("_hit"))
-                  .select(*FILTER_COLS, "_id"))
+    facets = [F.struct(F.lit(m).alias("_mask"), *(
+        (F.col(c) if m & (1 << i) else F.lit(None).cast("string")).alias(f"f_{c}")
+        for i, c in enumerate(FACETS))) for m in masks]
+    others = [c for c in rows.columns if c not in FACETS]
+    return rows.select(*others, F.explode(F.array(*facets)).alias("_v")).select(*others, "_v.*")
+
+
+def in_id_ranges(catalog: DataFrame) -> DataFrame:
+    """The columns that filters use, with a ``_range`` that rises with ``_id``: about ``RANGE_ROWS`` rows each."""
+    rows = (catalog.select("_id", "title", *FACETS).repartitionByRange("_id").sortWithinPartitions("_id")
+            .withColumn("_range", F.floor(F.monotonically_increasing_id() / RANGE_ROWS)))
+    return cut_lineage(rows)
+
+
+def count_by_range(filters: DataFrame, rows: DataFrame, hits: DataFrame, masks: list[int]) -> DataFrame:
+    """``(filter columns..., _range, n, before)``: matches in each range, and in all earlier ones.
+
+    Rows are counted by search, facets and range before they meet the filters.
+    """
+    by = ["f_search", *FACETS, "_range"]
+    found = (rows.withColumn("f_search", F.lit(None).cast("string")).select(*by)
+             .unionByName(rows.join(hits, "title").select(*by)).groupBy(*by).agg(F.count("*").alias("n")))
+    keys = ["_mask", *FILTER_COLS]
+    counted = (by_facets_in_use(found, masks).groupBy(*keys, "_range").agg(F.sum("n").alias("n")))
+    earlier = Window.partitionBy(*FILTER_COLS).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return null_safe_join(filters, counted, keys).select(*FILTER_COLS, "_range", "n").withColumn(
+        "before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+
+
+def _blocks(first: Column, last: Column) -> Column:
+    """The blocks of positions from ``first`` to ``last``."""
+    return F.explode(F.sequence(F.floor((first - 1) / RANGE_ROWS), F.floor((last - 1) / RANGE_ROWS))).alias("_block")
+
+
+def number_matches(wanted: DataFrame, counts: DataFrame, filters: DataFrame, rows: DataFrame, hits: DataFrame,
+                   masks: list[int]) -> DataFrame:
+    """``(filter columns..., _id, position)`` in the id ranges that hold wanted positions, and no others."""
+    end = F.col("before") + F.col("n")
+    placed = counts.select(*FILTER_COLS, "_range", "before", end.alias("end"), _blocks(F.col("before") + 1, end))
+    asked = (null_safe_join(placed, wanted.select(*FILTER_COLS, "_block", "_lo", "_hi").distinct(),
+                            [*FILTER_COLS, "_block"])
+             .filter("_lo <= end and _hi > before").select(*FILTER_COLS, "_range", "before").distinct())
+    asked = null_safe_join(asked, filters, FILTER_COLS)
+    matches = null_safe_join(by_facets_in_use(rows, masks), asked, ["_mask", "_range", *(f"f_{c}" for c in FACETS)])
+    found = join_checked(matches, hits.withColumn("_hit", F.lit(True)), ["f_search", "title"], "left").filter(
+        F.col("f_search").isNull() | F.col("_hit"))
+    inside = Window.partitionBy(*FILTER_COLS, "_range").orderBy("_id")
+    return found.select(*FILTER_COLS, "_id", (F.col("before") + F.row_number().over(inside)).alias("position"))
+
+
+class CountedRequests:
+    """A request log with the number of matches of every request that can be answered.
+
+    Matches are only counted, by range of ids, so no list of all matches is made.
+    """
+
+    def __init__(self, requests: DataFrame, catalog: DataFrame):
+        self.all = cut_lineage(classify_requests(requests).select(
+            "request_id", "status", "page", "page_size", *FILTER_COLS))
+        ok = self.all.filter(F.col("status") == 200)
+        self.filters = cut_lineage(ok.select(*FILTER_COLS).distinct().withColumn(
+            "_mask", _mask([f"f_{c}" for c in FACETS])))
+        self.masks = sorted(r[0] for r in self.filters.select("_mask").distinct().collect()) or [0]
+        self.rows = in_id_ranges(catalog)
+        self.hits = cut_lineage(pattern_hits(
+            self.filters.select("f_search").filter(F.col("f_search").isNotNull()).distinct(),
+            self.rows.select("title").filter(F.col("title").isNotNull()).distinct(),
+            int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        self.counts = cut_lineage(count_by_range(self.filters, self.rows, self.hits, self.masks))
+        totals = self.counts.groupBy(*FILTER_COLS).agg(F.sum("n").alias("total"))
+        self.answered = null_safe_join(ok.drop("status"), totals, FILTER_COLS, "left").withColumn(
+            "total", F.coalesce("total", F.lit(0)).cast("long"))
 
 
 def browse(requests: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -143,36 +188,21 @@ def browse(requests: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFram
     ``answers``: request_id, status, page, page_size, total, total_pages, ids
     (null totals and ids for 400 and 500). ``page_rows``: request_id, idx,
     _id for the ids of each page (idx is the 0-based order on the page).
+
+    Only the ranges of ids that hold a page are read again and numbered.
     """
-    # the classified log feeds the filters, the totals and the answers, and
-    # the distinct filters feed the masks, the facet join and the patterns:
-    # both are materialized once
-    req = cut_lineage(classify_requests(requests).select(
-        "request_id", "status", "page", "page_size", *FILTER_COLS))
-    ok = req.filter(F.col("status") == 200)
-    filters = cut_lineage(ok.select(*FILTER_COLS).distinct())
-    # the match list feeds the totals, the bucket sizes and the numbering:
-    # materialize it once in the shared checkpoint folder
-    matches = cut_lineage(filter_matches(filters, catalog))
-    totals = matches.groupBy(*FILTER_COLS).agg(F.count(F.lit(1)).alias("total"))
-    sized = null_safe_join(matches, totals, FILTER_COLS)
-    positioned = (positions_within(sized, FILTER_COLS, "_id", size_col="total").drop("total")
-                  .withColumn("_block", F.floor((F.col("position") - 1) / PAGE_BLOCK)))
-
-    with_total = null_safe_join(ok.select("request_id", "page", "page_size", *FILTER_COLS),
-                                 totals, FILTER_COLS, "left")
-    with_total = with_total.withColumn("total", F.coalesce("total", F.lit(0)).cast("long"))
+    log = CountedRequests(requests, catalog)
+    req, with_total = log.all, cut_lineage(log.answered)
     first = F.try_add(F.try_multiply(F.col("page") - 1, F.col("page_size")), F.lit(1))
     last = F.least(F.try_multiply(F.col("page"), F.col("page_size")), F.col("total"))
-    spans = (with_total.withColumn("_lo", first).withColumn("_hi", last)
-             .filter(F.col("_lo").isNotNull() & (F.col("_lo") <= F.col("_hi"))))
-    wanted = spans.select("request_id", *FILTER_COLS, "_lo", "_hi", F.explode(F.sequence(
-        F.floor((F.col("_lo") - 1) / PAGE_BLOCK), F.floor((F.col("_hi") - 1) / PAGE_BLOCK)))
-        .alias("_block"))
-    page_rows = (null_safe_join(wanted, positioned, [*FILTER_COLS, "_block"])
-                 .filter(F.col("position").between(F.col("_lo"), F.col("_hi")))
-                 .select("request_id", (F.col("position") - F.col("_lo")).cast("int").alias("idx"),
-                         "_id"))
+    wanted = (with_total.withColumn("_lo", first).withColumn("_hi", last)
+              .filter(F.col("_lo").isNotNull() & (F.col("_lo") <= F.col("_hi")))
+              .select("request_id", *FILTER_COLS, "_lo", "_hi", _blocks(F.col("_lo"), F.col("_hi"))))
+    positioned = number_matches(wanted, log.counts, log.filters, log.rows, log.hits, log.masks).withColumn(
+        "_block", F.floor((F.col("position") - 1) / RANGE_ROWS))
+    page_rows = cut_lineage(null_safe_join(wanted, positioned, [*FILTER_COLS, "_block"])
+                            .filter(F.col("position").between(F.col("_lo"), F.col("_hi")))
+                            .select("request_id", (F.col("position") - F.col("_lo")).cast("int").alias("idx"), "_id"))
     ids = page_rows.groupBy("request_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("idx", "_id"))), lambda e: e["_id"])
         .alias("ids"))

@@ -30,9 +30,9 @@ def browse_catalog(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def count_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The number of matches of every request that can be answered; no page is made."""
     t = TableSet(spark, tables)
-    answers, _ = B.browse(t.browse_requests, t.catalog)
-    return answers.filter(F.col("status") == 200).select("request_id", "total")
+    return B.CountedRequests(t.browse_requests, t.catalog).answered.select("request_id", "total")
 
 
 def page_envelope(spark: SparkSession, tables: str) -> DataFrame:
@@ -186,11 +186,7 @@ def zero_result_searches(spark: SparkSession, tables: str) -> DataFrame:
     it was combined with.
     """
     t = TableSet(spark, tables)
-    answers, _ = B.browse(t.browse_requests, t.catalog)
-    req = B.classify_requests(t.browse_requests).select("request_id", "f_search", *[
-        f"f_{c}" for c in B.FACETS])
-    ok = answers.filter(F.col("status") == 200).join(req, "request_id").filter(
-        F.col("f_search").isNotNull())
+    ok = B.CountedRequests(t.browse_requests, t.catalog).answered.filter(F.col("f_search").isNotNull())
     return (ok.groupBy(F.col("f_search").alias("search"))
               .agg(F.count(F.lit(1)).alias("requests"), F.max("total").alias("_best"),
                    F.count_distinct(F.struct(*[f"f_{c}" for c in B.FACETS])).alias("filters"))
