@@ -28,10 +28,10 @@ from coursefold.session import cut_lineage, ship_package
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 LONGEST = 4
 #: Suffixes that one group of prefixes may hold.
-GROUP_SUFFIXES = 1 << 20
+GROUP_SUFFIXES = 1 << 19
 #: Bits of the filters that say which words and pairs are frequent: 16 MB, whatever the corpus.
 FILTER_BITS = 1 << 27
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 3 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -180,9 +180,10 @@ def subtree_totals(table: pa.Table, least: int) -> pa.Table:
             starts = np.flatnonzero(new)
             total = np.add.reduceat(leaves, starts) if len(starts) else leaves
             keep = (words[depth, starts] != 0) & ((total >= least) | (depth == 1))
-            found += list(words[:depth + 1, starts[keep]].T)
+            ends = np.arange(keep.sum() + 1, dtype=np.int32) * (depth + 1)
+            found.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(words[:depth + 1, starts[keep]].T.ravel())))
             totals.append(total[keep])
-    return pa.table({"words": pa.array(found, pa.list_(pa.int64())), "n": np.concatenate(totals)})
+    return pa.table({"words": pa.concat_arrays(found), "n": np.concatenate(totals)})
 
 
 def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
