@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 import coursefold
-from coursefold.llm.rows import map_rows
+from coursefold.llm.rows import batches_of, map_rows
 from coursefold.llm.word_hashes import WordHasher, expand, mix, places
 from coursefold.session import cut_lineage, ship_package
 
@@ -224,8 +224,9 @@ def mine(docs: DataFrame, least: int = 30, first: int = 2000, text: str = "text"
     count each time; other columns are ignored.
     """
     docs = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang), F.lit("und")).alias("lang"))
-    words, phrases = phrase_counts(docs, least)
-    phrases = cut_lineage(phrases)
+    with batches_of(docs.sparkSession, TEXT_BYTES):
+        words, phrases = phrase_counts(docs, least)
+        phrases = cut_lineage(phrases)
     counts = phrases.unionByName(
         words.filter(F.col("word").isNotNull()).select(F.array("key").alias("words"), "n"))
     size = F.size("words")
