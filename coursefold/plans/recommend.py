@@ -18,7 +18,8 @@ from coursefold.operators.similarity import (DEFAULT_LSH_SEED, DEFAULT_THRESHOLD
                                              blocked_pairs, lsh_buckets as lsh_bucket_rows)
 from coursefold.schemas import NEIGHBOURS
 from coursefold.session import cut_lineage, scratch_location
-from coursefold.sources.tables import TableSet, publish_snapshot, read_snapshot
+from coursefold.sources.tables import (TableSet, current_snapshot, publish_snapshot, read_groups,
+                                       read_snapshot, replace_groups)
 
 
 # ---------------------------------------------------------------- DataFrame level
@@ -213,15 +214,15 @@ def category_pair_load(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental refresh
 
-RANKED_WITH_CATEGORY = ["_id", "similar_id", "similar_title", "similar_link", "score", "rank",
-                        "category"]
+RANKED_WITH_CATEGORY = ("_id string, similar_id string, similar_title string, similar_link string, "
+                        "score double, rank int, category string")
 
 
 def ranked_by_category(catalog: DataFrame, model: PipelineModel, k: int = 5) -> DataFrame:
     """Ranked neighbour rows plus the item's category (pairs never cross categories)."""
     pairs = similarity_pairs(catalog, k=k, model=model, carry=("title", "link", "category"))
     return (rank_neighbours(pairs, k).withColumnRenamed("similar_category", "category")
-            .select(*RANKED_WITH_CATEGORY))
+            .select("_id", "similar_id", "similar_title", "similar_link", "score", "rank", "category"))
 
 
 def save_weights(model: PipelineModel, location: str) -> None:
@@ -233,20 +234,23 @@ def load_weights(location: str) -> PipelineModel:
     return PipelineModel.load(location)
 
 
-def refresh_neighbours(stored: DataFrame, catalog: DataFrame, new_records: DataFrame,
-                       model: PipelineModel, k: int = 5) -> DataFrame:
-    """Neighbour rows of ``catalog`` + ``new_records`` under frozen weights.
+def refresh_neighbours(catalog: DataFrame, new_records: DataFrame, model: PipelineModel,
+                       location: str, k: int = 5) -> None:
+    """Bring the neighbour rows stored at ``location`` up to ``catalog`` + ``new_records``.
 
     Pairs never leave a category and the weights do not move, so only the
     categories holding new records can change: those are recomputed over the
-    combined corpus; every other category keeps its stored rows.
+    combined corpus and replaced; the files of every other category stay.
     """
-    touched = new_records.filter(F.col("category").isNotNull()).select("category").distinct()
+    touched = cut_lineage(categories_of(new_records))
     columns = ["_id", "title", "description", "category", "link"]
     combined = catalog.select(*columns).unionByName(new_records.select(*columns))
     fresh = ranked_by_category(combined.join(touched, "category", "left_semi"), model, k)
-    kept = stored.join(touched, "category", "left_anti").select(*RANKED_WITH_CATEGORY)
-    return kept.unionByName(fresh)
+    replace_groups(fresh, location, "category", touched)
+
+
+def categories_of(records: DataFrame) -> DataFrame:
+    return records.filter(F.col("category").isNotNull()).select("category").distinct()
 
 
 def refresh_neighbours_frozen_idf(spark: SparkSession, tables: str, run_id: int | None = None,
@@ -255,9 +259,9 @@ def refresh_neighbours_frozen_idf(spark: SparkSession, tables: str, run_id: int
     """Add one run's records to the neighbour table with weights fitted before the run.
 
     The weights are fitted on catalog rows older than the run, saved and
-    loaded back; the stored table (neighbours of the whole catalog under those
-    weights) is then refreshed for the categories the run touched only, and
-    published atomically.
+    loaded back; in the stored table (neighbours of the whole catalog under
+    those weights) only the categories that the run touched are then replaced,
+    all at once.
     """
     from coursefold.plans.harvest import resolve_run_id, run_records
     t = TableSet(spark, tables)
@@ -270,22 +274,11 @@ def refresh_neighbours_frozen_idf(spark: SparkSession, tables: str, run_id: int
     _, fitted = item_features(before)
     save_weights(fitted, weights_location)
     model = load_weights(weights_location)
-    if read_snapshot_or_none(spark, neighbours_location) is None:
-        publish_snapshot(ranked_by_category(catalog, model, k), neighbours_location)
-    stored = read_snapshot_or_none(spark, neighbours_location)
-    refreshed = refresh_neighbours(stored, catalog, run_records(t, run), model, k)
-    publish_snapshot(refreshed, neighbours_location)
-    return read_snapshot_or_none(spark, neighbours_location).select(
-        "_id", "similar_id", "similar_title", "similar_link", "score", "rank")
-
-
-def read_snapshot_or_none(spark: SparkSession, location: str):
-    """The current snapshot of a published table, or None before the first publish."""
-    from coursefold.sources.tables import current_snapshot
-    snap = current_snapshot(spark, location)
-    if snap is None:
-        return None
-    return spark.read.parquet(snap)
+    if current_snapshot(spark, f"{neighbours_location}/groups") is None:
+        replace_groups(ranked_by_category(catalog, model, k), neighbours_location, "category",
+                       categories_of(catalog))
+    refresh_neighbours(catalog, run_records(t, run), model, neighbours_location, k)
+    return read_groups(spark, neighbours_location, RANKED_WITH_CATEGORY, "category").drop("category")
 
 
 def neighbour_coverage(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:

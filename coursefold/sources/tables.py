@@ -9,7 +9,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from coursefold.schemas import TABLE_SCHEMAS
 
@@ -120,3 +120,39 @@ def read_snapshot(spark: SparkSession, location: str, schema, fmt: str = "parque
     if snap is None:
         return spark.createDataFrame([], schema)
     return read_table(spark, snap, schema, fmt)
+
+
+def replace_groups(df: DataFrame, location: str, key: str, replaced: DataFrame) -> None:
+    """Replace the rows of some values of ``key`` in the table at ``location``, all at once.
+
+    ``replaced`` holds the values, in a string column named ``key``, whose stored
+    rows go; ``df`` holds their new rows and may have none for some of them. Rows
+    of other values stay in the files they are in, which are neither read nor
+    written. A small table of the version that holds each value is published
+    last, so readers see all of the change or nothing, and a failed write
+    changes nothing. A null value is in no group and can't be read back.
+    """
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    replaced = replaced.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(
+        "version", F.lit(version))
+    df.write.mode("errorifexists").parquet(f"{location.rstrip('/')}/rows/version={version}")
+    others = _group_versions(spark, location, key).join(replaced.select(key), key, "left_anti")
+    publish_snapshot(others.unionByName(replaced), f"{location.rstrip('/')}/groups")
+
+
+def read_groups(spark: SparkSession, location: str, schema: str, key: str) -> DataFrame:
+    """Read the current rows of a table written by :func:`replace_groups`.
+
+    Only versions that still hold some value are opened, at most one for each value.
+    """
+    current = _group_versions(spark, location, key)
+    rows = f"{location.rstrip('/')}/rows"
+    folders = [f"{rows}/version={r.version}" for r in current.select("version").distinct().collect()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(f"{schema}, version string").option("basePath", rows).parquet(*folders)
+    return stored.join(current, [key, "version"], "left_semi").select(stored.columns[:-1])
+
+
+def _group_versions(spark: SparkSession, location: str, key: str) -> DataFrame:
+    return read_snapshot(spark, f"{location.rstrip('/')}/groups", f"`{key}` string, version string")

@@ -143,10 +143,10 @@ def test_match_percent_rounds_half_up(spark):
     assert [r[0] for r in df.select(score_percent("s")).collect()] == [63, 42]
 
 
-def test_frozen_refresh_equals_full_recompute(spark):
+def test_frozen_refresh_equals_full_recompute(spark, tmp_path):
     from coursefold.plans.harvest import harvest_catalog
     folder = tables("sf0.001")
-    got = R.refresh_neighbours_frozen_idf(spark, folder, run_id=1)
+    got = R.refresh_neighbours_frozen_idf(spark, folder, run_id=1, neighbours_location=str(tmp_path))
     t = TableSet(spark, folder)
     started = t.harvest_runs.filter("run_id = 1").select("started_at")
     before = t.catalog.join(started, F.col("last_updated") < F.col("started_at"), "left_semi")
@@ -156,6 +156,12 @@ def test_frozen_refresh_equals_full_recompute(spark):
     full = R.ranked_by_category(combined, model).drop("category")
     norm = lambda df: sorted((r._id, r.similar_id, round(r.score, 9), r.rank) for r in df.collect())
     assert norm(got) == norm(full) and len(norm(got)) > 0
+    # the run's version of the rows holds the categories that it touched, and no others
+    first, second = sorted(tmp_path.glob("rows/version=*"), key=lambda p: p.stat().st_mtime_ns)
+    touched = {r.category for r in harvest_catalog(spark, folder, 1).select("category").distinct().collect()}
+    written = {r.category for r in spark.read.parquet(str(second)).select("category").distinct().collect()}
+    assert written <= touched and written < {
+        r.category for r in spark.read.parquet(str(first)).select("category").distinct().collect()} | touched
 
 
 def test_odd_tables_match_brute_force(spark):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursefold.sources import feeds
-from coursefold.sources.tables import current_snapshot, publish_snapshot, read_snapshot
+from coursefold.sources.tables import (current_snapshot, publish_snapshot, read_groups, read_snapshot,
+                                       replace_groups)
 
 
 def test_snapshot_replaces_and_failed_write_keeps_previous(spark):
@@ -28,6 +29,33 @@ def test_read_before_first_publish_is_empty(spark):
     assert read_snapshot(spark, location, "x int").count() == 0
 
 
+def test_replaced_groups_leave_the_files_of_others(spark, tmp_path):
+    location, schema = str(tmp_path), "x int, kind string"
+
+    def frame(*rows):
+        return spark.createDataFrame(list(rows), schema)
+
+    def stored():
+        return sorted(tuple(r) for r in read_groups(spark, location, schema, "kind").collect())
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in tmp_path.glob("rows/*/*.parquet")}
+
+    assert stored() == []
+    first = frame((1, "a"), (2, "b"), (3, "12"), (4, ""))
+    replace_groups(first, location, "kind", first.select("kind"))
+    before = files()
+    # "b" gets other rows, "12" loses its only one, "c" is new
+    replace_groups(frame((5, "b"), (6, "b"), (7, "c")), location, "kind",
+                   spark.createDataFrame([("b",), ("12",), ("c",), ("c",), (None,)], "kind string"))
+    now = [(1, "a"), (4, ""), (5, "b"), (6, "b"), (7, "c")]
+    assert stored() == now and before.items() <= files().items()
+    failing = frame((8, "a")).withColumn("x", F.raise_error(F.lit("full")).cast("int"))
+    with pytest.raises(Exception):
+        replace_groups(failing, location, "kind", frame((8, "a")).select("kind"))
+    assert stored() == now
+
+
 def fake_transport(url, params, timeout):
     """Made up for the test: one page works, one is rate limited, one never answers."""
     offset = params.get("start", params.get("offset"))
