@@ -69,12 +69,11 @@ def test_harvest_pages_stream_with_repeats(spark):
     for name in ("course_pages", "subject_pages"):
         pq.write_table(pq.read_table(f"{src}/{name}.parquet"), os.path.join(land, f"{name}-again.parquet"))
     run_to_end(harvest_pages.start(spark, land, runs, log, ckpt))
-    from coursefold.streaming.common import read_batches
-    got = harvest_pages.current_records(read_batches(spark, log, harvest_pages.LOG).drop("batch_id"))
+    got = harvest_pages.update_catalog(spark, log, tempfile.mkdtemp(prefix="catalog-"))
     assert _record_multiset(got) == _record_multiset(union_feeds(spark, src))
 
 
-def test_old_pages_of_folder_tables_and_an_empty_retry(spark):
+def test_old_pages_of_folder_tables_and_an_empty_retry(spark, tmp_path):
     src = tables("sf0.01")
     land = tempfile.mkdtemp(prefix="land-")
     log, ckpt = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="ckpt-")
@@ -85,10 +84,9 @@ def test_old_pages_of_folder_tables_and_an_empty_retry(spark):
     t.subject_pages.orderBy(F.desc("run_id")).repartitionByRange(4, F.desc("run_id")).write.parquet(
         f"{land}/subject_pages.parquet")
     run_to_end(harvest_pages.start(spark, land, t.harvest_runs, log, ckpt, max_files_per_trigger=1))
-    from coursefold.streaming.common import read_batches
 
     def current():
-        return harvest_pages.current_records(read_batches(spark, log, harvest_pages.LOG).drop("batch_id"))
+        return harvest_pages.update_catalog(spark, log, str(tmp_path))
 
     assert _record_multiset(current()) == _record_multiset(union_feeds(spark, src))
     page_id = current().filter("source_name = 'Coursera'").first()["page_id"]
@@ -98,6 +96,10 @@ def test_old_pages_of_folder_tables_and_an_empty_retry(spark):
         "fetched_at", F.col("fetched_at") + F.expr("interval 400 days")).write.parquet(f"{land}/course_pages-2.parquet")
     run_to_end(harvest_pages.start(spark, land, t.harvest_runs, log, ckpt))
     assert current().filter((F.col("page_id") == page_id) & (F.col("source_name") == "Coursera")).count() == 0
+    # the second version holds the run of that page only, and a repetition writes nothing
+    versions = sorted(tmp_path.glob("rows/version=*"), key=lambda p: p.stat().st_mtime_ns)
+    assert len(versions) == 2
+    assert spark.read.parquet(str(versions[1])).select("run_id").distinct().count() == 1
 
 
 def test_finished_hours_are_appended(spark):
