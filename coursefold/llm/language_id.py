@@ -46,16 +46,16 @@ def learn_dictionaries(docs: DataFrame, key: str = "doc_id", text: str = "text",
     and takes its excerpts from anywhere in the texts. Rows without a language
     or a text teach nothing; without any other rows there is no dictionary.
     """
-    known = docs.filter(F.col(lang).isNotNull() & (F.length(text) > 0)).withColumn(
-        "_draw", F.xxhash64(text))
-    texts = known.groupBy(lang).agg(F.approx_count_distinct("_draw").alias("_texts"))
+    known = (docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+             .filter(F.col("lang").isNotNull() & (F.length("text") > 0))
+             .withColumn("_draw", F.xxhash64("text")))
+    texts = known.groupBy("lang").agg(F.approx_count_distinct("_draw").alias("_texts"))
     # hashes spread evenly, so the lowest share of them holds about four times the texts needed
     share = F.shiftrightunsigned("_draw", 32) / float(1 << 32)
-    start = F.expr(f"1 + cast(pmod(xxhash64(`{text}`, 1), greatest(1, length(`{text}`)"
-                   f" - {EXCERPT_CHARS})) as int)")
-    rows = (known.join(F.broadcast(texts), lang).filter(share * F.col("_texts") < 4 * EXCERPTS)
-            .select(F.col(lang).alias("lang"), share.alias("draw"),
-                    F.substring(text, start, F.lit(EXCERPT_CHARS)).alias("excerpt"))
+    start = F.expr(f"1 + cast(pmod(xxhash64(text, 1), greatest(1, length(text) - {EXCERPT_CHARS})) as int)")
+    rows = (known.join(F.broadcast(texts), "lang").filter(share * F.col("_texts") < 4 * EXCERPTS)
+            .select("lang", share.alias("draw"),
+                    F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("excerpt"))
             .groupBy("lang", "draw").agg(F.min("excerpt").alias("excerpt")).collect())
     excerpts: dict[str, dict] = {}
     for r in sorted(rows, key=lambda r: (r["lang"], r["draw"])):

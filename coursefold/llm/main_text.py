@@ -52,6 +52,8 @@ LAYOUT_WORDS = set(
 PLAIN_WORDS = BOILERPLATE_WORDS | CONTENT_WORDS | LAYOUT_WORDS
 #: A name that begins so tells what a page has, not what the element is.
 STATE_WORDS = {"has", "no", "with", "without"}
+#: A tag that can't end, as no ">" follows, is text.
+_OPEN_END = re.compile("<(?=[a-zA-Z/])")
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 #: Costs in log odds, and the price of different labels for neighbours.
@@ -83,6 +85,8 @@ class Block:
 
 def read_blocks(page: str) -> list[Block]:
     """The page's text blocks in order; comments, scripts, styles and controls are left out."""
+    last = page.rfind(">") + 1
+    page = page[:last] + _OPEN_END.sub("&lt;", page[last:])
     blocks: list[Block] = []
     # open elements: name, number, place
     stack = [("", 0, Place())]
@@ -154,10 +158,13 @@ def read_names(attributes: str) -> tuple[set[str], set[str], bool, bool]:
 
 
 def place_of(name: str, attributes: str, parent: Place) -> Place:
-    """An element's place; inside a tag for boilerplate nothing is content again."""
+    """An element's place; inside a tag for boilerplate nothing is content again.
+
+    The header of an article holds its title, so it is no boilerplate.
+    """
     if parent.lost:
         return parent
-    if name in BOILERPLATE_TAGS:
+    if name in BOILERPLATE_TAGS and not (name == "header" and parent.cost >= CONTENT_COST):
         return Place(BOILERPLATE_COST, 0.0, True)
     words, naming, mentioned, content = set(), set(), False, False
     # the id of a heading is made of its text
