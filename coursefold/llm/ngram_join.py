@@ -2,9 +2,10 @@
 
 MinHash signatures are cut into bands, and texts that agree on a whole band
 are compared on their full n-gram sets. Texts with equal sets are one class
-from the start, so a text copied a million times is compared once. Groups of
-candidates are cut into tiles of bounded size; a task compares two tiles and
-returns counts and a few links, never all pairs.
+from the start, so a text copied a million times is compared once. Texts that
+agree on a band, or a whole group that bands connect where that is less work,
+are cut into tiles of bounded size; a task compares two tiles and returns
+counts and a few links, never all pairs.
 """
 
 from __future__ import annotations
@@ -78,11 +79,14 @@ def set_ids(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(np.diff(sums[starts]) + np.diff(starts).astype(np.uint64)).view(np.int64)
 
 
-def signatures(docs: DataFrame, key: str, text: str, words: int, bands: int, rows: int) -> DataFrame:
-    """``(key, set_id, grams, bands)`` of every row; a text without words has a null set."""
+def signatures(rows: DataFrame, words: int, bands: int, band_rows: int) -> DataFrame:
+    """``(id, copy, set_id, grams, bands)`` for rows of ``(id, text)``.
+
+    ``copy`` tells the different texts of one id apart. A text without words has a null set.
+    """
     def make(part: pa.RecordBatch) -> pa.RecordBatch:
-        tool = _tool(words, bands, rows)
-        grams, starts = tool.sets(part.column(text))
+        tool = _tool(words, bands, band_rows)
+        grams, starts = tool.sets(part.column("text"))
         some = np.diff(starts) > 0
         hashes = np.zeros((len(some), bands), np.uint64)
         if some.any():
@@ -90,12 +94,12 @@ def signatures(docs: DataFrame, key: str, text: str, words: int, bands: int, row
         flat = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * bands, pa.int32()),
                                         pa.array(hashes.ravel().view(np.int64)))
         return pa.RecordBatch.from_arrays(
-            [part.column(key), pa.array(set_ids(grams, starts), mask=~some),
-             pa.array(np.diff(starts)), flat], [key, "set_id", "grams", "bands"])
+            [part.column("id"), part.column("copy"), pa.array(set_ids(grams, starts), mask=~some),
+             pa.array(np.diff(starts)), flat], ["id", "copy", "set_id", "grams", "bands"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return map_rows(docs.select(key, text), text, make,
-                    f"`{key}` {kind}, set_id long, grams long, bands array<long>")
+    kind = rows.schema["id"].dataType.simpleString()
+    return map_rows(rows.select("id", F.xxhash64("text").alias("copy"), "text"), "text", make,
+                    f"id {kind}, copy long, set_id long, grams long, bands array<long>")
 
 
 _TOOLS: dict[tuple, NgramSets] = {}
@@ -151,71 +155,103 @@ def similar_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     their own classes. Repeated rows are copies of each other. Other columns
     are ignored.
     """
-    ship_package(docs.sparkSession, coursefold)
-    bands, rows = choose_bands(similarity, recall)
-    signed = cut_lineage(signatures(docs, key, text, words, bands, rows))
+    return classify(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), words,
+                    similarity, recall).select(F.col("id").alias(key), "class_id", "links")
+
+
+def classify(rows: DataFrame, words: int = WORDS, similarity: float = SIMILARITY,
+             recall: float = RECALL) -> DataFrame:
+    """``(id, copy, class_id, links, first)`` for rows of ``(id, text)``.
+
+    ``first`` marks the text that stands for its class: that of the least id.
+    """
+    ship_package(rows.sparkSession, coursefold)
+    signed = cut_lineage(signatures(rows, words, *choose_bands(similarity, recall)))
     sets = signed.filter("set_id is not null").groupBy("set_id").agg(
-        F.min(key).alias("least"), F.count("*").alias("copies"), F.first("grams").alias("grams"),
-        F.first("bands").alias("bands"))
+        F.min(F.when(F.col("id").isNotNull(), F.struct("id", "copy"))).alias("least"),
+        F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("bands").alias("bands"))
     sets = cut_lineage(sets)
-    groups = candidate_groups(sets)
     # one row of each set brings the text back, for candidates only
-    members = groups.join(sets.select(F.col("set_id").alias("node"), "least", "copies", "grams"), "node")
-    tiles = members.groupBy("component").agg(F.ceil(F.greatest(
-        F.count("*") / TILE_SETS, F.sum("grams") / TILE_GRAMS)).cast("long").alias("tiles"))
-    members = members.drop("grams").join(tiles, "component")
-    grams = gram_sets(docs.select(F.col(key).alias("least"), F.col(text).alias("text"))
-                      .join(members, "least"), words)
+    members = comparison_cells(sets).join(sets.select(
+        F.col("set_id").alias("node"), "least.id", "least.copy", "copies"), "node")
+    grams = gram_sets(rows.withColumn("copy", F.xxhash64("text")).join(members, ["id", "copy"]), words)
     counts, links = compare_groups(grams, similarity)
     linked = connected_components(links, "a", "b").select(
         F.col("node").alias("set_id"), F.col("component"))
     classes = (sets.select("set_id", "least", "copies").join(counts, "set_id", "left")
                .join(linked, "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
-    names = classes.groupBy("component").agg(F.min("least").alias("class_id"))
-    found = classes.join(names, "component").select(
-        "set_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    tops = classes.groupBy("component").agg(F.min("least").alias("top"))
+    found = classes.join(tops, "component").select(
+        "set_id", "top", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     wordless = signed.filter("set_id is null").select(
-        key, F.col(key).alias("class_id"), F.lit(0).cast("long").alias("links"))
-    return (signed.filter("set_id is not null").select(key, "set_id").join(found, "set_id")
-            .select(key, F.coalesce("class_id", key).alias("class_id"), F.col("links").cast("long"))
+        "id", "copy", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("links"),
+        F.lit(True).alias("first"))
+    return (signed.filter("set_id is not null").select("id", "copy", "set_id").join(found, "set_id")
+            .select("id", "copy", F.coalesce("top.id", "id").alias("class_id"),
+                    F.col("links").cast("long"),
+                    F.coalesce(F.struct("id", "copy") == F.col("top"), F.lit(True)).alias("first"))
             .unionByName(wordless))
 
 
-def candidate_groups(sets: DataFrame) -> DataFrame:
-    """``(node, component)``: sets that bands connect, without those that no band does."""
-    banded = sets.select("set_id", F.explode("bands").alias("band"))
-    shared = (banded.groupBy("band").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-              .filter("first < last").select("band", "first"))
-    links = banded.join(shared, "band").filter("set_id <> first").select("set_id", "first").distinct()
-    return cut_lineage(connected_components(links, "set_id", "first"))
+def comparison_cells(sets: DataFrame) -> DataFrame:
+    """``(node, cells, bands)``: where each set is compared, for sets that share a band with another.
+
+    A cell is a group of sets to compare with each other, and its number of
+    tiles. The sets that bands connect are one cell, unless it takes fewer
+    copies of sets to compare those of each band on their own, as in a long
+    chain of texts that are like their neighbours only. Then ``bands`` tells
+    which of several cells counts a pair; it is null otherwise.
+    """
+    tiles = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("grams") / TILE_GRAMS)).cast("long")
+    banded = sets.select("set_id", "grams", F.explode("bands").alias("band"))
+    shared = cut_lineage(banded.groupBy("band").agg(
+        F.min("set_id").alias("node"), F.max("set_id").alias("last"), tiles.alias("tiles"),
+        (F.count("*") * tiles).alias("sent")).filter("node < last").drop("last"))
+    links = (banded.select("set_id", "band").join(shared.select("band", "node"), "band")
+             .filter("set_id <> node").select("set_id", "node").distinct())
+    groups = cut_lineage(connected_components(links, "set_id", "node"))
+    by_band = shared.join(groups, "node").groupBy("component").agg(F.sum("sent").alias("by_band"))
+    plans = (groups.join(sets.select(F.col("set_id").alias("node"), "grams"), "node")
+             .groupBy("component").agg(tiles.alias("tiles"), (F.count("*") * tiles).alias("sent"))
+             .join(by_band, "component"))
+    planned = cut_lineage(groups.join(plans, "component"))
+    whole = planned.filter("sent <= by_band").select(
+        "node", F.array(F.struct(F.col("component").alias("cell"), "tiles")).alias("cells"),
+        F.lit(None).cast("array<long>").alias("bands"))
+    loose = planned.filter("sent > by_band").select(F.col("node").alias("set_id")).join(
+        sets.select("set_id", "bands"), "set_id")
+    apart = (loose.select("set_id", F.explode("bands").alias("band"))
+             .join(shared.select("band", "tiles"), "band").groupBy("set_id")
+             .agg(F.collect_list(F.struct(F.col("band").alias("cell"), "tiles")).alias("cells")))
+    return whole.unionByName(apart.join(loose, "set_id").withColumnRenamed("set_id", "node"))
 
 
 def gram_sets(members: DataFrame, words: int) -> DataFrame:
     """Add the packed n-gram set of each candidate, which replaces its text."""
-    fields = ["node", "component", "tiles", "copies"]
+    fields = ["node", "copies", "cells", "bands"]
 
     def make(part: pa.RecordBatch) -> pa.RecordBatch:
         grams, starts = _tool(words, 1, 1).sets(part.column("text"))
         packed = [grams[a:b].tobytes() for a, b in zip(starts.tolist(), starts[1:].tolist())]
-        made = pa.RecordBatch.from_arrays([*(part.column(c) for c in fields),
+        return pa.RecordBatch.from_arrays([*(part.column(c) for c in fields),
                                            pa.array(packed, pa.binary())], [*fields, "grams"])
-        # another row may have the key of a set's row, but not its text
-        return made.filter(pa.array(set_ids(grams, starts) == part.column("node").to_numpy()))
 
     return map_rows(members.select(*fields, "text"), "text", make,
-                    "node long, component long, tiles long, copies long, grams binary")
+                    "node long, copies long, cells array<struct<cell: long, tiles: long>>, "
+                    "bands array<long>, grams binary")
 
 
 def compare_groups(grams: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
     """Links of each set, and few links ``(a, b)`` that connect all that are linked.
 
-    A group's sets are dealt to tiles by hash. Every pair of tiles is one
-    small task of its own, so the largest group takes more tasks, not longer ones.
+    A cell's sets are dealt to tiles by hash. Every pair of tiles is one
+    small task of its own, so the largest cell takes more tasks, not longer ones.
     """
-    dealt = (grams.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+    dealt = (grams.select("node", "copies", "grams", "bands", F.inline("cells"))
+             .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-             .select("node", "copies", "grams", "component", "tile",
+             .select("node", "copies", "grams", "bands", "cell", "tile",
                      F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -234,6 +270,12 @@ def compare_groups(grams: DataFrame, similarity: float) -> tuple[DataFrame, Data
         right = left if low[0] == high[0] else np.flatnonzero(tile == high[0])
         a, b = compare_tiles(packed(left), None if low[0] == high[0] else packed(right), similarity)
         a, b = left[a], right[b]
+        if table["bands"].null_count == 0:
+            # a pair may share several bands: the first of them counts it
+            bands = np.array(table["bands"].to_pylist())
+            first = np.array([np.argmax(bands[i] == bands[j]) for i, j in zip(a, b)], int)
+            here = bands[a, first] == table["cell"][0].as_py()
+            a, b = a[here], b[here]
         links = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
         # each set names the least set that it meets here along links
         root = np.arange(len(nodes))
@@ -249,7 +291,7 @@ def compare_groups(grams: DataFrame, similarity: float) -> tuple[DataFrame, Data
         return pa.table({"set_id": nodes[some], "links": links[some].astype(np.int64),
                          "root": nodes[root[some]]})
 
-    found = cut_lineage(dealt.groupBy("component", "low", "high").applyInArrow(
+    found = cut_lineage(dealt.groupBy("cell", "low", "high").applyInArrow(
         compare, "set_id long, links long, root long"))
     return (found.groupBy("set_id").agg(F.sum("links").alias("links")),
             found.filter("set_id <> root").select(F.col("set_id").alias("a"), F.col("root").alias("b")))
@@ -258,9 +300,11 @@ def compare_groups(grams: DataFrame, similarity: float) -> tuple[DataFrame, Data
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """The row of the least key of every class of similar rows, with its columns as they are.
 
-    Of repeated rows one stays. Rows without a key can't be told apart and stay.
+    Of repeated rows one stays. Rows that share a key but not their text are
+    judged each by its own text. Rows without a key can't be told apart and stay.
     """
-    classes = similar_classes(docs.filter(F.col(key).isNotNull()), key, text, **settings)
-    first = classes.filter(F.col("class_id") == F.col(key)).select(key).distinct()
-    kept = docs.join(first, key, "left_semi").dropDuplicates([key])
-    return kept.unionByName(docs.filter(F.col(key).isNull()))
+    keyed = docs.filter(F.col(key).isNotNull())
+    first = classify(keyed.select(F.col(key).alias("id"), F.col(text).alias("text")), **settings).filter("first")
+    rows = keyed.select(F.col(key).alias("id"), F.xxhash64(text).alias("copy"), F.struct("*").alias("row"))
+    kept = rows.join(first.select("id", "copy"), ["id", "copy"], "left_semi").dropDuplicates(["id", "copy"])
+    return kept.select("row.*").unionByName(docs.filter(F.col(key).isNull()))
