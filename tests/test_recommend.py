@@ -204,3 +204,27 @@ def test_sql_tokens_equal_ml_tokenizer(spark):
     ml = feat.token_stages().transform(corpus).select("_id", "tokens")
     sql = corpus.select("_id", whitespace_tokens("text").alias("tokens"))
     assert sorted(map(tuple, ml.collect())) == sorted(map(tuple, sql.collect()))
+
+
+def test_large_categories_are_sent_once(spark):
+    from coursefold.operators.similarity import tile_pairs
+    rows = spark.range(3000).selectExpr("cast(id as string) _id", "'a' category")
+    assert tile_pairs(rows, ["category"]).count() == 3000
+
+
+class Compared(Exception):
+    """Carries the vectors that a query is about to compare."""
+
+
+@pytest.mark.parametrize("query", [
+    R.recommend_similar,
+])
+def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
+    def stop(vectors, *args, **options):
+        raise Compared(vectors)
+
+    monkeypatch.setattr(R, "blocked_pairs", stop)
+    with pytest.raises(Compared) as compared:
+        query(spark, tables("sf0.001"))
+    vectors = compared.value.args[0].select("category", "idx", "w")
+    assert 0 < vectors.count() == vectors.distinct().count()
