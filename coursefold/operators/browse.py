@@ -17,6 +17,7 @@ from coursefold.session import cut_lineage
 DEFAULT_PAGE = 1
 DEFAULT_PAGE_SIZE = 20
 FACETS = ["category", "level", "language", "source_name"]
+SHARED_BY = 1000          # requests for the same page that share one copy of it
 RANGE_ROWS = 2048         # catalog rows in an id range, and positions in a block of pages
 
 
@@ -158,6 +159,19 @@ def number_matches(wanted: DataFrame, counts: DataFrame, filters: DataFrame, row
     return found.select(*FILTER_COLS, "_id", (F.col("before") + F.row_number().over(inside)).alias("position"))
 
 
+def share_pages(requests: DataFrame) -> DataFrame:
+    """Add ``page_of``: the request whose page this one shares, as both ask for the same positions.
+
+    Pages are made once for up to ``SHARED_BY`` requests, so that answers to a very common
+    request don't all come from one task.
+    """
+    same = [*FILTER_COLS, "_lo", "_hi"]
+    in_order = Window.partitionBy(*same).orderBy("request_id")
+    return (requests.withColumn("_share", F.floor((F.row_number().over(in_order) - 1) / SHARED_BY))
+            .withColumn("page_of", F.min("request_id").over(Window.partitionBy(*same, "_share")))
+            .drop("_share"))
+
+
 class CountedRequests:
     """A request log with the number of matches of every request that can be answered.
 
@@ -186,28 +200,29 @@ def browse(requests: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFram
     """Answer every request: ``(answers, page_rows)``.
 
     ``answers``: request_id, status, page, page_size, total, total_pages, ids
-    (null totals and ids for 400 and 500). ``page_rows``: request_id, idx,
-    _id for the ids of each page (idx is the 0-based order on the page).
+    (null totals and ids for 400 and 500), and page_of, the request that stands
+    for all that share its page. ``page_rows``: page_of, idx, _id for the ids
+    of each page (idx is the 0-based order on the page).
 
     Only the ranges of ids that hold a page are read again and numbered.
     """
     log = CountedRequests(requests, catalog)
-    req, with_total = log.all, cut_lineage(log.answered)
     first = F.try_add(F.try_multiply(F.col("page") - 1, F.col("page_size")), F.lit(1))
     last = F.least(F.try_multiply(F.col("page"), F.col("page_size")), F.col("total"))
-    wanted = (with_total.withColumn("_lo", first).withColumn("_hi", last)
-              .filter(F.col("_lo").isNotNull() & (F.col("_lo") <= F.col("_hi")))
-              .select("request_id", *FILTER_COLS, "_lo", "_hi", _blocks(F.col("_lo"), F.col("_hi"))))
+    req = log.all
+    with_total = cut_lineage(share_pages(log.answered.withColumn("_lo", first).withColumn("_hi", last)))
+    wanted = (with_total.filter("request_id = page_of and _lo <= _hi")
+              .select("page_of", *FILTER_COLS, "_lo", "_hi", _blocks(F.col("_lo"), F.col("_hi"))))
     positioned = number_matches(wanted, log.counts, log.filters, log.rows, log.hits, log.masks).withColumn(
         "_block", F.floor((F.col("position") - 1) / RANGE_ROWS))
     page_rows = cut_lineage(null_safe_join(wanted, positioned, [*FILTER_COLS, "_block"])
                             .filter(F.col("position").between(F.col("_lo"), F.col("_hi")))
-                            .select("request_id", (F.col("position") - F.col("_lo")).cast("int").alias("idx"), "_id"))
-    ids = page_rows.groupBy("request_id").agg(
+                            .select("page_of", (F.col("position") - F.col("_lo")).cast("int").alias("idx"), "_id"))
+    ids = page_rows.groupBy("page_of").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("idx", "_id"))), lambda e: e["_id"])
         .alias("ids"))
-    answered = (with_total.join(ids, "request_id", "left")
-                .select("request_id", "total",
+    answered = (with_total.join(ids, "page_of", "left")
+                .select("request_id", "page_of", "total",
                         F.when(F.col("total") == 0, F.lit(0).cast("long"))
                          .otherwise(F.ceil(F.col("total") / F.col("page_size"))).cast("long")
                          .alias("total_pages"),
@@ -215,5 +230,5 @@ def browse(requests: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFram
     answers = (req.select("request_id", "status", "page", "page_size")
                   .join(answered, "request_id", "left")
                   .select("request_id", "status", "page", "page_size", "total", "total_pages",
-                          "ids"))
+                          "ids", "page_of"))
     return answers, page_rows

@@ -26,7 +26,7 @@ def browse_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """Every browse request: status, page, page size, match count, page count, page ids."""
     t = TableSet(spark, tables)
     answers, _ = B.browse(t.browse_requests, t.catalog)
-    return answers
+    return answers.drop("page_of")
 
 
 def count_matches(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,11 +42,11 @@ def page_envelope(spark: SparkSession, tables: str) -> DataFrame:
     answers, page_rows = B.browse(t.browse_requests, catalog)
     records = page_rows.join(catalog, "_id")
     record = F.struct(*[F.col(c) for c in CATALOG_COLUMNS])
-    courses = records.groupBy("request_id").agg(
+    courses = records.groupBy("page_of").agg(
         F.transform(F.sort_array(F.collect_list(F.struct(F.col("idx"), record.alias("r")))),
                     lambda e: e["r"]).alias("courses"))
     empty = F.array().cast(courses.schema["courses"].dataType)
-    return (answers.filter(F.col("status") == 200).join(courses, "request_id", "left")
+    return (answers.filter(F.col("status") == 200).join(courses, "page_of", "left")
                    .select("request_id", F.coalesce("courses", empty).alias("courses"),
                            F.col("page").alias("current_page"), "total_pages",
                            F.col("total").alias("total_courses")))

@@ -151,3 +151,14 @@ def test_pages_of_ids_with_a_common_start(spark):
     assert seek_position(df.limit(0), "_id", 5) == ("", 0)
     start, before = seek_position(df, "_id", 5000)
     assert sum(i < start for i in ids) == before
+
+
+def test_equal_requests_share_a_page(spark):
+    catalog = spark.range(30).selectExpr(
+        "lpad(cast(id as string), 24, '0') _id", "'t' title", "'c' category", "'l' level", "'en' language", "'s' source_name")
+    requests = spark.range(2500).selectExpr(
+        "id request_id", "cast(null as string) search", "'All' category", "'' level", "cast(null as string) language",
+        "'s' source_name", "'2' page_param", "'20' limit_param")
+    answers, page_rows = B.browse(requests, catalog)
+    assert page_rows.count() == 3 * 10
+    assert {len(r.ids) for r in answers.collect()} == {10} and answers.count() == 2500
