@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from coursefold.operators import pages as P
+from coursefold.operators.joins import join_checked
 from coursefold.operators.records import normalize_items, record_id
 from coursefold.schemas import RECORD_COLUMNS
 from coursefold.session import cut_lineage, scratch_location
@@ -71,9 +72,10 @@ def update_catalog(spark: SparkSession, log_location: str, catalog_location: str
     behind = cut_lineage(log.groupBy("run").agg(F.max("batch_id").alias("last_batch"))
                          .join(stored, ["run", "last_batch"], "left_anti"))
     if not behind.isEmpty():
-        records = current_records(log.join(behind, "run", "left_semi")).withColumn(
+        # one row for each run; a shuffle by run would send all records of a run to one task
+        records = current_records(join_checked(log, behind, "run", "left_semi")).withColumn(
             "run", F.coalesce(F.col("run_id").cast("string"), F.lit("none")))
-        replace_groups(records.join(behind, "run"), catalog_location, "run", behind)
+        replace_groups(join_checked(records, behind, "run"), catalog_location, "run", behind)
     return read_groups(spark, catalog_location, STORED, "run").select(*OUT_COLUMNS)
 
 

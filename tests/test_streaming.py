@@ -117,3 +117,17 @@ def test_run_progress_equals_summary(spark):
     want = {(r.run_id, r.feed): (r.usable_pages, r.failed_pages, r.records)
             for r in harvest_run_summary(spark, src).collect()}
     assert got == want
+
+
+def test_rows_of_a_batch_are_not_gathered_in_one_task(spark, tmp_path):
+    from coursefold.streaming.common import read_batches, write_batch
+    write_batch(spark.range(10), str(tmp_path), 0)
+    write_batch(spark.range(7), str(tmp_path), 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = read_batches(spark, str(tmp_path), "id long")
+        assert rows.count() == 7
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
