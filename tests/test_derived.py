@@ -167,6 +167,20 @@ def test_forest_with_small_tiles_keeps_components(spark, odd_pairs):
     assert got == want
 
 
+def test_clusters_compare_equal_vectors_once(spark, monkeypatch):
+    from coursefold.operators import similarity
+    from coursefold.plans.catalog import near_duplicate_clusters
+    compared, forest = [], similarity.similarity_forest
+
+    def watch(vectors, *args, **options):
+        compared.append(vectors.select("category", "idx", "w"))
+        return forest(vectors, *args, **options)
+
+    monkeypatch.setattr(similarity, "similarity_forest", watch)
+    near_duplicate_clusters(spark, tables("sf0.001"))
+    assert 0 < compared[0].count() == compared[0].distinct().count()
+
+
 def test_long_chains_are_one_component(spark):
     from coursefold.operators.graph import connected_components
     order = [(i * 7919) % 1000 for i in range(1000)]
