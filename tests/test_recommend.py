@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from coursefold.operators import features as feat
 from coursefold.operators.ranking import rank_neighbours
 from coursefold.operators.similarity import blocked_pairs
-from coursefold.plans import recommend as R
+from coursefold.plans import cycle, recommend as R, serve
 from coursefold.sources.tables import TableSet
+from coursefold.streaming.item_lookup import stream_item_lookup
 from tests import reference_features as ref
 from tests.conftest import tables
 
@@ -218,6 +219,7 @@ class Compared(Exception):
 
 @pytest.mark.parametrize("query", [
     R.recommend_similar,
+    R.collect_neighbour_lists,
 ])
 def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     def stop(vectors, *args, **options):
@@ -226,5 +228,6 @@ def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     monkeypatch.setattr(R, "blocked_pairs", stop)
     with pytest.raises(Compared) as compared:
         query(spark, tables("sf0.001"))
-    vectors = compared.value.args[0].select("category", "idx", "w")
+    vectors = compared.value.args[0]
+    vectors = vectors.select("category", "idx", "w", *({"hash_table"} & set(vectors.columns)))
     assert 0 < vectors.count() == vectors.distinct().count()
