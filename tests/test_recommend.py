@@ -220,6 +220,7 @@ class Compared(Exception):
 @pytest.mark.parametrize("query", [
     R.recommend_similar,
     R.collect_neighbour_lists,
+    cycle.harvest_to_recommendations,
 ])
 def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     def stop(vectors, *args, **options):
