@@ -221,6 +221,7 @@ class Compared(Exception):
     R.recommend_similar,
     R.collect_neighbour_lists,
     cycle.harvest_to_recommendations,
+    serve.lookup_similar,
 ])
 def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     def stop(vectors, *args, **options):
