@@ -222,6 +222,7 @@ class Compared(Exception):
     R.collect_neighbour_lists,
     cycle.harvest_to_recommendations,
     serve.lookup_similar,
+    R.neighbour_coverage,
 ])
 def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     def stop(vectors, *args, **options):
