@@ -223,6 +223,7 @@ class Compared(Exception):
     cycle.harvest_to_recommendations,
     serve.lookup_similar,
     R.neighbour_coverage,
+    R.neighbour_in_degree,
 ])
 def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     def stop(vectors, *args, **options):
