@@ -224,6 +224,7 @@ class Compared(Exception):
     serve.lookup_similar,
     R.neighbour_coverage,
     R.neighbour_in_degree,
+    R.neighbour_match_percent,
 ])
 def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     def stop(vectors, *args, **options):
