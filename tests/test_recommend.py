@@ -226,6 +226,7 @@ class Compared(Exception):
     R.neighbour_in_degree,
     R.neighbour_match_percent,
     R.neighbours_overwrite,
+    R.recommend_exactly_k,
 ])
 def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     def stop(vectors, *args, **options):
