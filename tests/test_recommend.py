@@ -227,6 +227,7 @@ class Compared(Exception):
     R.neighbour_match_percent,
     R.neighbours_overwrite,
     R.recommend_exactly_k,
+    R.recommend_similar_lsh,
 ])
 def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     def stop(vectors, *args, **options):
