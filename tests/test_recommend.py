@@ -228,6 +228,7 @@ class Compared(Exception):
     R.neighbours_overwrite,
     R.recommend_exactly_k,
     R.recommend_similar_lsh,
+    serve.serve_item_requests,
 ])
 def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     def stop(vectors, *args, **options):
