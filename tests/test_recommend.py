@@ -229,6 +229,7 @@ class Compared(Exception):
     R.recommend_exactly_k,
     R.recommend_similar_lsh,
     serve.serve_item_requests,
+    stream_item_lookup,
 ])
 def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     def stop(vectors, *args, **options):
