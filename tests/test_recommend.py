@@ -230,6 +230,7 @@ class Compared(Exception):
     R.recommend_similar_lsh,
     serve.serve_item_requests,
     stream_item_lookup,
+    R.refresh_neighbours_frozen_idf,
 ])
 def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     def stop(vectors, *args, **options):
