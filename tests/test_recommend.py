@@ -231,6 +231,7 @@ class Compared(Exception):
     serve.serve_item_requests,
     stream_item_lookup,
     R.refresh_neighbours_frozen_idf,
+    R.near_duplicate_pairs,
 ])
 def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     def stop(vectors, *args, **options):
