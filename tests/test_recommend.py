@@ -243,3 +243,19 @@ def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     vectors = compared.value.args[0]
     vectors = vectors.select("category", "idx", "w", *({"hash_table"} & set(vectors.columns)))
     assert 0 < vectors.count() == vectors.distinct().count()
+
+
+@pytest.mark.parametrize("query", [
+    R.collect_neighbour_lists,
+])
+def test_counts_are_sent_instead_of_weights(spark, monkeypatch, query):
+    def stop(vectors, *args, **options):
+        raise Compared(vectors)
+
+    monkeypatch.setattr(R, "blocked_pairs", stop)
+    with pytest.raises(Compared) as compared:
+        query(spark, tables("sf0.001"))
+    vectors = compared.value.args[0]
+    assert dict(vectors.dtypes)["idx"] == "array<smallint>" and "features" not in vectors.columns
+    counts = vectors.select(F.explode("w").alias("n"))
+    assert counts.filter("n = floor(n)").count() == counts.count() > 0
