@@ -257,6 +257,7 @@ def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     R.recommend_similar_lsh,
     serve.serve_item_requests,
     R.similarity_pairs_exact,
+    R.similarity_pairs_lsh,
 ])
 def test_counts_are_sent_instead_of_weights(spark, monkeypatch, query):
     def stop(vectors, *args, **options):
