@@ -258,6 +258,7 @@ def test_equal_vectors_are_compared_once(spark, monkeypatch, query):
     serve.serve_item_requests,
     R.similarity_pairs_exact,
     R.similarity_pairs_lsh,
+    stream_item_lookup,
 ])
 def test_counts_are_sent_instead_of_weights(spark, monkeypatch, query):
     def stop(vectors, *args, **options):
