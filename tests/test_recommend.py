@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
 
-from coursefold.operators import features as feat
+from coursefold.operators import copies, features as feat
 from coursefold.operators.ranking import rank_neighbours
 from coursefold.operators.similarity import blocked_pairs
 from coursefold.plans import cycle, recommend as R, serve
@@ -211,6 +211,8 @@ def test_large_categories_are_sent_once(spark):
     from coursefold.operators.similarity import tile_pairs
     rows = spark.range(3000).selectExpr("cast(id as string) _id", "'a' category")
     assert tile_pairs(rows, ["category"]).count() == 3000
+    rows = spark.range(60000).selectExpr("cast(id as string) _id", "'a' category")
+    assert tile_pairs(rows, ["category"]).count() == 60000
 
 
 class Compared(Exception):
@@ -273,3 +275,23 @@ def test_counts_are_sent_instead_of_weights(spark, monkeypatch, query):
     assert dict(vectors.dtypes)["idx"] == "array<smallint>" and "features" not in vectors.columns
     counts = vectors.select(F.explode("w").alias("n"))
     assert counts.filter("n = floor(n)").count() == counts.count() > 0
+
+
+def test_vectors_with_the_same_number_are_an_error(spark):
+    items = spark.createDataFrame([(1, "a", [1]), (1, "a", [1]), (2, "a", [2])], "first long, category string, v array<int>")
+    got = copies.distinct_vectors(items, "v", ["category", "v"]).collect()
+    assert sorted(map(tuple, got)) == [(1, "a", [1], 2), (2, "a", [2], 1)]
+    with pytest.raises(Exception, match="two vectors have the same number"):
+        copies.distinct_vectors(items.withColumn("first", F.lit(1)), "v", ["category", "v"])
+
+
+@pytest.mark.parametrize("query", [serve.lookup_similar])
+def test_lists_are_made_for_requested_items_only(spark, monkeypatch, query):
+    made = []
+    answers = serve.similar_answers
+    monkeypatch.setattr(serve, "similar_answers", lambda req, lists: made.append(lists) or answers(req, lists))
+    query(spark, tables("sf0.001"))
+    asked = {r.course_id for r in TableSet(spark, tables("sf0.001")).item_requests.filter("route = 'similar'").collect()}
+    every = {r._id: r.similar_courses for r in R.collect_neighbour_lists(spark, tables("sf0.001")).collect()}
+    assert {r._id: r.similar_courses for r in made[0].collect()} == {i: n for i, n in every.items() if i in asked}
+    assert asked & every.keys() and every.keys() - asked
