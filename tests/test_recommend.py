@@ -295,3 +295,11 @@ def test_lists_are_made_for_requested_items_only(spark, monkeypatch, query):
     every = {r._id: r.similar_courses for r in R.collect_neighbour_lists(spark, tables("sf0.001")).collect()}
     assert {r._id: r.similar_courses for r in made[0].collect()} == {i: n for i, n in every.items() if i in asked}
     assert asked & every.keys() and every.keys() - asked
+
+
+def test_in_degree_counts_copies_without_lists(spark, monkeypatch):
+    ranked = R.ranked_neighbours(TableSet(spark, tables("odd")).catalog)
+    want = {r.similar_id: r.n for r in ranked.groupBy("similar_id").agg(F.count_distinct("_id").alias("n")).collect()}
+    monkeypatch.setattr(R, "neighbour_lists", None)
+    got = R.neighbour_in_degree(spark, tables("odd")).collect()
+    assert {r._id: r.in_degree for r in got} == want and len(got) == len(want) > 0
