@@ -285,7 +285,7 @@ def test_vectors_with_the_same_number_are_an_error(spark):
         copies.distinct_vectors(items.withColumn("first", F.lit(1)), "v", ["category", "v"])
 
 
-@pytest.mark.parametrize("query", [serve.lookup_similar])
+@pytest.mark.parametrize("query", [serve.lookup_similar, serve.serve_item_requests])
 def test_lists_are_made_for_requested_items_only(spark, monkeypatch, query):
     made = []
     answers = serve.similar_answers
