@@ -303,3 +303,8 @@ def test_in_degree_counts_copies_without_lists(spark, monkeypatch):
     monkeypatch.setattr(R, "neighbour_lists", None)
     got = R.neighbour_in_degree(spark, tables("odd")).collect()
     assert {r._id: r.in_degree for r in got} == want and len(got) == len(want) > 0
+
+
+def test_near_duplicates_read_the_catalog_once(spark):
+    pairs = R.near_duplicate_pairs(spark, tables("sf0.001"))
+    assert pairs.count() > 0 and not [f for f in pairs.inputFiles() if "catalog.parquet" in f]
