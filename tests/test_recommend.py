@@ -277,6 +277,19 @@ def test_counts_are_sent_instead_of_weights(spark, monkeypatch, query):
     assert counts.filter("n = floor(n)").count() == counts.count() > 0
 
 
+@pytest.mark.parametrize("query", [
+    R.neighbours_overwrite,
+])
+def test_equal_vectors_are_found_without_titles(spark, monkeypatch, query):
+    def stop(vectors, *args):
+        raise Compared(vectors)
+
+    monkeypatch.setattr(copies, "stored", stop)
+    with pytest.raises(Compared) as compared:
+        query(spark, tables("sf0.001"))
+    assert set(compared.value.args[0].columns) <= {"_id", "category", "idx", "w", "bucket_codes", "copies"}
+
+
 def test_vectors_with_the_same_number_are_an_error(spark):
     items = spark.createDataFrame([(1, "a", [1]), (1, "a", [1]), (2, "a", [2])], "first long, category string, v array<int>")
     got = copies.distinct_vectors(items, "v", ["category", "v"]).collect()
