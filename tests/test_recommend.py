@@ -282,6 +282,7 @@ def test_counts_are_sent_instead_of_weights(spark, monkeypatch, query):
     R.neighbours_overwrite,
     R.recommend_exactly_k,
     R.recommend_similar_lsh,
+    stream_item_lookup,
 ])
 def test_equal_vectors_are_found_without_titles(spark, monkeypatch, query):
     def stop(vectors, *args):
