@@ -326,3 +326,30 @@ def test_in_degree_counts_copies_without_lists(spark, monkeypatch):
 def test_near_duplicates_read_the_catalog_once(spark):
     pairs = R.near_duplicate_pairs(spark, tables("sf0.001"))
     assert pairs.count() > 0 and not [f for f in pairs.inputFiles() if "catalog.parquet" in f]
+
+
+@pytest.mark.parametrize("query", [
+    R.neighbours_overwrite,
+])
+def test_titles_are_sent_once(spark, monkeypatch, query):
+    monkeypatch.setattr(R, "neighbour_lists", None)      # joins titles to lists, for larger categories only
+    assert query(spark, tables("sf0.001")).count() > 0
+
+
+@pytest.mark.parametrize("options", [
+    {},
+    {"most": 2, "carry": ("title",)},
+    {"method": "lsh", "carry": ("category",), "own": ("category",)},
+    {"wanted": "substr(_id, 1, 1) < '4'"},
+])
+def test_large_and_small_categories_get_the_same_lists(spark, options):
+    catalog = TableSet(spark, tables("odd")).catalog
+    if "wanted" in options:
+        options = {"wanted": catalog.filter(options["wanted"]).select("_id")}
+
+    def lists(tile_size):
+        found = R.ranked_lists(catalog, tile_size=tile_size, **options)
+        return sorted(map(repr, found.withColumn("neighbours", F.transform(
+            "neighbours", lambda n: n.dropFields("other"))).collect()))
+
+    assert lists(20) == lists(65536) != []
