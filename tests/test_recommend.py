@@ -334,6 +334,7 @@ def test_near_duplicates_read_the_catalog_once(spark):
     R.recommend_exactly_k,
     R.recommend_similar_lsh,
     serve.serve_item_requests,
+    stream_item_lookup,
 ])
 def test_titles_are_sent_once(spark, monkeypatch, query):
     monkeypatch.setattr(R, "neighbour_lists", None)      # joins titles to lists, for larger categories only
