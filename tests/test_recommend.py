@@ -359,3 +359,12 @@ def test_large_and_small_categories_get_the_same_lists(spark, options):
             "neighbours", lambda n: n.dropFields("other"))).collect()))
 
     assert lists(20) == lists(65536) != []
+
+
+def test_near_duplicates_meet_within_their_category(spark, monkeypatch):
+    def pairs(**options):
+        return sorted(map(repr, R.near_duplicate_pairs(spark, tables("odd"), **options).collect()))
+
+    joined = pairs(tile_size=20)
+    monkeypatch.setattr(R, "item_pairs", None)      # joins items to pairs, for larger categories only
+    assert pairs() == joined != []
